@@ -17,6 +17,7 @@ Settings (all optional, read from the Spark session):
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +69,14 @@ def output_dir(spark: SparkSession, name: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and return it with its lineage cut.
+    """Write ``df`` as a table under the shared work folder and return it read back.
 
-    Used for small derived tables that are both counted and joined, so the work
-    that built them runs once.
+    Used for small derived tables that several branches of a plan read, so the work
+    that built them runs once and every branch sees the same rows (row numbers
+    included).  One write job; the lineage is cut at the written table, so a lost
+    executor costs a re-read, not a recomputation.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{work_root(spark)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

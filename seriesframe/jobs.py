@@ -300,9 +300,14 @@ def hour_rows_in_range(spark: SparkSession, tables_dir: str, metric: str = LATEN
 
 def points_in_range(spark: SparkSession, tables_dir: str, start="2026-03-10T00:30:00",
                     end="2026-03-10T06:00:00") -> DataFrame:
-    """Named points, of any series, whose own time lies in ``[start, end)``."""
-    return filters.filter_time_range(named_points(spark, tables_dir), to_epoch_ms(start),
-                                     to_epoch_ms(end))
+    """Named points, of any series, whose own time lies in ``[start, end)``.
+
+    The time test runs on the raw versions, so only versions in the range reach the
+    live-cell shuffle and the series-name join."""
+    versions = filters.versions_in_time_range(
+        exports.data_versions(data_cells(spark, tables_dir)), to_epoch_ms(start), to_epoch_ms(end))
+    return decode.decode_points(cellsrc.live_cells(versions), uids(spark, tables_dir),
+                                key_source=versions)
 
 
 # ---------------------------------------------------------------------------

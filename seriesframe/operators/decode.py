@@ -7,7 +7,7 @@ the live version decides the value.
 
 Names are attached per *series*, not per point: the distinct series keys (metric
 UID plus tag pairs) are few next to the cells, so they are decoded once, joined
-with the dictionary, written to the checkpoint folder and counted.  When the count
+with the dictionary, kept in executor storage and counted.  When the count
 is within the broadcast limit the cells are joined map-side with no shuffle, so a
 series holding a third of all points costs nothing extra; beyond it the join
 shuffles and adaptive execution splits the hot partitions.
@@ -15,10 +15,11 @@ shuffles and adaptive execution splits the hot partitions.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesframe.config import broadcast_row_limit, materialize
+from seriesframe.config import broadcast_row_limit, has_at_most
 from seriesframe.functions.binary import col_of, float32_value, float64_value, signed_int, unsigned_int
 from seriesframe.functions.keys import (
     cell_ts_ms,
@@ -234,10 +235,11 @@ def series_names(keys: DataFrame, uids: DataFrame) -> DataFrame:
 
 
 def prepared_series_names(cells: DataFrame, uids: DataFrame) -> tuple[DataFrame, bool]:
-    """Series names for the keys of ``cells``, written to the checkpoint folder, and
-    whether they are few enough to broadcast."""
-    names = materialize(series_names(series_keys(cells), uids))
-    small = names.count() <= broadcast_row_limit(cells.sparkSession)
+    """Series names for the keys of ``cells``, kept in executor storage, and whether
+    they are few enough to broadcast.  One job computes and counts them; the join
+    then reads the stored copy (recomputed from its inputs if an executor is lost)."""
+    names = series_names(series_keys(cells), uids).persist(StorageLevel.MEMORY_AND_DISK)
+    small = has_at_most(names, broadcast_row_limit(cells.sparkSession))
     return names, small
 
 

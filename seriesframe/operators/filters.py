@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seriesframe.functions.keys import (
     base_ts_key_range,
+    cell_ts_ms,
     has_all_pairs,
     has_any_pair,
     key_in_range,
@@ -70,3 +71,13 @@ def filter_time_range(points: DataFrame, start_ms: int | None = None,
     if end_ms is not None:
         cond = cond & (F.col(column) < F.lit(end_ms))
     return points.where(cond)
+
+
+def versions_in_time_range(versions: DataFrame, start_ms: int | None = None,
+                           end_ms: int | None = None) -> DataFrame:
+    """Cell versions whose point time (base time plus qualifier offset) lies in
+    ``[start, end)``.  The time depends only on the cell, so this can run before the
+    live-cell aggregation and then only matching versions are shuffled.  Versions
+    whose qualifier has no time (malformed) are left out when a bound is given."""
+    return filter_time_range(versions.withColumn("_ts", cell_ts_ms("row_key", "qualifier")),
+                             start_ms, end_ms, column="_ts").drop("_ts")

@@ -1,9 +1,9 @@
 """Delivering results as tables other jobs can read back.
 
 A result folder holds one subfolder per run, ``<path>/run=<run_id>``, and a commit
-log, ``<path>/_commits``, with one row per finished run.  A write first puts the
-whole run under its own subfolder through Spark's file commit protocol, then
-appends the run's id to the log.  Readers take the newest logged run, so:
+log, ``<path>/_commits``, with one empty marker file per finished run.  A write
+first puts the whole run under its own subfolder through Spark's file commit
+protocol, then creates the run's marker.  Readers take the newest marked run, so:
 
 * a rerun replaces the earlier result for every reader, without deleting anything;
 * a run that fails or is stopped before its commit record is never read;
@@ -19,11 +19,9 @@ import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
-COMMIT_SCHEMA = T.StructType([T.StructField("run", T.StringType())])
 
 
 def new_run_id() -> str:
@@ -34,19 +32,28 @@ def run_path(path: str, run: str) -> str:
     return f"{path.rstrip('/')}/run={run}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def commit_run(spark: SparkSession, path: str, run: str) -> None:
-    """Append ``run`` to the folder's commit log, making it the one readers see."""
-    (spark.createDataFrame([(run,)], COMMIT_SCHEMA)
-     .coalesce(1).write.mode("append").parquet(f"{path.rstrip('/')}/{COMMITS}"))
+    """Mark ``run`` as finished in the folder's commit log, making it the one readers see."""
+    fs, marker = _fs(spark, f"{path.rstrip('/')}/{COMMITS}/{run}")
+    fs.create(marker, False).close()
 
 
 def latest_run(spark: SparkSession, path: str) -> str | None:
-    """Id of the newest committed run of a result folder, or None if it has none."""
-    log = f"{path.rstrip('/')}/{COMMITS}"
-    if not path_exists(spark, log):
+    """Id of the newest committed run of a result folder, or None if it has none.
+
+    The log holds one small marker per run, listed by the driver in one call.
+    """
+    fs, log = _fs(spark, f"{path.rstrip('/')}/{COMMITS}")
+    if not fs.exists(log):
         return None
-    row = spark.read.schema(COMMIT_SCHEMA).parquet(log).agg(F.max("run").alias("run")).first()
-    return row["run"] if row else None
+    runs = [status.getPath().getName() for status in fs.listStatus(log)]
+    return max(runs) if runs else None
 
 
 def write_result(df: DataFrame, path: str, fmt: str = "parquet",
@@ -82,7 +89,5 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _fs(spark, path)
     return fs.exists(hpath)
