@@ -9,9 +9,15 @@ Settings (all optional, read from the Spark session):
     Default 200000.
 
 ``spark.checkpoint.dir``
-    Shared folder for checkpoints and for the outputs of the ready-made jobs.  It
-    must be a folder every executor can reach.  Only a local-mode session with no
-    such setting gets a fresh private temporary folder.
+    Shared folder for checkpoints and for the outputs of the ready-made jobs
+    (under ``<dir>/seriesframe``).  It must be a folder every executor can reach.
+    Only a local-mode session with no such setting gets a fresh private temporary
+    folder.
+
+``seriesframe.workDir``
+    A shared folder to use instead of ``<spark.checkpoint.dir>/seriesframe`` for
+    job outputs, written tables and stream state, for example one per
+    environment.  Can be changed between jobs of one session.
 """
 
 from __future__ import annotations
@@ -23,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BROADCAST_ROWS_KEY = "seriesframe.broadcast.maxRows"
+WORK_DIR_KEY = "seriesframe.workDir"
 DEFAULT_BROADCAST_ROWS = 200_000
 
 
@@ -43,24 +50,28 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
 
 
 def work_root(spark: SparkSession) -> str:
-    """Shared folder for checkpoints and job outputs (``spark.checkpoint.dir``).
+    """Shared folder for job outputs, written tables and stream state.
 
-    A local-mode session without the setting gets a new temporary folder, which is
-    then set as the session's checkpoint folder.  On a cluster the setting is required.
+    ``seriesframe.workDir`` when set, else ``<spark.checkpoint.dir>/seriesframe``.  A
+    local-mode session with neither gets a new temporary folder, which also becomes
+    its checkpoint folder.  On a cluster one of the settings is required.
     """
+    explicit = spark.conf.get(WORK_DIR_KEY, None)
+    if explicit:
+        return explicit.rstrip("/")
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(root)
-        return root.rstrip("/")
+        return f"{root.rstrip('/')}/seriesframe"
     current = sc.getCheckpointDir()
     if current:
-        return current.rstrip("/")
+        return f"{current.rstrip('/')}/seriesframe"
     if not sc.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="seriesframe-"))
-    return sc.getCheckpointDir().rstrip("/")
+    return f"{sc.getCheckpointDir().rstrip('/')}/seriesframe"
 
 
 def output_dir(spark: SparkSession, name: str) -> str:

@@ -15,6 +15,7 @@ greatest id.  Old runs stay on storage until an operator removes them.
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
+# Run ids: 20 digits of write time in nanoseconds, a dash, 12 hex digits.
+RUN_ID = re.compile(r"[0-9]{20}-[0-9a-f]{12}")
 
 
 def new_run_id() -> str:
@@ -52,7 +55,8 @@ def latest_run(spark: SparkSession, path: str) -> str | None:
     fs, log = _fs(spark, f"{path.rstrip('/')}/{COMMITS}")
     if not fs.exists(log):
         return None
-    runs = [status.getPath().getName() for status in fs.listStatus(log)]
+    names = [status.getPath().getName() for status in fs.listStatus(log)]
+    runs = [n for n in names if RUN_ID.fullmatch(n)]
     return max(runs) if runs else None
 
 

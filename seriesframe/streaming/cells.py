@@ -30,6 +30,10 @@ from seriesframe.config import output_dir
 from seriesframe.sources.exports import DATA_CELLS_SCHEMA, data_versions
 from seriesframe.sources.sinks import path_exists
 
+# Version of the state and log layout; a new layout starts new stream folders
+# instead of resuming from state it cannot read.
+STATE_LAYOUT = 2
+
 CELL_LOG_SCHEMA = T.StructType([
     T.StructField("row_key", T.BinaryType()),
     T.StructField("qualifier", T.BinaryType()),
@@ -127,7 +131,7 @@ def current_cells(spark: SparkSession, sink_dir: str) -> DataFrame:
 def stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """Sink and checkpoint folders of a streaming job over one source, under the shared
     work folder.  Keyed by the source path so two sources never share state."""
-    digest = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1(f"{STATE_LAYOUT}:{os.path.abspath(source)}".encode("utf-8")).hexdigest()[:12]
     base = output_dir(spark, f"{job}/{digest}")
     return f"{base}/sink", f"{base}/checkpoint"
 
