@@ -121,7 +121,7 @@ def _live_where(spark: SparkSession, tables_dir: str, keep) -> DataFrame:
 
 def dictionary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dictionary ``kind, name, uid`` written as a table and read back."""
-    entries = _hex_uid(uids(spark, tables_dir), "uid")
+    entries = _hex_uid(uids(spark, tables_dir).select(*dictsrc.ENTRY_COLUMNS), "uid")
     return sinks.write_result(entries, output_dir(spark, "dictionary"), schema=DICTIONARY_SCHEMA)
 
 
@@ -154,7 +154,7 @@ def search_names(spark: SparkSession, tables_dir: str,
                  kind: str | None = None) -> DataFrame:
     """Dictionary entries whose whole name matches one of the patterns."""
     found = dictionary.search_uid_names(uids(spark, tables_dir), list(patterns), kind)
-    return _hex_uid(found, "uid")
+    return _hex_uid(found.select(*dictsrc.ENTRY_COLUMNS), "uid")
 
 
 def requested_metric_uids(spark: SparkSession, tables_dir: str) -> DataFrame:

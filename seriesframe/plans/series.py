@@ -27,6 +27,7 @@ from seriesframe.functions.keys import (
 from seriesframe.functions.timetext import OPEN_BOUND, to_epoch_ms, utc_day
 from seriesframe.operators.decode import decode_series_values, identity_is_well_formed
 from seriesframe.sources.cells import live_cells
+from seriesframe.sources.dictionary import name_bytes
 from seriesframe.sources.exports import data_versions
 
 UNKNOWN_TAG_POLICIES = ("warn", "error", "empty")
@@ -86,6 +87,10 @@ def resolve_request(uids: DataFrame, metric: str, tags=None, start=None, end=Non
     if wanted:
         cond = cond | ((F.col("kind") == "tagk") & F.col("name").isin(list(wanted)))
         cond = cond | ((F.col("kind") == "tagv") & F.col("name").isin(list(wanted.values())))
+    if "name_key" in uids.columns:
+        # The same names as stored bytes: this test reaches the dictionary scan.
+        names = {metric, *wanted, *wanted.values()}
+        cond = F.col("name_key").isin(*[name_bytes(n) for n in sorted(names)]) & cond
     found: dict[tuple[str, str], bytes] = {}
     for row in uids.where(cond).select("kind", "name", "uid").collect():
         found[(row["kind"], row["name"])] = bytes(row["uid"])

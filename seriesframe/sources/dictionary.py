@@ -27,11 +27,14 @@ WHERE family = 'id'
 
 
 def scan_uid_table(uid_cells: DataFrame) -> DataFrame:
-    """Dictionary entries ``kind STRING, name STRING, uid BINARY``, one per ``(kind, name)``.
+    """Dictionary entries ``kind STRING, name STRING, uid BINARY, name_key BINARY``,
+    one per ``(kind, name)``.
 
     Keeps forward cells (family ``id``) of the three kinds whose value is exactly a
     3-byte UID; reverse cells, the counter row and damaged values are ignored.  Exact
-    repeated cells count once.
+    repeated cells count once.  ``name_key`` is the stored name bytes: a lookup that
+    compares it with a binary literal reaches the export's scan as a pushed filter,
+    which a test on the decoded text cannot.
     """
     kinds = [F.lit(bytearray(k.encode("ascii"))) for k in KINDS]
     return (
@@ -43,6 +46,7 @@ def scan_uid_table(uid_cells: DataFrame) -> DataFrame:
             F.col("qualifier").cast("string").alias("kind"),
             F.decode(F.col("row_key"), "UTF-8").alias("name"),
             F.col("value").alias("uid"),
+            F.col("row_key").alias("name_key"),
         )
         .distinct()
     )
@@ -62,5 +66,12 @@ def named_uids(uids: DataFrame) -> DataFrame:
     )
 
 
+ENTRY_COLUMNS = ["kind", "name", "uid"]
+
+
+def name_bytes(name: str) -> bytearray:
+    return bytearray(name.encode("utf-8"))
+
+
 def kind_entries(uids: DataFrame, kind: str) -> DataFrame:
     return uids.where(F.col("kind") == kind).select("name", "uid")
