@@ -282,10 +282,9 @@ def cells_with_all_tags(spark: SparkSession, tables_dir: str, metric: str = CONN
 def cells_with_any_tag(spark: SparkSession, tables_dir: str, metric: str = CONNECTIONS,
                        pairs: tuple[tuple[str, str], ...] = (("cpu", "1"), ("env", "staging"))) -> DataFrame:
     """Live cells of a metric whose series carry at least one of the tag pairs."""
-    found = [series.resolve_request(uids(spark, tables_dir), metric, {k: v}, on_unknown_tag="empty")
-             for k, v in pairs]
-    wanted = [p for r in found for p in r.pairs]
-    uid = found[0].metric_uid if found else series.resolve_request(uids(spark, tables_dir), metric).metric_uid
+    names = uids(spark, tables_dir)
+    uid = series.resolve_request(names, metric).metric_uid
+    wanted = series.resolve_pairs(names, pairs)
     return _live_where(spark, tables_dir, lambda v: filters.filter_tags_any(
         filters.filter_metric(v, uid), wanted))
 

@@ -120,6 +120,31 @@ def resolve_request(uids: DataFrame, metric: str, tags=None, start=None, end=Non
     )
 
 
+def resolve_pairs(uids: DataFrame, pairs, warn: bool = True) -> list[bytes]:
+    """The 6-byte UID pairs of ``(tag key, tag value)`` names, in one dictionary read of
+    at most ``2 * len(pairs)`` entries.  Names are trimmed; a pair whose key or value
+    is unknown is dropped, with a warning when ``warn``.  Keys may repeat, as in a
+    filter that accepts any of several values."""
+    wanted = [(trim_name(str(k)), trim_name(str(v))) for k, v in pairs]
+    if not wanted:
+        return []
+    names = sorted({n for pair in wanted for n in pair})
+    cond = F.col("name_key").isin(*[name_bytes(n) for n in names]) if "name_key" in uids.columns else F.lit(True)
+    cond = cond & (((F.col("kind") == "tagk") & F.col("name").isin([k for k, _ in wanted]))
+                   | ((F.col("kind") == "tagv") & F.col("name").isin([v for _, v in wanted])))
+    found = {(r["kind"], r["name"]): bytes(r["uid"])
+             for r in uids.where(cond).select("kind", "name", "uid").collect()}
+    out = []
+    for k, v in wanted:
+        ku, vu = found.get(("tagk", k)), found.get(("tagv", v))
+        if ku is None or vu is None:
+            if warn:
+                warnings.warn(f"dropping unknown tag pair {k!r}->{v!r}", stacklevel=2)
+            continue
+        out.append(ku + vu)
+    return sorted(set(out))
+
+
 def request_versions(versions: DataFrame, req: ResolvedRequest) -> DataFrame:
     """The versions of every cell that can answer ``req``: key range first (pushed to the
     scan), then well-formed identity, tags and the exact point-time range."""

@@ -9,11 +9,16 @@ No watermark is set, so late versions are never dropped; a late older version
 leaves the maximum unchanged.
 
 Each micro-batch emits the cells it touched (update mode).  A ``foreachBatch`` sink
-appends them to a log, tagged with the batch id.  A batch replayed after a failure
+appends them to a log, ``<sink>/log/batch=<id>``.  A batch replayed after a failure
 starts from the same state and offsets, so it logs the same rows again under the
 same id; reading picks one state per cell and batch, so the replay adds nothing.
-The current table is the newest logged state of every cell, read with one
-aggregation.
+
+The current table is the newest logged state of every cell.  So that reading it
+does not aggregate an ever longer log, the log is compacted once enough batches
+have gathered: the current live cells up to batch ``n`` are written as a snapshot
+run ``<sink>/snapshots/run=<id>/upto=<n>`` (a result folder, see
+:mod:`seriesframe.sources.sinks`), and readers combine the newest snapshot with
+the log folders of later batches only.
 """
 
 from __future__ import annotations
@@ -28,11 +33,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from seriesframe.config import output_dir
 from seriesframe.sources.exports import DATA_CELLS_SCHEMA, data_versions
-from seriesframe.sources.sinks import path_exists
+from seriesframe.sources.sinks import commit_run, latest_run, new_run_id, path_exists, run_path
 
 # Version of the state and log layout; a new layout starts new stream folders
 # instead of resuming from state it cannot read.
-STATE_LAYOUT = 2
+STATE_LAYOUT = 3
+
+# Batches logged after the newest snapshot before the log is compacted again.
+COMPACT_AFTER_BATCHES = 8
 
 CELL_LOG_SCHEMA = T.StructType([
     T.StructField("row_key", T.BinaryType()),
@@ -44,6 +52,10 @@ CELL_LOG_SCHEMA = T.StructType([
 ])
 
 
+# Snapshot rows: the log columns without the batch, which the folder name gives.
+SNAPSHOT_SCHEMA = T.StructType(CELL_LOG_SCHEMA.fields[:-1])
+
+
 def read_cell_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                      fmt: str = "parquet") -> DataFrame:
     """The cell export as a stream of versions (family ``t``), files taken in order.
@@ -88,7 +100,7 @@ def _log_writer(sink_dir: str):
             F.col("newest.cell_ts").alias("cell_ts"),
             F.lit(batch_id).cast("long").alias("batch"),
         )
-        rows.write.mode("append").parquet(sink_dir)
+        rows.write.mode("append").partitionBy("batch").parquet(f"{sink_dir}/log")
     return write
 
 
@@ -115,19 +127,79 @@ def start_cell_upserts(versions: DataFrame, sink_dir: str, checkpoint_dir: str,
     return writer.start()
 
 
-def current_cells(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Live cells as the log holds them now: the newest logged state of each cell,
-    dropped when that state is a delete.  ``row_key, qualifier, value, cell_ts``."""
-    if not path_exists(spark, sink_dir):
-        return spark.createDataFrame([], CELL_LOG_SCHEMA).select(
-            "row_key", "qualifier", "value", "cell_ts")
-    log = spark.read.schema(CELL_LOG_SCHEMA).parquet(sink_dir)
-    newest = log.groupBy("row_key", "qualifier").agg(
+def _batches(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the ``<prefix>=<n>`` subfolders of ``folder`` (one listing call)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix + "=") and name[len(prefix) + 1:].isdigit():
+            out.append(int(name[len(prefix) + 1:]))
+    return out
+
+
+def _snapshot(spark: SparkSession, sink_dir: str) -> tuple[str | None, int]:
+    """Folder and last folded batch of the newest snapshot, or ``(None, -1)``."""
+    snapshots = f"{sink_dir}/snapshots"
+    run = latest_run(spark, snapshots)
+    if run is None:
+        return None, -1
+    upto = _batches(spark, run_path(snapshots, run), "upto")
+    return (f"{run_path(snapshots, run)}/upto={upto[0]}", upto[0]) if upto else (None, -1)
+
+
+def _logged_states(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The newest snapshot's cells and every logged state of a later batch."""
+    folder, upto = _snapshot(spark, sink_dir)
+    parts = []
+    if folder is not None:
+        parts.append(spark.read.schema(SNAPSHOT_SCHEMA).parquet(folder)
+                     .withColumn("batch", F.lit(upto).cast("long")))
+    if path_exists(spark, f"{sink_dir}/log"):
+        log = spark.read.schema(CELL_LOG_SCHEMA).parquet(f"{sink_dir}/log")
+        parts.append(log.where(F.col("batch") > upto))
+    if not parts:
+        return spark.createDataFrame([], CELL_LOG_SCHEMA)
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def _newest_states(spark: SparkSession, sink_dir: str) -> DataFrame:
+    newest = _logged_states(spark, sink_dir).groupBy("row_key", "qualifier").agg(
         F.max_by(F.struct("deleted", "value", "cell_ts"), "batch").alias("s"))
     return newest.where(~F.col("s.deleted")).select(
         "row_key", "qualifier", F.col("s.value").alias("value"), F.col("s.cell_ts").alias("cell_ts"))
 
 
+def current_cells(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """Live cells as the sink holds them now: the newest snapshot combined with the
+    later log batches, each cell's newest state kept and dropped when it is a delete.
+    ``row_key, qualifier, value, cell_ts``."""
+    return _newest_states(spark, sink_dir)
+
+
+def compact_cells(spark: SparkSession, sink_dir: str, min_batches: int = COMPACT_AFTER_BATCHES) -> bool:
+    """Fold the log into a new snapshot when at least ``min_batches`` batches were
+    logged after the newest one.  Run it only while no stream writes to the sink.
+    Returns whether a snapshot was written.  Nothing is deleted; older snapshots and
+    log folders stay until an operator removes them."""
+    _, upto = _snapshot(spark, sink_dir)
+    later = [b for b in _batches(spark, f"{sink_dir}/log", "batch") if b > upto]
+    if len(later) < min_batches:
+        return False
+    last = max(later)
+    cells = _newest_states(spark, sink_dir).select(
+        "row_key", "qualifier", F.lit(False).alias("deleted"), "value", "cell_ts")
+    snapshots = f"{sink_dir}/snapshots"
+    run = new_run_id()
+    cells.write.mode("errorifexists").parquet(f"{run_path(snapshots, run)}/upto={last}")
+    commit_run(spark, snapshots, run)
+    return True
+
+
 def stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
     """Sink and checkpoint folders of a streaming job over one source, under the shared
     work folder.  Keyed by the source path so two sources never share state."""
@@ -143,4 +215,5 @@ def run_until_caught_up(versions: DataFrame, sink_dir: str, checkpoint_dir: str,
     q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
+    compact_cells(versions.sparkSession, sink_dir)
 

@@ -47,6 +47,10 @@ def test_points_stream_survives_restarts(spark, small_dir, out_dir):
         # Each pass is a fresh start of the query on the same checkpoint.
         got = streamseries.stream_decode_cells(
             streamcells.read_cell_stream(spark, folder, max_files_per_trigger=1), uids, sink, checkpoint)
+        if i == 1:
+            # Fold what has been logged so far; later batches go on top of the snapshot.
+            assert streamcells.compact_cells(spark, sink, min_batches=1)
+            assert not difference(spark_bag(streamseries.current_points(spark, sink, uids)), spark_bag(got))
     again = streamseries.stream_decode_cells(
         streamcells.read_cell_stream(spark, folder), uids, sink, checkpoint)
     want = spark_bag(jobs.named_points(spark, small_dir))
