@@ -346,8 +346,19 @@ WHERE NOT (key_ok AND qualifier_ok AND nv IN (1, 4))"""
 
 ROW_EXPORT_POINTS_SQL = _with(_DICTIONARY, _ROW_VERSIONS, _LIVE, _FIELDS, _LENGTH_POINTS, _KEY_NAMES) + _NAMED
 
-METRIC_CELLS_SQL = _LIVE_DATA + f"""{_HEX_CELLS} FROM fields
-WHERE substr(hk, 1, 6) = {_uid_of('metrics', 'sys.cpu.user')}"""
+def metric_cells_sql(metric: str) -> str:
+    """Live cells (hex) of every series of ``metric``."""
+    return _LIVE_DATA + f"""{_HEX_CELLS} FROM fields
+WHERE substr(hk, 1, 6) = {_uid_of('metrics', metric)}"""
+
+
+def series_points_sql(metric: str, tags: dict[str, str], start_ms: int | None = None,
+                      end_ms: int | None = None) -> str:
+    """``ts_ms, value`` of one request: every requested pair must be in the key."""
+    return _POINTS_CTES + _series_points(metric, tags, start_ms, end_ms)
+
+
+METRIC_CELLS_SQL = metric_cells_sql("sys.cpu.user")
 
 CELLS_WITH_ALL_TAGS_SQL = _LIVE_DATA + f"""{_HEX_CELLS} FROM fields
 WHERE substr(hk, 1, 6) = {_uid_of('metrics', 'lb.conn.active')} AND key_ok

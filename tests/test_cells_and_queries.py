@@ -9,8 +9,9 @@ import warnings
 import pytest
 from pyspark.sql import functions as F
 
-from seriesframe import jobs
-from seriesframe.errors import InvalidPatternError, InvalidRequestError, UnknownMetricError
+from compare import duckdb_bag, duckdb_over, spark_bag
+from seriesframe import jobs, jobs_sql
+from seriesframe.errors import InvalidPatternError, InvalidRequestError, InvalidTagError, UnknownMetricError
 from seriesframe.operators import dictionary
 from seriesframe.plans import requests, series
 from seriesframe.sources import cells, exports, sinks
@@ -139,3 +140,29 @@ def test_result_folder_rerun_replaces_and_reads_back(spark, out_dir):
     spark.createDataFrame([(9, 9.0)], "ts_ms long, value double").write.parquet(
         sinks.run_path(out_dir, sinks.new_run_id()))
     assert [tuple(r) for r in sinks.read_result(spark, out_dir, first.schema).collect()] == [(3, 3.0)]
+
+
+def test_top_metric_uid_has_no_upper_key_bound(spark, data_root):
+    # The metric with UID FFFFFF: its key range has no end.  Its cells start at sf0.1.
+    tables = f"{data_root}/sf0.1"
+    got = spark_bag(jobs.metric_cells(spark, tables, metric="zz.sentinel.last"))
+    want = duckdb_bag(duckdb_over(tables), jobs_sql.metric_cells_sql("zz.sentinel.last"))
+    assert sum(want.values()) > 0 and got == want
+
+
+def test_pairs_need_not_be_adjacent_and_high_bytes_compare_unsigned(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    cells_df, uids = jobs.data_cells(spark, tables), jobs.uids(spark, tables)
+    con = duckdb_over(tables)
+    for metric, tags in [("lb.req.latency_ms", {"host": "lb-edge-01", "svc": "gateway"}),
+                         ("lb.req.latency_ms", {"dc": "dc-a1"}),
+                         ("sys.mem.used", {"dc": "dc-b2"}), ("sys.cpu.user", {"dc": "dc-a2"})]:
+        got = spark_bag(series.query_series(cells_df, uids, metric, tags))
+        want = duckdb_bag(con, jobs_sql.series_points_sql(metric, tags))
+        assert sum(want.values()) > 0 and got == want, (metric, tags)
+
+
+def test_unknown_tag_can_be_an_error(spark, small_dir):
+    with pytest.raises(InvalidTagError):
+        series.query_series(jobs.data_cells(spark, small_dir), jobs.uids(spark, small_dir),
+                            "sys.cpu.user", {"colour": "blue"}, on_unknown_tag="error")
