@@ -128,5 +128,5 @@ def decode_row_export(row_cells: DataFrame, uids: DataFrame, typing: str = "leng
 
     Live cells follow the version and delete rules within the row export alone.
     """
-    versions = row_export_versions(row_cells)
+    versions = row_export_versions(row_cells, distinct=False)
     return decode_points(live_cells(versions), uids, typing, key_source=versions)

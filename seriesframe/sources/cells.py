@@ -62,22 +62,23 @@ def scan_cells(data_cells: DataFrame, layout: str = "hash") -> DataFrame:
     return live_cells(data_versions(data_cells), layout=layout)
 
 
-def row_export_versions(row_cells: DataFrame) -> DataFrame:
+def row_export_versions(row_cells: DataFrame, distinct: bool = True) -> DataFrame:
     """Every listed cell version of the row export, one row per list element.
 
     Records repeated under one row key are copies, so each element is identified by
     ``(row_key, position)`` and copies collapse in a distinct with a map-side step.
     A record with an empty list gives nothing; a null value stays null (a delete).
+    ``distinct=False`` skips that shuffle for callers that only take maxima over the
+    versions, which exact copies cannot change.
     """
     exploded = row_cells.select("row_key", F.posexplode("cells").alias("pos", "cell"))
-    return (
-        exploded.select("row_key", "pos",
-                        F.col("cell.qualifier").alias("qualifier"),
-                        F.col("cell.value").alias("value"),
-                        F.col("cell.cell_ts").alias("cell_ts"))
-        .distinct()
-        .select(*VERSION_COLUMNS)
-    )
+    elements = exploded.select("row_key", "pos",
+                               F.col("cell.qualifier").alias("qualifier"),
+                               F.col("cell.value").alias("value"),
+                               F.col("cell.cell_ts").alias("cell_ts"))
+    if distinct:
+        elements = elements.distinct()
+    return elements.select(*VERSION_COLUMNS)
 
 
 def explode_cells(row_cells: DataFrame) -> DataFrame:
