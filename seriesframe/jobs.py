@@ -381,6 +381,12 @@ def series_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog.series_catalog(versions, uids(spark, tables_dir))
 
 
+def series_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of missing hour rows inside every stored, fully named series."""
+    versions = exports.data_versions(data_cells(spark, tables_dir))
+    return catalog.series_gaps(versions, uids(spark, tables_dir))
+
+
 def edge_latency_from_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edge latency request answered from a freshly written points table."""
     exported_points(spark, tables_dir)

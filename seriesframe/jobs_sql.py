@@ -415,3 +415,20 @@ UNNAMED_UID_LIST_SQL = _LIVE_DATA + f""", roles AS (
 SELECT kind, uid, count(*) AS cells FROM roles r
 WHERE NOT EXISTS (SELECT 1 FROM named n WHERE n.kind = r.kind AND n.uid = r.uid)
 GROUP BY kind, uid"""
+
+SERIES_OUTAGES_SQL = _with(_DICTIONARY, """
+points AS (
+  SELECT DISTINCT hex(row_key) AS hk FROM data_cells
+  WHERE family = 't' AND octet_length(row_key) >= 7 AND (octet_length(row_key) - 7) % 6 = 0)""",
+    _KEY_NAMES, """
+hours AS (
+  SELECT n.metric, n.tags, substr(n.hk, 1, 6) || substr(n.hk, 15) AS series,
+         ('0x' || substr(n.hk, 7, 8))::BIGINT AS base_ts
+  FROM key_names n),
+steps AS (
+  SELECT metric, tags, base_ts,
+         lag(base_ts) OVER (PARTITION BY series ORDER BY base_ts) AS prev
+  FROM hours)""") + """SELECT metric, tags, prev + 3600 AS gap_start_ts, base_ts AS gap_end_ts,
+       (base_ts - prev) // 3600 - 1 AS missing_rows
+FROM steps
+WHERE base_ts - prev > 3600 AND (base_ts - prev) // 3600 - 1 > 0"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesframe.functions.keys import key_is_well_formed, key_series, key_tag_pairs
@@ -29,6 +29,35 @@ def series_catalog(cells: DataFrame, uids: DataFrame) -> DataFrame:
         "metric", "tags", "rows", "first_base_ts", "last_base_ts")
 
 
+def series_gaps(cells: DataFrame, uids: DataFrame, row_span_s: int = 3600) -> DataFrame:
+    """Stretches of missing hour rows inside each stored, fully named series.
+
+    For consecutive stored rows of a series with base times ``a < b`` more than one
+    row span apart, one row: ``metric, tags``, ``gap_start_ts = a + row_span_s``,
+    ``gap_end_ts = b`` (exclusive, unsigned epoch seconds) and ``missing_rows``, the
+    number of whole row spans between them.  A row key counts even when its cells
+    are deleted or malformed, as in :func:`series_catalog`.
+
+    The window runs over distinct row keys per series, so its partitions are bounded
+    by a series' stored hours, not by its points.
+    """
+    keys = decode_row_keys(cells).select(key_series("row_key").alias("series_key"), "base_ts")
+    by_time = Window.partitionBy("series_key").orderBy("base_ts")
+    steps = keys.select("series_key", "base_ts",
+                        F.lag("base_ts").over(by_time).alias("_prev"))
+    gaps = (
+        steps.where(F.col("base_ts") - F.col("_prev") > row_span_s)
+        .select("series_key",
+                (F.col("_prev") + row_span_s).alias("gap_start_ts"),
+                F.col("base_ts").alias("gap_end_ts"),
+                (F.floor((F.col("base_ts") - F.col("_prev")) / row_span_s) - 1).cast("long").alias("missing_rows"))
+        .where(F.col("missing_rows") > 0)
+    )
+    names = series_names(gaps.select("series_key").distinct(), uids)
+    return gaps.join(names, "series_key").select(
+        "metric", "tags", "gap_start_ts", "gap_end_ts", "missing_rows")
+
+
 def unnamed_uids(live: DataFrame, uids: DataFrame) -> DataFrame:
     """UIDs used by live cells that no single dictionary entry of their kind names.
 

@@ -42,6 +42,7 @@ CASES = [
     (jobs.answered_requests, sql.ANSWERED_REQUESTS_SQL),
     (jobs.exported_points, sql.NAMED_POINTS_SQL),
     (jobs.series_list, sql.SERIES_LIST_SQL),
+    (jobs.series_outages, sql.SERIES_OUTAGES_SQL),
     (jobs.edge_latency_from_points, sql.EDGE_LATENCY_SQL),
     (jobs.unnamed_uid_list, sql.UNNAMED_UID_LIST_SQL),
     (jobs.streamed_points, sql.NAMED_POINTS_SQL),
