@@ -1,4 +1,4 @@
-"""Reference SQL for the ready-made jobs in :mod:`seriesframe.jobs`, for DuckDB.
+"""Independent SQL for the ready-made jobs in :mod:`seriesframe.jobs`, for DuckDB.
 
 Each constant is one query over the exports registered as views under their own
 names (``uid_cells``, ``data_cells``, ``row_cells``, ``series_requests``,

@@ -1,4 +1,4 @@
-"""Every ready-made job against its reference SQL in DuckDB, on small and odd exports."""
+"""Every ready-made job against its independent SQL in DuckDB, on small and odd exports."""
 
 from __future__ import annotations
 
