@@ -32,3 +32,12 @@ class InvalidRequestError(SeriesQueryError):
         super().__init__(f"invalid requests: {shown}{more}")
         self.query_ids = query_ids
         self.total = total if total is not None else len(query_ids)
+
+
+class MalformedCellsError(SeriesQueryError):
+    """Live cells that cannot be decoded were found where none were allowed."""
+
+    def __init__(self, cells: list[tuple[str, str]]):
+        shown = ", ".join(f"{k}/{q}" for k, q in cells)
+        super().__init__(f"malformed cells (row key/qualifier): {shown}")
+        self.cells = cells

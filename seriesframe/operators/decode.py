@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesframe.config import broadcast_row_limit, has_at_most
+from seriesframe.errors import MalformedCellsError
 from seriesframe.functions.binary import col_of, float32_value, float64_value, signed_int, unsigned_int
 from seriesframe.functions.keys import (
     cell_ts_ms,
@@ -42,6 +43,8 @@ from seriesframe.functions.keys import (
 from seriesframe.sources.dictionary import named_uids
 
 TYPINGS = ("length", "flags")
+# How many malformed cells a MalformedCellsError names.
+SHOWN_MALFORMED = 20
 
 
 # ---------------------------------------------------------------------------
@@ -249,14 +252,27 @@ def attach_names(points: DataFrame, names: DataFrame, small: bool, how: str = "i
     return points.withColumn("series_key", key_series("row_key")).join(side, "series_key", how)
 
 
+MALFORMED_POLICIES = ("drop", "error")
+
+
 def decode_points(cells: DataFrame, uids: DataFrame, typing: str = "length",
-                  key_source: DataFrame | None = None) -> DataFrame:
+                  key_source: DataFrame | None = None, on_malformed: str = "drop") -> DataFrame:
     """Named points ``metric, tags, ts_ms, value`` of every well-formed live cell whose
     UIDs each have exactly one name.  Points sharing a series and time all stay.
 
     ``key_source`` is the table whose row keys are scanned for series (default
     ``cells``); passing the raw export avoids computing live cells twice.
+    Malformed cells are left out (see :func:`malformed_cells` to list them);
+    ``on_malformed='error'`` raises :class:`MalformedCellsError` instead when there is
+    any, at the cost of one extra pass.
     """
+    if on_malformed not in MALFORMED_POLICIES:
+        raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}")
+    if on_malformed == "error":
+        bad = malformed_cells(cells, typing).limit(SHOWN_MALFORMED).collect()
+        if bad:
+            raise MalformedCellsError([(bytes(r["row_key"]).hex().upper(), bytes(r["qualifier"]).hex().upper())
+                                       for r in bad])
     names, small = prepared_series_names(key_source if key_source is not None else cells, uids)
     return attach_names(with_point(cells, typing), names, small).select(
         "metric", "tags", "ts_ms", "value")

@@ -143,3 +143,13 @@ def test_key_ranges_cover_late_points_and_clamp():
     assert high == uid + struct.pack(">I", 1772668800)
     assert keys.metric_key_range(bytes.fromhex("FFFFFF"))[1] is None
     assert keys.next_prefix(bytes.fromhex("00FFFF")) == bytes.fromhex("01")
+
+
+def test_malformed_cells_can_be_an_error(spark):
+    import pytest
+    from seriesframe.errors import MalformedCellsError
+    uids = spark.createDataFrame([], "kind string, name string, uid binary")
+    df = cells(spark, [("00000169A3A100", "0000", "01"), ("00000169A3A100", "0010", "0101")])
+    with pytest.raises(MalformedCellsError, match="00000169A3A100/0010"):
+        decode.decode_points(df, uids, on_malformed="error")
+    assert decode.decode_points(df, uids).count() == 0
