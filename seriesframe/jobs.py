@@ -137,6 +137,12 @@ def merged_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.write_result(merged, output_dir(spark, "merged_cells"), schema=CELLS_SCHEMA)
 
 
+def key_sorted_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cell export rewritten sorted by row key, so that key-range requests on the
+    copy skip every row group outside their metric and hours; read back."""
+    return exports.key_sorted_export(data_cells(spark, tables_dir), output_dir(spark, "key_sorted_cells"))
+
+
 def latency_result(spark: SparkSession, tables_dir: str, metric: str = LATENCY,
                    tags: dict | None = None) -> DataFrame:
     """All latency points of the edge host, delivered as a result folder and read back."""

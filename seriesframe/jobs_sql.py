@@ -432,3 +432,6 @@ steps AS (
        (base_ts - prev) // 3600 - 1 AS missing_rows
 FROM steps
 WHERE base_ts - prev > 3600 AND (base_ts - prev) // 3600 - 1 > 0"""
+
+# The sorted copy holds exactly the export's rows.
+KEY_SORTED_CELLS_SQL = "SELECT row_key, family, qualifier, value, cell_ts FROM data_cells"

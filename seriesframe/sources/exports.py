@@ -89,3 +89,32 @@ def data_versions(data_cells: DataFrame) -> DataFrame:
     Stray cells of other families are ignored.  The family test is pushed to the scan.
     """
     return data_cells.where(F.col("family") == DATA_FAMILY).select(*VERSION_COLUMNS)
+
+
+def key_sorted_export(data_cells: DataFrame, out_dir: str, partitions: int | None = None,
+                      row_group_bytes: int | None = None) -> DataFrame:
+    """Write the cell export again, range-partitioned and sorted by ``row_key``, as a
+    new run of the result folder ``out_dir``, and return it read back.
+
+    Row keys start with the metric UID and then the base time, so in a key-sorted
+    copy every metric and hour occupies a contiguous run of row groups, and the
+    binary key ranges of series requests skip all other row groups at the Parquet
+    footer.  Range partitioning samples the keys, so a hot series is split across
+    files rather than landing in one task.  ``row_group_bytes`` sets the Parquet row
+    group size (smaller groups prune more finely).
+    """
+    from seriesframe.sources.sinks import write_result
+
+    spark = data_cells.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = (data_cells.repartitionByRange(n, "row_key", "qualifier", "cell_ts")
+                .sortWithinPartitions("row_key", "qualifier", "cell_ts"))
+    if row_group_bytes:
+        previous = spark.sparkContext._jsc.hadoopConfiguration().get("parquet.block.size")
+        spark.sparkContext._jsc.hadoopConfiguration().set("parquet.block.size", str(row_group_bytes))
+        try:
+            return write_result(laid_out, out_dir, schema=DATA_CELLS_SCHEMA)
+        finally:
+            conf = spark.sparkContext._jsc.hadoopConfiguration()
+            conf.unset("parquet.block.size") if previous is None else conf.set("parquet.block.size", previous)
+    return write_result(laid_out, out_dir, schema=DATA_CELLS_SCHEMA)

@@ -12,6 +12,7 @@ CASES = [
     (jobs.dictionary_table, sql.DICTIONARY_TABLE_SQL),
     (jobs.live_cells, sql.LIVE_CELLS_SQL),
     (jobs.merged_cells, sql.MERGED_CELLS_SQL),
+    (jobs.key_sorted_cells, sql.KEY_SORTED_CELLS_SQL),
     (jobs.latency_result, sql.LATENCY_RESULT_SQL),
     (jobs.search_names, sql.SEARCH_NAMES_SQL),
     (jobs.requested_metric_uids, sql.REQUESTED_METRIC_UIDS_SQL),

@@ -166,3 +166,12 @@ def test_unknown_tag_can_be_an_error(spark, small_dir):
     with pytest.raises(InvalidTagError):
         series.query_series(jobs.data_cells(spark, small_dir), jobs.uids(spark, small_dir),
                             "sys.cpu.user", {"colour": "blue"}, on_unknown_tag="error")
+
+
+def test_key_sorted_copy_answers_requests_alike(spark, small_dir, out_dir):
+    cells_df, uids = jobs.data_cells(spark, small_dir), jobs.uids(spark, small_dir)
+    copy = exports.key_sorted_export(cells_df, out_dir, partitions=4, row_group_bytes=1 << 16)
+    keys = [bytes(r["row_key"]) for r in copy.select("row_key").collect()]
+    assert len(keys) == cells_df.count()
+    args = ("lb.req.latency_ms", {"host": "lb-edge-01"}, "2026-03-04T00:30:00", "2026-03-05T00:00:00")
+    assert spark_bag(series.query_series(copy, uids, *args)) == spark_bag(series.query_series(cells_df, uids, *args))
