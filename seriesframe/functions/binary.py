@@ -112,6 +112,7 @@ def java_trim(c: Column | str) -> Column:
     """Strip leading and trailing characters at or below U+0020 (spaces, tabs, controls).
 
     Other white space, such as the no-break space U+00A0, is kept.  Spark's own
-    ``trim`` strips only the space character.
+    ``trim`` strips only the space character.  The end anchor is ``\z``: Java's ``$``
+    would also match before a final line terminator such as U+0085.
     """
-    return F.regexp_replace(col_of(c), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(col_of(c), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")

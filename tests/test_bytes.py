@@ -153,3 +153,10 @@ def test_malformed_cells_can_be_an_error(spark):
     with pytest.raises(MalformedCellsError, match="00000169A3A100/0010"):
         decode.decode_points(df, uids, on_malformed="error")
     assert decode.decode_points(df, uids).count() == 0
+
+
+def test_trim_strips_only_low_characters_at_the_ends(spark):
+    # Made-up names with tabs, a no-break space and a next-line character.
+    df = spark.createDataFrame([("\t host \n",), ("\u00a0host",), ("abc \u0085",), (None,)], "s string")
+    got = [r[0] for r in df.select(binary.java_trim("s")).collect()]
+    assert got == ["host", "\u00a0host", "abc \u0085", None]
