@@ -140,7 +140,9 @@ def merged_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 def key_sorted_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cell export rewritten sorted by row key, so that key-range requests on the
     copy skip every row group outside their metric and hours; read back."""
-    return exports.key_sorted_export(data_cells(spark, tables_dir), output_dir(spark, "key_sorted_cells"))
+    copy = exports.key_sorted_export(data_cells(spark, tables_dir), output_dir(spark, "key_sorted_cells"))
+    return copy.select(hex_upper("row_key").alias("row_key"), "family", hex_upper("qualifier").alias("qualifier"),
+                       hex_upper("value").alias("value"), "cell_ts")
 
 
 def latency_result(spark: SparkSession, tables_dir: str, metric: str = LATENCY,

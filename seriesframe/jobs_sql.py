@@ -434,4 +434,5 @@ FROM steps
 WHERE base_ts - prev > 3600 AND (base_ts - prev) // 3600 - 1 > 0"""
 
 # The sorted copy holds exactly the export's rows.
-KEY_SORTED_CELLS_SQL = "SELECT row_key, family, qualifier, value, cell_ts FROM data_cells"
+KEY_SORTED_CELLS_SQL = """SELECT hex(row_key) AS row_key, family, hex(qualifier) AS qualifier,
+       hex(value) AS value, cell_ts FROM data_cells"""
