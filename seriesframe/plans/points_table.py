@@ -1,19 +1,22 @@
 """Decoding whole exports into a named points table, with a quarantine.
 
-``export_to_points`` makes one pass: live cells are range-partitioned by row key
-(so a hot series is split across tasks and each task holds a contiguous run of
-metrics and hours), decoded, named through a broadcast series-name table, and
-written once as a single table with two parts::
+``export_to_points`` makes one pass: live cells are computed with one hash
+aggregation, decoded, named through a broadcast series-name table, and written
+once as a single table with two parts::
 
     <out>/run=<id>/part=points/day=YYYY-MM-DD/...   metric, tags, ts_ms, value
     <out>/run=<id>/part=quarantine/...              row_key, qualifier, value (hex), reason
 
-One write means the live-cell shuffle runs once for both outputs.  Each run goes
-to its own folder and becomes visible only when it is logged as committed (see
-:mod:`seriesframe.sources.sinks`), so a rerun after a stop replaces the table for
-readers and never mixes rows of two runs.  The points part
-is partitioned by UTC day and sorted by metric and time inside each file, so
-readers prune days by folder and metrics by row-group statistics.
+Before the write the rows are rebalanced on ``(part, day)``: one shuffle by day
+whose oversized partitions adaptive execution splits (a hot series on one day
+lands in several files) and whose small ones it merges, so each task writes one
+or a few day folders and files come out near the advisory size, without the extra
+pass over the input that range partitioning's sampling would cost.  Inside each
+file rows are sorted by metric and time, so readers prune days by folder and
+metrics by row-group statistics.  Each run goes to its own folder and becomes
+visible only when it is logged as committed (see :mod:`seriesframe.sources.sinks`),
+so a rerun after a stop replaces the table for readers and never mixes rows of
+two runs.
 """
 
 from __future__ import annotations
@@ -59,7 +62,7 @@ UNNAMED = "unnamed"
 
 
 def classified_cells(data_cells: DataFrame, uids: DataFrame, typing: str = "length",
-                     layout: str = "range") -> DataFrame:
+                     layout: str = "hash") -> DataFrame:
     """Every live cell of the export with its point or the reason it cannot be one.
 
     Columns: ``reason`` (null for a good point), ``metric, tags, ts_ms, value`` of
@@ -104,6 +107,7 @@ def export_to_points(data_cells: DataFrame, uids: DataFrame, out_dir: str,
         .withColumn("row_key", F.when(F.col("reason").isNotNull(), F.col("row_key")))
         .withColumn("qualifier", F.when(F.col("reason").isNotNull(), F.col("qualifier")))
         .withColumn("cell_value", F.when(F.col("reason").isNotNull(), F.col("cell_value")))
+        .hint("rebalance", "part", "day")
         .sortWithinPartitions("part", "day", "metric", "ts_ms")
     )
     spark = data_cells.sparkSession
