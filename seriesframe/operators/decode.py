@@ -195,45 +195,41 @@ def series_names(keys: DataFrame, uids: DataFrame) -> DataFrame:
     ``keys`` has a ``series_key`` column.  A series with a UID that no entry of its
     kind holds, or that several do, is left out; so is one whose tag keys repeat, as
     it has no map form.
+
+    Each key is split into its UID roles (the metric, then tag key and tag value of
+    each pair) and joined once with the named dictionary on ``(kind, uid)``; the
+    names are then gathered back per series, in pair order.
     """
-    names = named_uids(uids)
-    metrics = names.where(F.col("kind") == "metrics").select(
-        F.col("uid").alias("_m_uid"), F.col("name").alias("metric"))
-    tagk = names.where(F.col("kind") == "tagk").select(
-        F.col("uid").alias("_k_uid"), F.col("name").alias("_k"))
-    tagv = names.where(F.col("kind") == "tagv").select(
-        F.col("uid").alias("_v_uid"), F.col("name").alias("_v"))
-    exploded = keys.select(
-        "series_key",
-        series_metric_uid("series_key").alias("_m_uid"),
-        F.posexplode_outer(series_tag_pairs("series_key")).alias("_pos", "_pair"),
-    )
-    joined = (
-        exploded
-        .join(metrics, "_m_uid", "left")
-        .join(tagk, F.col("_pair").substr(1, 3) == F.col("_k_uid"), "left")
-        .join(tagv, F.col("_pair").substr(4, 3) == F.col("_v_uid"), "left")
-    )
-    entry = F.when(F.col("_pair").isNotNull(), F.struct("_pos", "_k", "_v"))
-    grouped = joined.groupBy("series_key").agg(
-        F.max("metric").alias("metric"),
-        F.count("_pair").alias("_pairs"),
-        F.count(F.when(F.col("_k").isNotNull() & F.col("_v").isNotNull(), 1)).alias("_named"),
-        F.count(F.col("_k")).alias("_keys"),
-        F.count_distinct("_k").alias("_distinct_keys"),
-        F.array_sort(F.collect_list(entry)).alias("_entries"),
+    names = named_uids(uids).select("kind", "uid", F.col("name").alias("_name"))
+    metric_role = F.struct(F.lit(-1).alias("pos"), F.lit("metrics").alias("kind"),
+                           series_metric_uid("series_key").alias("uid"))
+    pairs = series_tag_pairs("series_key")
+    roles = keys.select("series_key", F.explode(F.concat(
+        F.array(metric_role),
+        F.transform(pairs, lambda p, i: F.struct(i.alias("pos"), F.lit("tagk").alias("kind"),
+                                                 p.substr(1, 3).alias("uid"))),
+        F.transform(pairs, lambda p, i: F.struct(i.alias("pos"), F.lit("tagv").alias("kind"),
+                                                 p.substr(4, 3).alias("uid"))),
+    )).alias("role")).select("series_key", "role.pos", "role.kind", "role.uid")
+    named = roles.join(names, ["kind", "uid"], "left")
+
+    def names_of(kind: str):
+        return F.transform(
+            F.array_sort(F.collect_list(F.when(F.col("kind") == kind, F.struct("pos", "_name")))),
+            lambda e: e["_name"])
+
+    grouped = named.groupBy("series_key").agg(
+        F.max(F.when(F.col("kind") == "metrics", F.col("_name"))).alias("metric"),
+        F.count("*").alias("_roles"),
+        F.count("_name").alias("_named"),
+        names_of("tagk").alias("_keys"),
+        names_of("tagv").alias("_values"),
     )
     return (
         grouped
-        .where(F.col("metric").isNotNull()
-               & (F.col("_pairs") == F.col("_named"))
-               & (F.col("_keys") == F.col("_distinct_keys")))
-        .select(
-            "series_key", "metric",
-            F.map_from_entries(F.transform(
-                "_entries", lambda e: F.struct(e["_k"].alias("key"), e["_v"].alias("value"))
-            )).alias("tags"),
-        )
+        .where((F.col("_roles") == F.col("_named"))
+               & (F.size("_keys") == F.size(F.array_distinct("_keys"))))
+        .select("series_key", "metric", F.map_from_arrays("_keys", "_values").alias("tags"))
     )
 
 
