@@ -175,3 +175,20 @@ def test_key_sorted_copy_answers_requests_alike(spark, small_dir, out_dir):
     assert len(keys) == cells_df.count()
     args = ("lb.req.latency_ms", {"host": "lb-edge-01"}, "2026-03-04T00:30:00", "2026-03-05T00:00:00")
     assert spark_bag(series.query_series(copy, uids, *args)) == spark_bag(series.query_series(cells_df, uids, *args))
+
+
+def test_request_key_ranges_merge_and_keep_open_ends(spark):
+    # Made-up encoded requests: two overlapping windows of one metric, an open end,
+    # and the top metric UID, whose range has no upper key.
+    m1, top = bytes.fromhex("000001"), bytes.fromhex("FFFFFF")
+    rows = [(bytearray(m1), 1772584200000, 1772668800000),
+            (bytearray(m1), 1772600000000, 1772700000000),
+            (bytearray(bytes.fromhex("000002")), 1772584200000, None),
+            (bytearray(top), None, None)]
+    encoded = spark.createDataFrame(rows, "metric_uid binary, start_ms long, end_ms long")
+    ranges = requests.request_key_ranges(encoded)
+    assert len(ranges) == 3
+    assert ranges[0][0].startswith(m1) and ranges[0][1] == m1 + struct.pack(">I", 1772700000)
+    assert ranges[1][1] == bytes.fromhex("000003")
+    assert ranges[2] == (top, None)
+    assert requests.request_key_ranges(encoded, max_ranges=2) is None
