@@ -41,3 +41,19 @@ def test_points_table_quarantines_exactly_the_undecodable_cells(spark, small_dir
     assert points.count() + quarantine.count() == live_count
     days = {r["day"] for r in points_table.read_points_table(spark, out_dir).select("day").distinct().collect()}
     assert len(days) > 20
+
+
+def test_points_table_request_prunes_days_and_pushes_the_metric(spark, small_dir, out_dir):
+    from seriesframe.plans import series
+
+    points_table.export_to_points(jobs.data_cells(spark, small_dir), jobs.uids(spark, small_dir), out_dir)
+    table = points_table.read_points_table(spark, out_dir)
+    df = series.query_points(table, jobs.uids(spark, small_dir), "lb.req.latency_ms", {"host": "lb-edge-01"},
+                             "2026-03-04T00:30:00", "2026-03-05T00:00:00")
+    plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    partition_filters = plan[plan.index("PartitionFilters: ["):].split("\n", 1)[0]
+    pushed = plan[plan.index("PushedFilters: ["):].split("\n", 1)[0]
+    assert "day" in partition_filters
+    assert "EqualTo(metric,lb.req.latency_ms)" in pushed
+    assert "GreaterThanOrEqual(ts_ms,1772584200000)" in pushed and "LessThan(ts_ms,1772668800000)" in pushed
+    assert df.count() > 0
