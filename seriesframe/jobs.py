@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 
 from seriesframe.config import output_dir
 from seriesframe.functions.binary import hex_upper
+from seriesframe.functions.keys import qualifier_is_millis, qualifier_is_seconds
 from seriesframe.functions.timetext import to_epoch_ms
 from seriesframe.operators import align, catalog, decode, dictionary, filters
 from seriesframe.plans import points_table, requests, series
@@ -220,14 +221,23 @@ def _hex_keys(df: DataFrame) -> DataFrame:
     return df.withColumn("row_key", hex_upper("row_key")).withColumn("qualifier", hex_upper("qualifier"))
 
 
+def _live_with_qualifier(spark: SparkSession, tables_dir: str, shape) -> DataFrame:
+    """Live cells whose qualifier has ``shape``; the test depends only on the cell, so
+    it runs on the raw versions and only those cells are shuffled."""
+    versions = exports.data_versions(data_cells(spark, tables_dir))
+    return cellsrc.live_cells(versions.where(shape("qualifier")))
+
+
 def second_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset and flags of live cells with 2-byte qualifiers."""
-    return _hex_keys(decode.decode_second_offsets(live(spark, tables_dir)))
+    cells = _live_with_qualifier(spark, tables_dir, qualifier_is_seconds)
+    return _hex_keys(decode.decode_second_offsets(cells))
 
 
 def milli_offsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Offset and flags of live cells with millisecond qualifiers."""
-    return _hex_keys(decode.decode_milli_offsets(live(spark, tables_dir)))
+    cells = _live_with_qualifier(spark, tables_dir, qualifier_is_millis)
+    return _hex_keys(decode.decode_milli_offsets(cells))
 
 
 def byte_values(spark: SparkSession, tables_dir: str) -> DataFrame:
