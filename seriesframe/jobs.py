@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from seriesframe.config import output_dir
 from seriesframe.functions.binary import hex_upper
-from seriesframe.functions.keys import qualifier_is_millis, qualifier_is_seconds
+from seriesframe.functions.keys import key_is_well_formed, qualifier_is_millis, qualifier_is_seconds
 from seriesframe.functions.timetext import to_epoch_ms
 from seriesframe.operators import align, catalog, decode, dictionary, filters
 from seriesframe.plans import points_table, requests, series
@@ -250,10 +250,15 @@ def float_values(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _hex_keys(decode.decode_float_values(live(spark, tables_dir)))
 
 
+def _decodable_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions of cells whose key and qualifier can be decoded; a cell failing that
+    test never yields a point, so it is dropped before the live-cell shuffle."""
+    return exports.data_versions(data_cells(spark, tables_dir)).where(decode.identity_is_well_formed())
+
+
 def named_points(spark: SparkSession, tables_dir: str, typing: str = "length") -> DataFrame:
     """Every live, well-formed, fully named cell as ``metric, tags, ts_ms, value``."""
-    raw = data_cells(spark, tables_dir)
-    versions = exports.data_versions(raw)
+    versions = _decodable_versions(spark, tables_dir)
     return decode.decode_points(cellsrc.live_cells(versions), uids(spark, tables_dir),
                                 typing, key_source=versions)
 
@@ -265,7 +270,7 @@ def flag_typed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bare_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """``ts_ms, value`` of every live, well-formed cell, no names looked up."""
-    return decode.decode_series_values(live(spark, tables_dir))
+    return decode.decode_series_values(cellsrc.live_cells(_decodable_versions(spark, tables_dir)))
 
 
 def undecodable_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -414,7 +419,9 @@ def edge_latency_from_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unnamed_uid_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UIDs live cells use that the dictionary cannot name, with how many cells use each."""
-    found = catalog.unnamed_uids(live(spark, tables_dir), uids(spark, tables_dir))
+    versions = exports.data_versions(data_cells(spark, tables_dir))
+    keyed = cellsrc.live_cells(versions.where(key_is_well_formed("row_key")))
+    found = catalog.unnamed_uids(keyed, uids(spark, tables_dir))
     return _hex_uid(found, "uid").select("kind", "uid", "cells")
 
 
@@ -427,10 +434,11 @@ def cell_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streamed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The points table kept current from the cell stream, once caught up."""
+    """The points table kept current from the cell stream, once caught up.  Versions
+    of cells whose key or qualifier cannot be decoded never enter the state."""
     sink, checkpoint = streamcells.stream_dirs(spark, "streamed_points", tables_dir)
-    return streamseries.stream_decode_cells(cell_stream(spark, tables_dir),
-                                            uids(spark, tables_dir), sink, checkpoint)
+    stream = cell_stream(spark, tables_dir).where(decode.identity_is_well_formed())
+    return streamseries.stream_decode_cells(stream, uids(spark, tables_dir), sink, checkpoint)
 
 
 def streamed_edge_latency(spark: SparkSession, tables_dir: str) -> DataFrame:

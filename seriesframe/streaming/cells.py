@@ -37,7 +37,7 @@ from seriesframe.sources.sinks import commit_run, latest_run, new_run_id, path_e
 
 # Version of the state and log layout; a new layout starts new stream folders
 # instead of resuming from state it cannot read.
-STATE_LAYOUT = 3
+STATE_LAYOUT = 4
 
 # Batches logged after the newest snapshot before the log is compacted again.
 COMPACT_AFTER_BATCHES = 8
