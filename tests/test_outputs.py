@@ -57,3 +57,25 @@ def test_points_table_request_prunes_days_and_pushes_the_metric(spark, small_dir
     assert "EqualTo(metric,lb.req.latency_ms)" in pushed
     assert "GreaterThanOrEqual(ts_ms,1772584200000)" in pushed and "LessThan(ts_ms,1772668800000)" in pushed
     assert df.count() > 0
+
+
+def test_series_gaps_on_hand_made_hours(spark):
+    import datetime as dt
+    import struct
+
+    from seriesframe.operators import catalog
+
+    # Made-up dictionary and keys: one series stored at hours 0, 1, 4 and at a 2038 clock.
+    uids = spark.createDataFrame(
+        [("metrics", "m", bytes.fromhex("000001")), ("tagk", "host", bytes.fromhex("000001")),
+         ("tagv", "a", bytes.fromhex("000002"))], "kind string, name string, uid binary")
+    base = 1772323200
+    hours = [base, base + 3600, base + 4 * 3600, 2**31 + 3600 * 10]
+    rows = [(bytes.fromhex("000001") + struct.pack(">I", h) + bytes.fromhex("000001000002"),
+             bytes.fromhex("0000"), bytes.fromhex("01"), dt.datetime(2026, 3, 1)) for h in hours]
+    versions = spark.createDataFrame(rows, "row_key binary, qualifier binary, value binary, cell_ts timestamp")
+    got = sorted((r["gap_start_ts"], r["gap_end_ts"], r["missing_rows"], r["metric"], r["tags"]["host"])
+                 for r in catalog.series_gaps(versions, uids).collect())
+    far = 2**31 + 3600 * 10
+    assert got == [(base + 2 * 3600, base + 4 * 3600, 2, "m", "a"),
+                   (base + 5 * 3600, far, (far - base - 4 * 3600) // 3600 - 1, "m", "a")]
