@@ -160,3 +160,23 @@ def test_trim_strips_only_low_characters_at_the_ends(spark):
     df = spark.createDataFrame([("\t host \n",), ("\u00a0host",), ("abc \u0085",), (None,)], "s string")
     got = [r[0] for r in df.select(binary.java_trim("s")).collect()]
     assert got == ["host", "\u00a0host", "abc \u0085", None]
+
+
+def test_unnamed_and_doubly_named_uids_drop_points(spark):
+    from seriesframe.operators import catalog
+
+    # Made-up dictionary: metric 000002 has two names, tag value 000009 has none.
+    uids = spark.createDataFrame(
+        [("metrics", "m", bytes.fromhex("000001")), ("metrics", "x", bytes.fromhex("000002")),
+         ("metrics", "y", bytes.fromhex("000002")), ("tagk", "host", bytes.fromhex("000001")),
+         ("tagv", "a", bytes.fromhex("000002"))], "kind string, name string, uid binary")
+    df = cells(spark, [
+        ("000001" "69A3A100" "000001000002", "0000", "01"),   # fully named
+        ("000001" "69A3A100" "000001000009", "0000", "02"),   # unnamed tag value
+        ("000002" "69A3A100" "000001000002", "0000", "03"),   # metric with two names
+    ])
+    got = [(r["metric"], r["tags"], r["value"]) for r in decode.decode_points(df, uids).collect()]
+    assert got == [("m", {"host": "a"}, 1.0)]
+    unnamed = sorted((r["kind"], bytes(r["uid"]).hex().upper(), r["cells"])
+                     for r in catalog.unnamed_uids(df, uids).collect())
+    assert unnamed == [("metrics", "000002", 1), ("tagv", "000009", 1)]
