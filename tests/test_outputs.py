@@ -79,3 +79,16 @@ def test_series_gaps_on_hand_made_hours(spark):
     far = 2**31 + 3600 * 10
     assert got == [(base + 2 * 3600, base + 4 * 3600, 2, "m", "a"),
                    (base + 5 * 3600, far, (far - base - 4 * 3600) // 3600 - 1, "m", "a")]
+
+
+def test_alignment_multiplies_repeated_times(spark):
+    from seriesframe.operators import align
+
+    # Made-up series: two points at t=1 on the left, three on the right, one unmatched.
+    left = spark.createDataFrame([(1, 1.0), (1, 2.0), (2, 5.0)], "ts_ms long, value double")
+    right = spark.createDataFrame([(1, 10.0), (1, 20.0), (1, 30.0), (3, 7.0)], "ts_ms long, value double")
+    third = spark.createDataFrame([(1, 100.0), (1, 200.0)], "ts_ms long, value double")
+    pairs = align.join_series(left, right)
+    assert pairs.count() == 6 and {r["ts_ms"] for r in pairs.collect()} == {1}
+    rows = align.align_series({"v1": left, "v2": right, "v3": third})
+    assert rows.columns == ["ts_ms", "v1", "v2", "v3"] and rows.count() == 12
