@@ -26,18 +26,20 @@ class InvalidTagError(SeriesQueryError):
 class InvalidRequestError(SeriesQueryError):
     """One or more rows of a request table are malformed."""
 
-    def __init__(self, query_ids: list[str], total: int | None = None):
-        shown = ", ".join(repr(q) for q in query_ids)
-        more = "" if total is None or total <= len(query_ids) else f" (and {total - len(query_ids)} more)"
-        super().__init__(f"invalid requests: {shown}{more}")
+    def __init__(self, query_ids: list[str]):
+        super().__init__("invalid requests: " + ", ".join(map(repr, query_ids)))
         self.query_ids = query_ids
-        self.total = total if total is not None else len(query_ids)
 
 
 class MalformedCellsError(SeriesQueryError):
-    """Live cells that cannot be decoded were found where none were allowed."""
+    """Live cells that cannot be decoded were found where none were allowed.
 
-    def __init__(self, cells: list[tuple[str, str]]):
+    ``total`` counts them all and ``cells`` holds examples;
+    :func:`seriesframe.operators.decode.malformed_cells` lists every one."""
+
+    def __init__(self, cells: list[tuple[str, str]], total: int):
         shown = ", ".join(f"{k}/{q}" for k, q in cells)
-        super().__init__(f"malformed cells (row key/qualifier): {shown}")
+        super().__init__(f"{total} malformed cells; malformed_cells() lists them. "
+                         f"Row key/qualifier of the first: {shown}")
         self.cells = cells
+        self.total = total

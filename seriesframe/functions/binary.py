@@ -109,7 +109,7 @@ def float64_value(c: Column | str) -> Column:
 
 
 def java_trim(c: Column | str) -> Column:
-    """Strip leading and trailing characters at or below U+0020 (spaces, tabs, controls).
+    r"""Strip leading and trailing characters at or below U+0020 (spaces, tabs, controls).
 
     Other white space, such as the no-break space U+00A0, is kept.  Spark's own
     ``trim`` strips only the space character.  The end anchor is ``\z``: Java's ``$``

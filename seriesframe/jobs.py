@@ -16,6 +16,8 @@ Binary UIDs, keys, qualifiers and values are shown as upper-case hex text.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,8 +25,8 @@ from pyspark.sql import types as T
 from seriesframe.config import output_dir
 from seriesframe.functions.binary import hex_upper
 from seriesframe.functions.keys import key_is_well_formed, qualifier_is_millis, qualifier_is_seconds
-from seriesframe.functions.timetext import to_epoch_ms
-from seriesframe.operators import align, catalog, decode, dictionary, filters
+from seriesframe.functions.timetext import to_epoch_ms, utc_day
+from seriesframe.operators import align, catalog, compacted, decode, dictionary, filters, rollup
 from seriesframe.plans import points_table, requests, series
 from seriesframe.sources import cells as cellsrc
 from seriesframe.sources import dictionary as dictsrc
@@ -39,6 +41,11 @@ RATE = "lb.req.rate"
 ERROR_RATIO = "lb.req.error_ratio"
 CONNECTIONS = "lb.conn.active"
 
+# Counters that only grow until they restart.
+BYTE_COUNTERS = ("net.if.bytes_in", "net.if.bytes_out", "sys.disk.read_bytes", "sys.disk.write_bytes")
+# One data centre or one environment.
+ANY_OF_TAGS = (("dc", "dc-b2"), ("env", "staging"))
+
 # One day of latency points, starting half an hour into the day.
 LATENCY_WINDOW = ("2026-03-04T00:30:00", "2026-03-05T00:00:00")
 # The week the alignment bounds its second and third series to.
@@ -353,20 +360,25 @@ def request_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def rate_with_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Request rate and active connections of every series, paired on equal times."""
     cells, names = data_cells(spark, tables_dir), uids(spark, tables_dir)
-    left = series.query_series(cells, names, RATE, "*")
-    right = series.query_series(cells, names, CONNECTIONS, "*")
-    return align.join_series(left, right, ("v1", "v2"))
+    found = requests.answer_together(cells, {
+        "v1": series.resolve_request(names, RATE), "v2": series.resolve_request(names, CONNECTIONS)})
+    return align.join_series(found["v1"], found["v2"], ("v1", "v2"))
+
+
+def edge_requests(names: DataFrame) -> dict[str, series.ResolvedRequest]:
+    """The edge host's rate, and its error ratio and connections within one week."""
+    return {
+        "v1": series.resolve_request(names, RATE, EDGE_TAGS),
+        "v2": series.resolve_request(names, ERROR_RATIO, EDGE_TAGS, *ALIGN_WEEK),
+        "v3": series.resolve_request(names, CONNECTIONS, EDGE_TAGS, *ALIGN_WEEK),
+    }
 
 
 def edge_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rate, error ratio and connections of the edge host lined up on equal times,
     the last two bounded to one week; written to a result folder and read back."""
-    cells, names = data_cells(spark, tables_dir), uids(spark, tables_dir)
-    aligned = align.align_series({
-        "v1": series.query_series(cells, names, RATE, EDGE_TAGS),
-        "v2": series.query_series(cells, names, ERROR_RATIO, EDGE_TAGS, *ALIGN_WEEK),
-        "v3": series.query_series(cells, names, CONNECTIONS, EDGE_TAGS, *ALIGN_WEEK),
-    })
+    found = edge_requests(uids(spark, tables_dir))
+    aligned = align.align_series(requests.answer_together(data_cells(spark, tables_dir), found))
     schema = T.StructType([T.StructField("ts_ms", T.LongType())] + [
         T.StructField(c, T.DoubleType()) for c in ("v1", "v2", "v3")])
     return sinks.write_result(aligned, output_dir(spark, "edge_alignment"), schema=schema)
@@ -398,6 +410,16 @@ def exported_points(spark: SparkSession, tables_dir: str) -> DataFrame:
                                          points_table_dir(spark))
 
 
+def stored_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The points table of this source, exported only if these input files have none yet."""
+    data, names = data_cells(spark, tables_dir), uid_cells(spark, tables_dir)
+    files = "\n".join(sorted([*data.inputFiles(), *names.inputFiles()]))
+    folder = output_dir(spark, f"points_by_source/{hashlib.sha1(files.encode()).hexdigest()[:16]}")
+    if sinks.latest_run(spark, folder) is None:
+        points_table.export_to_points(data, uids(spark, tables_dir), folder)
+    return points_table.read_points_table(spark, folder)
+
+
 def series_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every stored, fully named series with its hour-row count and first and last hour."""
     versions = exports.data_versions(data_cells(spark, tables_dir))
@@ -411,10 +433,48 @@ def series_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def edge_latency_from_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The edge latency request answered from a freshly written points table."""
-    exported_points(spark, tables_dir)
-    table = points_table.read_points_table(spark, points_table_dir(spark))
-    return series.query_points(table, uids(spark, tables_dir), LATENCY, EDGE_TAGS, *LATENCY_WINDOW)
+    """The edge latency request answered from the points table."""
+    return series.query_points(stored_points(spark, tables_dir), uids(spark, tables_dir), LATENCY, EDGE_TAGS,
+                               *LATENCY_WINDOW)
+
+
+def points_with_any_tag(spark: SparkSession, tables_dir: str, pairs=ANY_OF_TAGS) -> DataFrame:
+    """Everything the points table holds from one data centre or one environment."""
+    return filters.filter_points_any_tag(stored_points(spark, tables_dir), pairs)
+
+
+def latency_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The edge host's request latency as count, minimum, maximum and mean per 5 minutes."""
+    points = series.query_series(data_cells(spark, tables_dir), uids(spark, tables_dir), LATENCY, EDGE_TAGS)
+    return rollup.downsample(points, 5 * 60 * 1000)
+
+
+def compacted_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Named points of the cells that hold several points each."""
+    return compacted.decode_compacted_cells(data_cells(spark, tables_dir), uids(spark, tables_dir))
+
+
+def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, minimum, maximum and sum of every series and hour, written by UTC day."""
+    rolled = rollup.hourly_rollup(data_cells(spark, tables_dir), uids(spark, tables_dir))
+    by_day = rolled.withColumn("day", utc_day("hour_ms")).hint("rebalance", "day")
+    return sinks.write_result(by_day, output_dir(spark, "hourly_series"), partition_by=["day"]).drop("day")
+
+
+def traffic_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes per second from the network and disk counters of every series."""
+    return rollup.counter_rates(data_cells(spark, tables_dir), uids(spark, tables_dir), BYTE_COUNTERS)
+
+
+def dropped_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tag pairs of the request table that the dictionary doesn't know, each of which
+    widens its request."""
+    return requests.dropped_request_tags(series_requests(spark, tables_dir), uids(spark, tables_dir))
+
+
+def one_way_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Name mappings that the dictionary holds in one direction only."""
+    return dictionary.one_way_mappings(uid_cells(spark, tables_dir))
 
 
 def unnamed_uid_list(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -444,18 +504,13 @@ def streamed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streamed_edge_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edge latency request kept current from the cell stream, once caught up."""
     req = series.resolve_request(uids(spark, tables_dir), LATENCY, EDGE_TAGS, *LATENCY_WINDOW)
-    sink, checkpoint = streamcells.stream_dirs(spark, "streamed_edge_latency", tables_dir)
+    sink, checkpoint = streamcells.stream_dirs(spark, "streamed_edge_latency", tables_dir, req)
     return streamseries.stream_series_query(cell_stream(spark, tables_dir), req, sink, checkpoint)
 
 
 def streamed_edge_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edge alignment kept current from the cell stream, once caught up."""
-    names = uids(spark, tables_dir)
-    reqs = {
-        "v1": series.resolve_request(names, RATE, EDGE_TAGS),
-        "v2": series.resolve_request(names, ERROR_RATIO, EDGE_TAGS, *ALIGN_WEEK),
-        "v3": series.resolve_request(names, CONNECTIONS, EDGE_TAGS, *ALIGN_WEEK),
-    }
-    sink, checkpoint = streamcells.stream_dirs(spark, "streamed_edge_alignment", tables_dir)
+    reqs = edge_requests(uids(spark, tables_dir))
+    sink, checkpoint = streamcells.stream_dirs(spark, "streamed_edge_alignment", tables_dir, reqs)
     return streamseries.stream_align_series(cell_stream(spark, tables_dir), reqs, sink, checkpoint)
 

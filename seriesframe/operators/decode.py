@@ -15,11 +15,10 @@ shuffles and adaptive execution splits the hot partitions.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seriesframe.config import broadcast_row_limit, has_at_most
+from seriesframe.config import broadcast_row_limit, has_at_most, materialize
 from seriesframe.errors import MalformedCellsError
 from seriesframe.functions.binary import col_of, float32_value, float64_value, signed_int, unsigned_int
 from seriesframe.functions.keys import (
@@ -234,10 +233,10 @@ def series_names(keys: DataFrame, uids: DataFrame) -> DataFrame:
 
 
 def prepared_series_names(cells: DataFrame, uids: DataFrame) -> tuple[DataFrame, bool]:
-    """Series names for the keys of ``cells``, kept in executor storage, and whether
-    they are few enough to broadcast.  One job computes and counts them; the join
-    then reads the stored copy (recomputed from its inputs if an executor is lost)."""
-    names = series_names(series_keys(cells), uids).persist(StorageLevel.MEMORY_AND_DISK)
+    """Series names for the keys of ``cells``, and whether they are few enough to
+    broadcast.  They are written to the shared folder once per call, so a later call
+    in the same session sees files that arrived in between."""
+    names = materialize(series_names(series_keys(cells), uids))
     small = has_at_most(names, broadcast_row_limit(cells.sparkSession))
     return names, small
 
@@ -265,10 +264,11 @@ def decode_points(cells: DataFrame, uids: DataFrame, typing: str = "length",
     if on_malformed not in MALFORMED_POLICIES:
         raise ValueError(f"on_malformed must be one of {MALFORMED_POLICIES}")
     if on_malformed == "error":
-        bad = malformed_cells(cells, typing).limit(SHOWN_MALFORMED).collect()
-        if bad:
+        bad = malformed_cells(cells, typing)
+        total = bad.count()
+        if total:
             raise MalformedCellsError([(bytes(r["row_key"]).hex().upper(), bytes(r["qualifier"]).hex().upper())
-                                       for r in bad])
+                                       for r in bad.limit(SHOWN_MALFORMED).collect()], total)
     names, small = prepared_series_names(key_source if key_source is not None else cells, uids)
     return attach_names(with_point(cells, typing), names, small).select(
         "metric", "tags", "ts_ms", "value")

@@ -81,3 +81,15 @@ def versions_in_time_range(versions: DataFrame, start_ms: int | None = None,
     whose qualifier has no time (malformed) are left out when a bound is given."""
     return filter_time_range(versions.withColumn("_ts", cell_ts_ms("row_key", "qualifier")),
                              start_ms, end_ms, column="_ts").drop("_ts")
+
+
+def filter_points_any_tag(points: DataFrame, pairs) -> DataFrame:
+    """Named points whose tags map at least one requested key to exactly its value.
+
+    ``pairs`` are ``(tag key, tag value)`` names; a key may repeat.  Columns are unchanged,
+    and a point that has several of the pairs is kept once.
+    """
+    found = F.lit(False)
+    for k, v in pairs:
+        found = found | F.coalesce(F.col("tags").getItem(k) == F.lit(v), F.lit(False))
+    return points.where(found).select("metric", "tags", "ts_ms", "value")

@@ -4,8 +4,8 @@
 aggregation, decoded, named through a broadcast series-name table, and written
 once as a single table with two parts::
 
-    <out>/run=<id>/part=points/day=YYYY-MM-DD/...   metric, tags, ts_ms, value
-    <out>/run=<id>/part=quarantine/...              row_key, qualifier, value (hex), reason
+    <out>/<run id>/part=points/day=YYYY-MM-DD/...   metric, tags, ts_ms, value
+    <out>/<run id>/part=quarantine/...              row_key, qualifier, value (hex), reason
 
 Before the write the rows are rebalanced on ``(part, day)``: one shuffle by day
 whose oversized partitions adaptive execution splits (a hot series on one day
@@ -92,8 +92,8 @@ def classified_cells(data_cells: DataFrame, uids: DataFrame, typing: str = "leng
 
 def export_to_points(data_cells: DataFrame, uids: DataFrame, out_dir: str,
                      typing: str = "length") -> DataFrame:
-    """Decode the whole export into ``<out_dir>/part=points`` (by UTC day) and set
-    undecodable and unnamed live cells aside in ``<out_dir>/part=quarantine``.
+    """Decode the whole export into ``part=points`` (by UTC day) and set
+    undecodable and unnamed live cells aside in ``part=quarantine``, both in a new run of ``out_dir``.
 
     Deleted cells appear nowhere; points from bad clocks keep their decoded times.
     A rerun, also after a stop, replaces earlier output for readers without duplicates.
@@ -111,7 +111,7 @@ def export_to_points(data_cells: DataFrame, uids: DataFrame, out_dir: str,
         .sortWithinPartitions("part", "day", "metric", "ts_ms")
     )
     spark = data_cells.sparkSession
-    run = new_run_id()
+    run = new_run_id(spark, out_dir)
     out.write.mode("errorifexists").partitionBy("part", "day").parquet(run_path(out_dir, run))
     commit_run(spark, out_dir, run)
     return read_points_table(spark, out_dir).select("metric", "tags", "ts_ms", "value")

@@ -6,6 +6,8 @@ the fixed schema means no inference pass and a clear error on a wrong layout.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,6 +53,9 @@ TAG_LOOKUPS_SCHEMA = T.StructType([
     T.StructField("tagv", T.StringType()),
 ])
 
+# Rows of one file of a key-sorted copy, a few hundred MB.
+ROWS_PER_FILE = 10_000_000
+
 # Column family of data cells.
 DATA_FAMILY = "t"
 
@@ -105,16 +110,8 @@ def key_sorted_export(data_cells: DataFrame, out_dir: str, partitions: int | Non
     """
     from seriesframe.sources.sinks import write_result
 
-    spark = data_cells.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(1, math.ceil(data_cells.count() / ROWS_PER_FILE))
     laid_out = (data_cells.repartitionByRange(n, "row_key", "qualifier", "cell_ts")
                 .sortWithinPartitions("row_key", "qualifier", "cell_ts"))
-    if row_group_bytes:
-        previous = spark.sparkContext._jsc.hadoopConfiguration().get("parquet.block.size")
-        spark.sparkContext._jsc.hadoopConfiguration().set("parquet.block.size", str(row_group_bytes))
-        try:
-            return write_result(laid_out, out_dir, schema=DATA_CELLS_SCHEMA)
-        finally:
-            conf = spark.sparkContext._jsc.hadoopConfiguration()
-            conf.unset("parquet.block.size") if previous is None else conf.set("parquet.block.size", previous)
-    return write_result(laid_out, out_dir, schema=DATA_CELLS_SCHEMA)
+    options = {"parquet.block.size": str(row_group_bytes)} if row_group_bytes else {}
+    return write_result(laid_out, out_dir, schema=DATA_CELLS_SCHEMA, options=options)

@@ -1,7 +1,6 @@
 """Delivering results as tables other jobs can read back.
 
-A result folder holds one subfolder per run, ``<path>/run=<run_id>``, and a commit
-log, ``<path>/_commits``, with one empty marker file per finished run.  A write
+A result folder holds one subfolder per run, ``<path>/<run_id>``, and a commit log, ``<path>/_commits``, with one empty marker file per finished run.  A write
 first puts the whole run under its own subfolder through Spark's file commit
 protocol, then creates the run's marker.  Readers take the newest marked run, so:
 
@@ -9,30 +8,31 @@ protocol, then creates the run's marker.  Readers take the newest marked run, so
 * a run that fails or is stopped before its commit record is never read;
 * a rerun with the same input reads back the same rows.
 
-Run ids start with the write time in nanoseconds, so the newest run is the
-greatest id.  Old runs stay on storage until an operator removes them.
+Run ids count up from 1, so the newest run is the greatest id whatever the clocks
+of the machines say.  A run's own folder (:func:`latest_path`) is plain Parquet for any
+reader.  The library deletes nothing: old runs stay until an operator removes them.
 """
 
 from __future__ import annotations
 
 import re
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 COMMITS = "_commits"
-# Run ids: 20 digits of write time in nanoseconds, a dash, 12 hex digits.
+# Run ids: 20 digits of the run's number, a dash, 12 hex digits.
 RUN_ID = re.compile(r"[0-9]{20}-[0-9a-f]{12}")
 
 
-def new_run_id() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"
+def new_run_id(spark: SparkSession, path: str) -> str:
+    last = latest_run(spark, path)
+    return f"{int(last[:20]) + 1 if last else 1:020d}-{uuid.uuid4().hex[:12]}"
 
 
 def run_path(path: str, run: str) -> str:
-    return f"{path.rstrip('/')}/run={run}"
+    return f"{path.rstrip('/')}/{run}"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -62,31 +62,37 @@ def latest_run(spark: SparkSession, path: str) -> str | None:
 
 def write_result(df: DataFrame, path: str, fmt: str = "parquet",
                  partition_by: list[str] | None = None,
-                 schema: T.StructType | None = None) -> DataFrame:
-    """Write ``df`` as a new run of the result folder ``path`` and return the folder
-    read back, which from now on shows this run only.
+                 schema: T.StructType | None = None, options: dict[str, str] | None = None) -> DataFrame:
+    """Write ``df`` as a new run of the result folder ``path`` and return this run read
+    back.  Readers of the folder see only this run from now on.
 
     ``schema`` fixes the read-back types (partition columns included) instead of
     inferring them from folder names.
     """
     spark = df.sparkSession
-    run = new_run_id()
-    writer = df.write.mode("errorifexists").format(fmt)
+    run = new_run_id(spark, path)
+    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(run_path(path, run))
     commit_run(spark, path, run)
-    return read_result(spark, path, schema if schema is not None else df.schema, fmt)
+    return spark.read.format(fmt).schema(schema if schema is not None else df.schema).load(run_path(path, run))
+
+
+def latest_path(spark: SparkSession, path: str) -> str | None:
+    """Folder of the newest committed run, which any Parquet reader can read."""
+    run = latest_run(spark, path)
+    return None if run is None else run_path(path, run)
 
 
 def read_result(spark: SparkSession, path: str, schema: T.StructType,
                 fmt: str = "parquet", subfolder: str | None = None) -> DataFrame:
     """The newest committed run of a result folder (optionally one subfolder of it);
     an empty table with ``schema`` when nothing was committed yet."""
-    run = latest_run(spark, path)
-    if run is None:
+    newest = latest_path(spark, path)
+    if newest is None:
         return spark.createDataFrame([], schema)
-    target = run_path(path, run) if subfolder is None else f"{run_path(path, run)}/{subfolder}"
+    target = newest if subfolder is None else f"{newest}/{subfolder}"
     if not path_exists(spark, target):
         return spark.createDataFrame([], schema)
     return spark.read.format(fmt).schema(schema).load(target)

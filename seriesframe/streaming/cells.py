@@ -194,16 +194,18 @@ def compact_cells(spark: SparkSession, sink_dir: str, min_batches: int = COMPACT
     cells = _newest_states(spark, sink_dir).select(
         "row_key", "qualifier", F.lit(False).alias("deleted"), "value", "cell_ts")
     snapshots = f"{sink_dir}/snapshots"
-    run = new_run_id()
+    run = new_run_id(spark, snapshots)
     cells.write.mode("errorifexists").parquet(f"{run_path(snapshots, run)}/upto={last}")
     commit_run(spark, snapshots, run)
     return True
 
 
-def stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+def stream_dirs(spark: SparkSession, job: str, source: str, request: object = None) -> tuple[str, str]:
     """Sink and checkpoint folders of a streaming job over one source, under the shared
-    work folder.  Keyed by the source path so two sources never share state."""
-    digest = hashlib.sha1(f"{STATE_LAYOUT}:{os.path.abspath(source)}".encode("utf-8")).hexdigest()[:12]
+    work folder.  Keyed by the source path and the request, so neither two sources nor two
+    requests share state.  A path with a scheme is taken as given."""
+    place = source if "://" in source else os.path.abspath(source)
+    digest = hashlib.sha1(f"{STATE_LAYOUT}:{place}:{request!r}".encode("utf-8")).hexdigest()[:12]
     base = output_dir(spark, f"{job}/{digest}")
     return f"{base}/sink", f"{base}/checkpoint"
 

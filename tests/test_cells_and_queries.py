@@ -138,7 +138,7 @@ def test_result_folder_rerun_replaces_and_reads_back(spark, out_dir):
     sinks.write_result(second, out_dir)
     # A run that never commits stays invisible.
     spark.createDataFrame([(9, 9.0)], "ts_ms long, value double").write.parquet(
-        sinks.run_path(out_dir, sinks.new_run_id()))
+        sinks.run_path(out_dir, sinks.new_run_id(spark, out_dir)))
     assert [tuple(r) for r in sinks.read_result(spark, out_dir, first.schema).collect()] == [(3, 3.0)]
 
 
@@ -191,4 +191,7 @@ def test_request_key_ranges_merge_and_keep_open_ends(spark):
     assert ranges[0][0].startswith(m1) and ranges[0][1] == m1 + struct.pack(">I", 1772700000)
     assert ranges[1][1] == bytes.fromhex("000003")
     assert ranges[2] == (top, None)
-    assert requests.request_key_ranges(encoded, max_ranges=2) is None
+    # With fewer ranges allowed they grow, but every one still bounds the scan.
+    by_metric = requests.request_key_ranges(encoded, max_ranges=3)
+    assert by_metric == ranges
+    assert requests.request_key_ranges(encoded, max_ranges=2) == [(m1, bytes.fromhex("000003")), (top, None)]
