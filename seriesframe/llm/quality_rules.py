@@ -128,7 +128,7 @@ def fit_votes(patterns: list[tuple[list[int], int]], rounds: int = 100) -> VoteM
     against all the rest.
     """
     rules = len(patterns[0][0]) if patterns else 0
-    good = [0.1 if min(votes, default=0) < 0 else 0.9 for votes, _ in patterns]
+    good = [0.01 if min(votes, default=0) < 0 else 0.99 for votes, _ in patterns]
     model = VoteModel(0.5, [0.9] * rules, [0.5] * rules)
     for _ in range(rounds):
         total = sum(n for _, n in patterns)
