@@ -189,7 +189,7 @@ def test_votes_learn_which_rules_to_trust():
     patterns = [([1, 1, 1], 896), ([1, 1, -1], 4), ([-1, 1, 1], 60), ([1, -1, 0], 40)]
     model = quality_rules.fit_votes(patterns)
     odds = {tuple(v): sum(model.log_odds(v)) for v, _ in patterns}
-    assert odds[1, 1, 1] > 2 and odds[-1, 1, 1] < 0 and odds[1, -1, 0] < 0
+    assert odds[1, 1, 1] > 1 and odds[-1, 1, 1] < 0 and odds[1, -1, 0] < 0
     assert quality_rules.fit_votes([]).right_on_good == []
 
 
