@@ -26,7 +26,9 @@ from seriesframe.config import materialize
 
 SAMPLE_ROWS = 20_000
 ROWS_PER_LIST = 400
-MAX_LISTS = 2_000
+MAX_LISTS = 64
+#: Share of the lists that a query visits.  Vectors without clusters need a large one.
+PROBED = 0.7
 ROWS_PER_PART = 20_000
 COLUMN_BLOCK = 16
 #: Standard errors by which an estimate must lie too far out.
@@ -101,7 +103,7 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & ~F.coalesce(odd, F.lit(True)) & F.exists(vector, lambda x: x != 0)
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probes: int = 40, id_col: str = "vec_id",
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probed: float = PROBED, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest rows by cosine, itself
     left out, nearest first and ties to the smaller id.
@@ -123,7 +125,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probes:
     usable = usable.where(F.size("v") == dims)
     total = usable.count()
     lists = int(min(MAX_LISTS, max(1, total // ROWS_PER_LIST)))
-    probes = total if total <= (k + 1) * probes else min(probes, lists)
+    probes = math.ceil(probed * lists)
     index = spark.sparkContext.broadcast(fit_index(np.array([r.v for r in sample if len(r.v) == dims]), lists))
 
     def filed(batches):
