@@ -13,7 +13,7 @@ from __future__ import annotations
 import warnings
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seriesframe.errors import InvalidTagError, UnknownMetricError
@@ -145,9 +145,9 @@ def resolve_pairs(uids: DataFrame, pairs, warn: bool = True) -> list[bytes]:
     return sorted(set(out))
 
 
-def request_versions(versions: DataFrame, req: ResolvedRequest) -> DataFrame:
-    """The versions of every cell that can answer ``req``: key range first (pushed to the
-    scan), then well-formed identity, tags and the exact point-time range."""
+def request_filter(req: ResolvedRequest) -> Column:
+    """True for cells that can answer ``req``: key range first (pushed to the scan), then
+    well-formed identity, tags and the exact point-time range."""
     low, high = metric_key_range(req.metric_uid, req.start_ms, req.end_ms)
     cond = key_in_range("row_key", low, high) & identity_is_well_formed()
     if req.pairs:
@@ -159,7 +159,12 @@ def request_versions(versions: DataFrame, req: ResolvedRequest) -> DataFrame:
         cond = cond & (ts < F.lit(req.end_ms))
     if req.empty:
         cond = F.lit(False)
-    return versions.where(cond)
+    return cond
+
+
+def request_versions(versions: DataFrame, req: ResolvedRequest) -> DataFrame:
+    """The versions of every cell that can answer ``req``."""
+    return versions.where(request_filter(req))
 
 
 def query_series(data_cells: DataFrame, uids: DataFrame, metric: str, tags=None,

@@ -1,24 +1,20 @@
-"""Keeping live cells current while cell versions arrive as a stream.
-
-The live version of a cell is ``max(struct(cell_ts, priority, is_delete, value))``
-over all its versions (see :mod:`seriesframe.sources.cells`), and ``max`` can be
-updated one version at a time.  So the stream is a plain streaming aggregation
-keyed by cell: Spark keeps the running maximum in its state store, checkpoints it
-with the source offsets, and a restarted query continues exactly where it stopped.
-No watermark is set, so late versions are never dropped; a late older version
-leaves the maximum unchanged.
-
-Each micro-batch emits the cells it touched (update mode).  A ``foreachBatch`` sink
-appends them to a log, ``<sink>/log/batch=<id>``.  A batch replayed after a failure
-starts from the same state and offsets, so it logs the same rows again under the
-same id; reading picks one state per cell and batch, so the replay adds nothing.
-
-The current table is the newest logged state of every cell.  So that reading it
-does not aggregate an ever longer log, the log is compacted once enough batches
-have gathered: the current live cells up to batch ``n`` are written as a snapshot
-run ``<sink>/snapshots/run=<id>/upto=<n>`` (a result folder, see
-:mod:`seriesframe.sources.sinks`), and readers combine the newest snapshot with
-the log folders of later batches only.
+"""Keeping decoded points current while cell versions arrive as a stream.
+
+The live version of a cell is the newest of all its versions (see
+:mod:`seriesframe.sources.cells`), and the newest of several newest versions is the
+newest of all.  So each micro-batch is reduced to its newest version per cell, decoded,
+and appended to a log, ``<sink>/log/batch=<id>``; readers take the newest row per cell.
+The stream itself keeps no state, however many cells the store holds.
+
+Late versions are never dropped: a late older version loses against the newer row.  A
+delete marker stays in the log as a row without a point, so that a version older than the
+marker stays hidden when it arrives after it.  A batch replayed after a failure logs the
+same rows again, which changes nothing.
+
+So that reading doesn't go through an ever longer log, the log is folded once enough
+batches have gathered: the newest row of every cell is written as a snapshot (a result
+folder, see :mod:`seriesframe.sources.sinks`), delete markers included, and readers combine
+the newest snapshot with the log folders of later batches only.
 """
 
 from __future__ import annotations
@@ -32,30 +28,36 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from seriesframe.config import output_dir
+from seriesframe.functions.keys import cell_ts_ms
+from seriesframe.operators.decode import attach_names, cell_is_well_formed, point_value, prepared_series_names
 from seriesframe.sources.exports import DATA_CELLS_SCHEMA, data_versions
-from seriesframe.sources.sinks import commit_run, latest_run, new_run_id, path_exists, run_path
+from seriesframe.sources.sinks import latest_path, path_exists, write_result
 
-# Version of the state and log layout; a new layout starts new stream folders
-# instead of resuming from state it cannot read.
-STATE_LAYOUT = 4
+# Version of the log layout; a new layout starts new stream folders instead of reading
+# rows of another shape.
+LOG_LAYOUT = 5
 
-# Batches logged after the newest snapshot before the log is compacted again.
-COMPACT_AFTER_BATCHES = 8
+# Batches logged after the newest snapshot before the log is folded again.
+FOLD_AFTER_BATCHES = 8
 
-CELL_LOG_SCHEMA = T.StructType([
+# The newest version of a cell, and its point.  ``ts_ms`` is null where that version is a
+# delete marker or gives no point.
+LOG_SCHEMA = T.StructType([
     T.StructField("row_key", T.BinaryType()),
     T.StructField("qualifier", T.BinaryType()),
-    T.StructField("deleted", T.BooleanType()),
-    T.StructField("value", T.BinaryType()),
-    T.StructField("cell_ts", T.TimestampType()),
+    T.StructField("version", T.StructType([
+        T.StructField("cell_ts", T.TimestampType()),
+        T.StructField("is_delete", T.BooleanType()),
+        T.StructField("value", T.BinaryType()),
+    ])),
+    T.StructField("metric", T.StringType()),
+    T.StructField("tags", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("ts_ms", T.LongType()),
+    T.StructField("value", T.DoubleType()),
     T.StructField("batch", T.LongType()),
 ])
 
 
-# Snapshot rows: the log columns without the batch, which the folder name gives.
-SNAPSHOT_SCHEMA = T.StructType(CELL_LOG_SCHEMA.fields[:-1])
-
-
 def read_cell_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
                      fmt: str = "parquet") -> DataFrame:
     """The cell export as a stream of versions (family ``t``), files taken in order.
@@ -80,123 +82,96 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
-def cell_state(versions: DataFrame) -> DataFrame:
-    """Running newest version per cell, as a streaming aggregation."""
-    newest = F.max(F.struct(
-        F.col("cell_ts"),
-        F.lit(0).alias("priority"),
-        F.col("value").isNull().alias("is_delete"),
-        F.col("value"),
-    )).alias("newest")
-    return versions.groupBy("row_key", "qualifier").agg(newest)
-
-
-def _log_writer(sink_dir: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(
-            "row_key", "qualifier",
-            F.col("newest.is_delete").alias("deleted"),
-            F.col("newest.value").alias("value"),
-            F.col("newest.cell_ts").alias("cell_ts"),
-            F.lit(batch_id).cast("long").alias("batch"),
-        )
+def newest_points(versions: DataFrame, uids: DataFrame | None = None) -> DataFrame:
+    """The newest of the given versions per cell and its point, in the columns of the log.
+
+    With a dictionary, points are named, and those of series without full names left null.
+    """
+    newest = versions.groupBy("row_key", "qualifier").agg(F.max(F.struct(
+        "cell_ts", F.col("value").isNull().alias("is_delete"), "value")).alias("version"))
+    cells = newest.withColumn("value", F.col("version.value"))
+    has_point = cell_is_well_formed()
+    if uids is None:
+        cells = cells.withColumns({"metric": F.lit(None).cast("string"),
+                                   "tags": F.lit(None).cast("map<string,string>")})
+    else:
+        cells = attach_names(cells, *prepared_series_names(versions, uids), how="left")
+        has_point = has_point & F.col("metric").isNotNull()
+    return cells.select(
+        "row_key", "qualifier", "version", "metric", "tags",
+        F.when(has_point, cell_ts_ms("row_key", "qualifier")).alias("ts_ms"),
+        F.when(has_point, point_value()).alias("value"))
+
+
+def start_point_upserts(versions: DataFrame, sink_dir: str, checkpoint_dir: str, uids: DataFrame | None = None,
+                        processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream from ``versions`` into the log at ``sink_dir``.
+
+    It processes everything present and stops, or runs on ``processing_time`` triggers
+    until stopped.
+    """
+    def log(batch: DataFrame, batch_id: int) -> None:
+        rows = newest_points(batch, uids).withColumn("batch", F.lit(batch_id).cast("long"))
         rows.write.mode("append").partitionBy("batch").parquet(f"{sink_dir}/log")
-    return write
 
+    writer = versions.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(log)
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**trigger).start()
 
-def start_cell_upserts(versions: DataFrame, sink_dir: str, checkpoint_dir: str,
-                       available_now: bool = True, processing_time: str | None = None,
-                       query_name: str | None = None) -> StreamingQuery:
-    """Start the per-cell upsert stream from ``versions`` into the log at ``sink_dir``.
 
-    ``available_now`` processes everything present and stops; otherwise the query
-    runs on ``processing_time`` triggers until stopped.
-    """
-    writer = (
-        cell_state(versions).writeStream
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .foreachBatch(_log_writer(sink_dir))
-    )
-    if query_name:
-        writer = writer.queryName(query_name)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
-
-def _batches(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    """Numbers ``n`` of the ``<prefix>=<n>`` subfolders of ``folder`` (one listing call)."""
+def _batches(spark: SparkSession, folder: str) -> list[int]:
+    """Numbers ``n`` of the ``batch=<n>`` subfolders of ``folder`` (one listing call)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
-    out = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix + "=") and name[len(prefix) + 1:].isdigit():
-            out.append(int(name[len(prefix) + 1:]))
-    return out
+    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
+    return [int(n[len("batch="):]) for n in names if n.startswith("batch=")]
 
 
 def _snapshot(spark: SparkSession, sink_dir: str) -> tuple[str | None, int]:
     """Folder and last folded batch of the newest snapshot, or ``(None, -1)``."""
-    snapshots = f"{sink_dir}/snapshots"
-    run = latest_run(spark, snapshots)
-    if run is None:
-        return None, -1
-    upto = _batches(spark, run_path(snapshots, run), "upto")
-    return (f"{run_path(snapshots, run)}/upto={upto[0]}", upto[0]) if upto else (None, -1)
-
-
-def _logged_states(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """The newest snapshot's cells and every logged state of a later batch."""
-    folder, upto = _snapshot(spark, sink_dir)
-    parts = []
-    if folder is not None:
-        parts.append(spark.read.schema(SNAPSHOT_SCHEMA).parquet(folder)
-                     .withColumn("batch", F.lit(upto).cast("long")))
+    folder = latest_path(spark, f"{sink_dir}/snapshots")
+    return (folder, max(_batches(spark, folder), default=-1)) if folder else (None, -1)
+
+
+def _newest_rows(spark: SparkSession, sink_dir: str, upto: int | None = None) -> DataFrame:
+    """The newest row of every cell, delete markers included, from the newest snapshot and
+    the later batches of the log, as far as batch ``upto``."""
+    folder, folded = _snapshot(spark, sink_dir)
+    rows = spark.createDataFrame([], LOG_SCHEMA)
     if path_exists(spark, f"{sink_dir}/log"):
-        log = spark.read.schema(CELL_LOG_SCHEMA).parquet(f"{sink_dir}/log")
-        parts.append(log.where(F.col("batch") > upto))
-    if not parts:
-        return spark.createDataFrame([], CELL_LOG_SCHEMA)
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-
-
-def _newest_states(spark: SparkSession, sink_dir: str) -> DataFrame:
-    newest = _logged_states(spark, sink_dir).groupBy("row_key", "qualifier").agg(
-        F.max_by(F.struct("deleted", "value", "cell_ts"), "batch").alias("s"))
-    return newest.where(~F.col("s.deleted")).select(
-        "row_key", "qualifier", F.col("s.value").alias("value"), F.col("s.cell_ts").alias("cell_ts"))
-
-
-def current_cells(spark: SparkSession, sink_dir: str) -> DataFrame:
-    """Live cells as the sink holds them now: the newest snapshot combined with the
-    later log batches, each cell's newest state kept and dropped when it is a delete.
-    ``row_key, qualifier, value, cell_ts``."""
-    return _newest_states(spark, sink_dir)
-
-
-def compact_cells(spark: SparkSession, sink_dir: str, min_batches: int = COMPACT_AFTER_BATCHES) -> bool:
-    """Fold the log into a new snapshot when at least ``min_batches`` batches were
-    logged after the newest one.  Run it only while no stream writes to the sink.
-    Returns whether a snapshot was written.  Nothing is deleted; older snapshots and
-    log folders stay until an operator removes them."""
-    _, upto = _snapshot(spark, sink_dir)
-    later = [b for b in _batches(spark, f"{sink_dir}/log", "batch") if b > upto]
-    if len(later) < min_batches:
+        rows = spark.read.schema(LOG_SCHEMA).parquet(f"{sink_dir}/log").where(F.col("batch") > folded)
+        if upto is not None:
+            rows = rows.where(F.col("batch") <= upto)
+    if folder is not None:
+        rows = rows.unionByName(spark.read.schema(LOG_SCHEMA).parquet(folder))
+    point = F.struct("metric", "tags", "ts_ms", "value")
+    return (rows.groupBy("row_key", "qualifier")
+            .agg(F.max("version").alias("version"), F.max_by(point, "version").alias("point"))
+            .select("row_key", "qualifier", "version", "point.*"))
+
+
+def current_points(spark: SparkSession, sink_dir: str) -> DataFrame:
+    """The points the sink holds now, at most one per cell:
+    ``row_key, qualifier, metric, tags, ts_ms, value``."""
+    return _newest_rows(spark, sink_dir).where("ts_ms is not null").drop("version")
+
+
+def fold_log(spark: SparkSession, sink_dir: str, min_batches: int = FOLD_AFTER_BATCHES) -> bool:
+    """Fold the log into a new snapshot when at least ``min_batches`` batches can be folded.
+
+    The newest batch stays in the log, as it may still be written or replayed.  Returns
+    whether a snapshot was written.  Older snapshots and log folders stay until an operator
+    removes them.
+    """
+    _, folded = _snapshot(spark, sink_dir)
+    later = sorted(b for b in _batches(spark, f"{sink_dir}/log") if b > folded)[:-1]
+    if len(later) < max(min_batches, 1):
         return False
-    last = max(later)
-    cells = _newest_states(spark, sink_dir).select(
-        "row_key", "qualifier", F.lit(False).alias("deleted"), "value", "cell_ts")
-    snapshots = f"{sink_dir}/snapshots"
-    run = new_run_id(spark, snapshots)
-    cells.write.mode("errorifexists").parquet(f"{run_path(snapshots, run)}/upto={last}")
-    commit_run(spark, snapshots, run)
+    rows = _newest_rows(spark, sink_dir, later[-1]).withColumn("batch", F.lit(later[-1]).cast("long"))
+    write_result(rows, f"{sink_dir}/snapshots", partition_by=["batch"])
     return True
 
 
@@ -205,17 +180,14 @@ def stream_dirs(spark: SparkSession, job: str, source: str, request: object = No
     work folder.  Keyed by the source path and the request, so neither two sources nor two
     requests share state.  A path with a scheme is taken as given."""
     place = source if "://" in source else os.path.abspath(source)
-    digest = hashlib.sha1(f"{STATE_LAYOUT}:{place}:{request!r}".encode("utf-8")).hexdigest()[:12]
+    digest = hashlib.sha1(f"{LOG_LAYOUT}:{place}:{request!r}".encode("utf-8")).hexdigest()[:12]
     base = output_dir(spark, f"{job}/{digest}")
     return f"{base}/sink", f"{base}/checkpoint"
 
 
 def run_until_caught_up(versions: DataFrame, sink_dir: str, checkpoint_dir: str,
-                        timeout_s: float | None = None) -> None:
-    """Process everything the source holds now, then stop."""
-    q = start_cell_upserts(versions, sink_dir, checkpoint_dir, available_now=True)
-    q.awaitTermination(timeout_s) if timeout_s else q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    compact_cells(versions.sparkSession, sink_dir)
-
+                        uids: DataFrame | None = None) -> DataFrame:
+    """Process everything the source holds now, stop, and return the current points."""
+    start_point_upserts(versions, sink_dir, checkpoint_dir, uids).awaitTermination()
+    fold_log(versions.sparkSession, sink_dir)
+    return current_points(versions.sparkSession, sink_dir)

@@ -1,58 +1,41 @@
-"""Streaming series jobs: a points table, one request, and the three-series alignment.
+"""Streaming series jobs: a points table, one request, and the alignment of several.
 
-Each job narrows the stream to the versions it can use before the state, so the
-state store holds only those cells, then keeps them current with the per-cell
-upsert stream of :mod:`seriesframe.streaming.cells`.  The answer is computed from
-the current cells with the same batch operators, so once the whole source has
-been read it equals the batch job's answer, however often the stream stopped.
+Each job narrows the stream to the versions it can use and keeps their points current with
+:mod:`seriesframe.streaming.cells`.  Once the whole source has been read, the answer equals
+the batch job's, however often the stream stopped.
 """
 
 from __future__ import annotations
 
 from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from seriesframe.operators.align import align_series
-from seriesframe.operators.decode import decode_points, decode_series_values
-from seriesframe.plans.series import ResolvedRequest, request_versions
-from seriesframe.streaming.cells import current_cells, run_until_caught_up
+from seriesframe.plans.series import ResolvedRequest, request_filter, request_versions
+from seriesframe.streaming.cells import run_until_caught_up
 
 
 def stream_decode_cells(versions: DataFrame, uids: DataFrame, sink_dir: str,
                         checkpoint_dir: str) -> DataFrame:
-    """Bring the per-cell sink up to date with the stream and return its points:
-    ``metric, tags, ts_ms, value``, each live well-formed named cell at most once."""
-    run_until_caught_up(versions, sink_dir, checkpoint_dir)
-    return current_points(versions.sparkSession, sink_dir, uids)
+    """Bring the sink up to date with the stream and return its points:
+    ``metric, tags, ts_ms, value``, each live well-formed named cell at most once.
 
-
-def current_points(spark: SparkSession, sink_dir: str, uids: DataFrame) -> DataFrame:
-    live = current_cells(spark, sink_dir)
-    return decode_points(live, uids)
+    Points are named by the dictionary as it is when their batch arrives."""
+    return run_until_caught_up(versions, sink_dir, checkpoint_dir, uids).select("metric", "tags", "ts_ms", "value")
 
 
 def stream_series_query(versions: DataFrame, req: ResolvedRequest, sink_dir: str,
                         checkpoint_dir: str) -> DataFrame:
-    """Keep one request's cells current from the stream; return its ``ts_ms, value``."""
-    run_until_caught_up(request_versions(versions, req), sink_dir, checkpoint_dir)
-    live = current_cells(versions.sparkSession, sink_dir)
-    return decode_series_values(request_versions(live, req))
+    """Keep one request's answer current from the stream; return its ``ts_ms, value``."""
+    return run_until_caught_up(request_versions(versions, req), sink_dir, checkpoint_dir).select("ts_ms", "value")
 
 
 def stream_align_series(versions: DataFrame, requests: dict[str, ResolvedRequest],
                         sink_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Keep the cells of several requests current and line their points up on equal
-    timestamps: ``ts_ms`` and one value column per request, in the given order.
-
-    The narrowed streams are unioned without a distinct: a version both requests
-    can use reaches the same per-cell maximum either way, and a streaming distinct
-    would keep unbounded state."""
-    narrowed = [request_versions(versions, r) for r in requests.values()]
-    run_until_caught_up(reduce(DataFrame.unionByName, narrowed), sink_dir, checkpoint_dir)
-    live = current_cells(versions.sparkSession, sink_dir)
-    series = {name: decode_series_values(request_versions(live, r)) for name, r in requests.items()}
-    return align_series(series)
-
-
-__all__ = ["stream_decode_cells", "stream_series_query", "stream_align_series", "current_points"]
+    """Keep the points of several requests current, in one read of the stream, and line them
+    up on equal timestamps: ``ts_ms`` and one value column per request, in the given order."""
+    wanted = versions.where(reduce(or_, map(request_filter, requests.values())))
+    points = run_until_caught_up(wanted, sink_dir, checkpoint_dir)
+    return align_series({name: request_versions(points, r) for name, r in requests.items()})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
@@ -11,6 +12,7 @@ from compare import difference, spark_bag
 from seriesframe import jobs
 from seriesframe.operators import align
 from seriesframe.plans import series
+from seriesframe.sources.exports import DATA_CELLS_SCHEMA
 from seriesframe.streaming import cells as streamcells
 from seriesframe.streaming import series as streamseries
 
@@ -49,8 +51,9 @@ def test_points_stream_survives_restarts(spark, small_dir, out_dir):
             streamcells.read_cell_stream(spark, folder, max_files_per_trigger=1), uids, sink, checkpoint)
         if i == 1:
             # Fold what has been logged so far; later batches go on top of the snapshot.
-            assert streamcells.compact_cells(spark, sink, min_batches=1)
-            assert not difference(spark_bag(streamseries.current_points(spark, sink, uids)), spark_bag(got))
+            assert streamcells.fold_log(spark, sink, min_batches=1)
+            folded = streamcells.current_points(spark, sink).select(got.columns)
+            assert not difference(spark_bag(folded), spark_bag(got))
     again = streamseries.stream_decode_cells(
         streamcells.read_cell_stream(spark, folder), uids, sink, checkpoint)
     want = spark_bag(jobs.named_points(spark, small_dir))
@@ -75,3 +78,24 @@ def test_alignment_stream_matches_batch(spark, small_dir, out_dir):
     want = align.align_series({k: series.query_resolved(cells, r) for k, r in reqs.items()})
     assert sum(spark_bag(want).values()) > 0
     assert not difference(spark_bag(got), spark_bag(want))
+
+
+def test_late_version_stays_hidden_by_a_folded_delete(spark, out_dir):
+    """Versions of two cells in the order of their arrival; the last two arrive late."""
+    key = bytes.fromhex("000001") + (3600).to_bytes(4, "big")
+    arrivals = [(b"\0\x10", b"\5", 10), (b"\0\x20", b"\6", 30), (b"\0\x10", None, 20), (b"\0\x20", b"\7", 20),
+                (b"\0\x10", b"\4", 15)]
+    folder, sink = f"{out_dir}/incoming", f"{out_dir}/sink"
+    for i, (qualifier, value, written) in enumerate(arrivals):
+        row = (key, "t", qualifier, value, dt.datetime(2026, 3, 1, 0, 0, written))
+        spark.createDataFrame([row], DATA_CELLS_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+        got = streamcells.run_until_caught_up(streamcells.read_cell_stream(spark, folder), sink, f"{out_dir}/checkpoint")
+        streamcells.fold_log(spark, sink, min_batches=1)
+        if i == 1:
+            assert sorted(r.value for r in got.collect()) == [5.0, 6.0]
+    assert [(r.ts_ms, r.value) for r in got.collect()] == [(3602000, 6.0)]
+
+    # A batch logged twice, as after a failure, changes nothing.
+    last = spark.read.schema(streamcells.LOG_SCHEMA).parquet(f"{sink}/log")
+    last.write.mode("append").partitionBy("batch").parquet(f"{sink}/log")
+    assert [r.value for r in streamcells.current_points(spark, sink).collect()] == [6.0]
