@@ -108,6 +108,12 @@ def float64_value(c: Column | str) -> Column:
     return F.when(F.length(c) == 8, float64_from_bits(raw_long(c)))
 
 
+def float32_bytes(c: Column | str) -> Column:
+    """A number as a big-endian single float of 4 bytes; zero has no sign."""
+    bits = F.reflect(F.lit("java.lang.Float"), F.lit("floatToIntBits"), (col_of(c) + F.lit(0.0)).cast("float"))
+    return F.unhex(F.lpad(F.hex(bits.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0"))
+
+
 def java_trim(c: Column | str) -> Column:
     r"""Strip leading and trailing characters at or below U+0020 (spaces, tabs, controls).
 

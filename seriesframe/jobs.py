@@ -40,6 +40,8 @@ LATENCY = "lb.req.latency_ms"
 RATE = "lb.req.rate"
 ERROR_RATIO = "lb.req.error_ratio"
 CONNECTIONS = "lb.conn.active"
+WEB_LATENCY = "app.http.latency_ms"
+WEB_LATENCY_MEDIAN = "app.http.latency_ms.p50"
 
 # Counters that only grow until they restart.
 BYTE_COUNTERS = ("net.if.bytes_in", "net.if.bytes_out", "sys.disk.read_bytes", "sys.disk.write_bytes")
@@ -154,11 +156,12 @@ def key_sorted_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def latency_result(spark: SparkSession, tables_dir: str, metric: str = LATENCY,
-                   tags: dict | None = None) -> DataFrame:
-    """All latency points of the edge host, delivered as a result folder and read back."""
+                   tags: dict | None = None, out_dir: str | None = None) -> DataFrame:
+    """All latency points of the edge host, delivered as the result folder ``out_dir`` and
+    read back."""
     points = series.query_series(data_cells(spark, tables_dir), uids(spark, tables_dir),
                                  metric, EDGE_TAGS if tags is None else tags)
-    return sinks.write_result(points, output_dir(spark, "latency_result"), schema=SERIES_SCHEMA)
+    return sinks.write_result(points, out_dir or output_dir(spark, "latency_result"), schema=SERIES_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -384,6 +387,31 @@ def edge_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.write_result(aligned, output_dir(spark, "edge_alignment"), schema=schema)
 
 
+def latency_with_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every latency point of the edge host with the connections open at that moment."""
+    names = uids(spark, tables_dir)
+    found = requests.answer_together(data_cells(spark, tables_dir), {
+        "v1": series.resolve_request(names, LATENCY, EDGE_TAGS),
+        "v2": series.resolve_request(names, CONNECTIONS, EDGE_TAGS | {"cpu": "0"})})
+    return align.join_series_asof(found["v1"], found["v2"])
+
+
+def edge_correlations(spark: SparkSession, tables_dir: str, tags: dict | None = None) -> DataFrame:
+    """How strongly each two series of the edge host move together."""
+    versions = _decodable_versions(spark, tables_dir)
+    names, small = decode.prepared_series_names(versions, uids(spark, tables_dir))
+    for key, value in (EDGE_TAGS if tags is None else tags).items():
+        names = names.where(F.col("tags").getItem(key) == value)
+    # Versions of other hosts are dropped before the live-cell shuffle.
+    wanted = decode.attach_names(versions, names.select("series_key"), small, "left_semi")
+    points = decode.attach_names(decode.with_point(cellsrc.live_cells(wanted), "flags"), names, small)
+    found = align.correlate_series(points.select(F.col("series_key").alias("series"), "ts_ms", "value"))
+    for side in ("a", "b"):
+        found = found.join(names.select(F.col("series_key").alias(side), F.col("metric").alias(f"metric_{side}"),
+                                        F.col("tags").alias(f"tags_{side}")), side)
+    return found.select("metric_a", "tags_a", "metric_b", "tags_b", "points", "correlation")
+
+
 def checked_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every text request parsed and checked: metric, valid, tags and bounds."""
     return requests.validate_requests(series_requests(spark, tables_dir), uids(spark, tables_dir))
@@ -461,6 +489,17 @@ def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.write_result(by_day, output_dir(spark, "hourly_series"), partition_by=["day"]).drop("day")
 
 
+def stored_latency_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly median latency of every series of web requests, written as a cell export that
+    can be loaded back under the median metric; read back."""
+    names = uids(spark, tables_dir)
+    cells = rollup.hourly_medians(data_cells(spark, tables_dir), names,
+                                  series.resolve_request(names, WEB_LATENCY).metric_uid,
+                                  series.resolve_request(names, WEB_LATENCY_MEDIAN).metric_uid)
+    stored = sinks.write_result(cells, output_dir(spark, "latency_medians"), schema=exports.DATA_CELLS_SCHEMA)
+    return cellsrc.cells_as_hex(stored).drop("cell_ts")
+
+
 def traffic_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bytes per second from the network and disk counters of every series."""
     return rollup.counter_rates(data_cells(spark, tables_dir), uids(spark, tables_dir), BYTE_COUNTERS)
@@ -494,8 +533,7 @@ def cell_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def streamed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The points table kept current from the cell stream, once caught up.  Versions
-    of cells whose key or qualifier cannot be decoded never enter the state."""
+    """The points table kept current from the cell stream, once caught up."""
     sink, checkpoint = streamcells.stream_dirs(spark, "streamed_points", tables_dir)
     stream = cell_stream(spark, tables_dir).where(decode.identity_is_well_formed())
     return streamseries.stream_decode_cells(stream, uids(spark, tables_dir), sink, checkpoint)

@@ -436,3 +436,41 @@ WHERE base_ts - prev > 3600 AND (base_ts - prev) // 3600 - 1 > 0"""
 # The sorted copy holds exactly the export's rows.
 KEY_SORTED_CELLS_SQL = """SELECT hex(row_key) AS row_key, family, hex(qualifier) AS qualifier,
        hex(value) AS value, cell_ts FROM data_cells"""
+
+# The latest connection count at or before each latency point.
+LATENCY_WITH_CONNECTIONS_SQL = _POINTS_CTES + f"""SELECT a.ts_ms, a.value AS v1, b.ts_ms AS right_ts_ms, b.value AS v2
+FROM ({_series_points('lb.req.latency_ms', {'host': 'lb-edge-01'}, None, None)}) a
+ASOF JOIN (
+  SELECT ts_ms, max(value) AS value
+  FROM ({_series_points('lb.conn.active', {'host': 'lb-edge-01', 'cpu': '0'}, None, None)})
+  WHERE NOT isnan(value) GROUP BY ts_ms) b
+ON a.ts_ms >= b.ts_ms"""
+
+# Rounded, as sums in another order differ in the last digits.
+EDGE_CORRELATIONS_SQL = f"""WITH edge AS (
+  SELECT * FROM ({FLAG_TYPED_POINTS_SQL})
+  WHERE tags['host'] = 'lb-edge-01' AND isfinite(value))
+SELECT a.metric AS metric_a, a.tags AS tags_a, b.metric AS metric_b, b.tags AS tags_b, count(*) AS points,
+       CASE WHEN min(a.value) < max(a.value) AND min(b.value) < max(b.value)
+            THEN round(corr(a.value, b.value), 9) END AS correlation
+FROM edge a JOIN edge b ON a.ts_ms = b.ts_ms AND (a.metric <> b.metric OR a.tags <> b.tags)
+GROUP BY a.metric, a.tags, b.metric, b.tags"""
+
+# The bits of whole numbers up to 255 as single floats come from their highest bit.
+STORED_LATENCY_MEDIANS_SQL = _with(_DICTIONARY, _DATA_VERSIONS, _LIVE, _FIELDS, f"""
+points AS (
+  SELECT hk, ts_ms, CASE WHEN nv = 1 THEN u::DOUBLE ELSE {_FLOAT32} END AS value,
+         CASE WHEN nv = 4 THEN u::BIGINT WHEN u > 0
+              THEN ((127 + floor(log2(u))) * 8388608 + (u / pow(2, floor(log2(u))) - 1) * 8388608)::BIGINT END AS bits
+  FROM timed
+  WHERE key_ok AND qualifier_ok AND nv IN (1, 4)
+    AND substr(hk, 1, 6) = {_uid_of('metrics', 'app.http.latency_ms')})""", _KEY_NAMES, f"""
+placed AS (
+  SELECT list_aggregate(list_sort({_key_pairs('hk')}), 'string_agg', '') AS pairs, ts_ms // 3600000 * 3600 AS start,
+         CASE WHEN value = 0 THEN 0 ELSE bits END AS bits,
+         row_number() OVER (PARTITION BY pairs, start ORDER BY value) AS i,
+         count(*) OVER (PARTITION BY pairs, start) AS n
+  FROM points JOIN key_names USING (hk) WHERE NOT isnan(value))""") + f"""
+SELECT {_uid_of('metrics', 'app.http.latency_ms.p50')} || printf('%08X', start) || coalesce(pairs, '') AS row_key,
+       '000B' AS qualifier, printf('%08X', bits) AS value
+FROM placed WHERE i = (n + 1) // 2"""

@@ -7,7 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seriesframe.functions.keys import key_in_range, key_series, metric_key_range
+from seriesframe.functions.binary import float32_bytes
+from seriesframe.functions.keys import MAX_UNSIGNED_32, key_in_range, key_series, metric_key_range, series_tag_pairs
 from seriesframe.operators.compacted import compacted_points
 from seriesframe.operators.decode import prepared_series_names, with_point
 from seriesframe.sources.cells import live_cells
@@ -79,3 +80,29 @@ def counter_rates(data_cells: DataFrame, uids: DataFrame, metrics) -> DataFrame:
     seconds = (F.col("ts_ms") - F.lag("ts_ms").over(before)) / 1000
     return (points.withColumn("risen", risen).withColumn("rate", F.col("risen") / seconds).where("risen >= 0")
             .select("metric", F.map_from_entries("tags").alias("tags"), "ts_ms", "rate"))
+
+
+# Qualifier of a point at the start of its hour that holds a 4-byte float.
+FLOAT_AT_START = bytes.fromhex("000B")
+
+
+def hourly_medians(data_cells: DataFrame, uids: DataFrame, metric_uid: bytes, median_uid: bytes) -> DataFrame:
+    """The lower median of every series of a metric per UTC hour, as cells of another metric
+    in the columns of the cell export.  NaN values don't count.
+
+    Only fully named series take part.  Their tag pairs carry over to the new row keys, in
+    ascending order.  A group is one hour of one series, so none grows with the export's age.
+    """
+    versions = data_versions(data_cells).where(key_in_range("row_key", *metric_key_range(metric_uid)))
+    names, small = prepared_series_names(versions, uids)
+    pairs = F.array_join(F.transform(F.array_sort(series_tag_pairs("series_key")), lambda p: F.hex(p)), "")
+    tags = names.select("series_key", pairs.alias("pairs"))
+    start = (_bucket(HOUR_MS) / 1000).cast("long")
+    medians = (with_point(live_cells(versions)).where(~F.isnan("value"))
+               .select(key_series("row_key").alias("series_key"), start.alias("start"), "value")
+               .join(F.broadcast(tags) if small else tags, "series_key").where(F.col("start") <= MAX_UNSIGNED_32)
+               .groupBy("pairs", "start").agg(F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)").alias("median")))
+    key = F.concat(F.lit(median_uid.hex()), F.lpad(F.hex("start"), 8, "0"), "pairs")
+    return medians.select(F.unhex(key).alias("row_key"), F.lit("t").alias("family"),
+                          F.lit(bytearray(FLOAT_AT_START)).alias("qualifier"), float32_bytes("median").alias("value"),
+                          F.current_timestamp().alias("cell_ts"))

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from compare import difference, duckdb_bag, duckdb_over, spark_bag
 from seriesframe import jobs
 from seriesframe import jobs_sql as sql
 
+
+def rounded_correlations(spark, tables_dir):
+    return jobs.edge_correlations(spark, tables_dir).withColumn("correlation", F.round("correlation", 9))
+
+
 CASES = [
     (jobs.dictionary_table, sql.DICTIONARY_TABLE_SQL),
     (jobs.live_cells, sql.LIVE_CELLS_SQL),
@@ -39,6 +45,9 @@ CASES = [
     (jobs.edge_latency, sql.EDGE_LATENCY_SQL),
     (jobs.rate_with_connections, sql.RATE_WITH_CONNECTIONS_SQL),
     (jobs.edge_alignment, sql.EDGE_ALIGNMENT_SQL),
+    (jobs.latency_with_connections, sql.LATENCY_WITH_CONNECTIONS_SQL),
+    (rounded_correlations, sql.EDGE_CORRELATIONS_SQL),
+    (jobs.stored_latency_medians, sql.STORED_LATENCY_MEDIANS_SQL),
     (jobs.checked_requests, sql.CHECKED_REQUESTS_SQL),
     (jobs.answered_requests, sql.ANSWERED_REQUESTS_SQL),
     (jobs.exported_points, sql.NAMED_POINTS_SQL),
