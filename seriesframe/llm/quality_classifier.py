@@ -23,8 +23,12 @@ from pyspark.sql import functions as F
 
 BUCKETS = 1 << 18
 MAX_RATED = 12_000
-#: Words in fewer rated documents than this keep weight 0.
-LEAST_DOCUMENTS = 20
+#: Traits in fewer rated documents than this keep weight 0.
+LEAST_DOCUMENTS = 5
+#: So do traits whose documents are graded less than this many standard deviations from the rest.
+LEAST_DEVIATION = 4.0
+#: Words count by their first letters too, so that rare endings of a known stem are recognised.
+STEM_LETTERS = (4, 5)
 STEPS = 250
 RIDGE = 1e-3
 
@@ -32,12 +36,13 @@ _MARK_AFTER_LETTER = re.compile(r"[!-/:-@\[-`{-~](?<=[^\W\d_].)")
 
 
 def traits(text: str) -> set[str]:
-    """Distinct words in lower case, runs of marks, and how much the text repeats itself
-    and shouts.  Traits of the second kind hold a space, so no word equals one."""
+    """Distinct words in lower case, their stems, runs of marks, and how much the text repeats
+    itself and shouts.  All but words and marks hold a space, so no word equals one."""
     words = _MARK_AFTER_LETTER.sub(r" \g<0>", text).split()
     found = {w.lower() for w in words}
     if words:
         fresh = len(found) / len(words) ** 0.5
+        found |= {w[:n] + " " for n in STEM_LETTERS for w in found if len(w) > n}
         found.add(f"fresh {min(int(fresh), 6)}")
         found.add(f"capitals {round(3 * sum(map(str.isupper, words)) / len(words))}")
     return found
@@ -57,6 +62,19 @@ class OrdinalModel:
         return 1 / (1 + np.exp(-np.clip(scores[:, None] - self.thresholds, -30, 30)))
 
 
+def telling_buckets(row: np.ndarray, column: np.ndarray, grades: np.ndarray, n_grades: int) -> np.ndarray:
+    """Whether the grades of the texts with each bucket differ from all grades by more than
+    chance.  The many words that tell nothing would otherwise add noise to long texts."""
+    n = np.bincount(column, minlength=BUCKETS)
+    deviation = np.zeros(BUCKETS)
+    for k in range(n_grades - 1):
+        share = np.mean(grades > k)
+        above = np.bincount(column, (grades > k)[row], BUCKETS)
+        chance = np.sqrt(np.maximum(n * share * (1 - share), 1e-9))
+        deviation = np.maximum(deviation, np.abs(above - n * share) / chance)
+    return (n >= LEAST_DOCUMENTS) & (deviation > LEAST_DEVIATION)
+
+
 def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, n_grades: int) -> OrdinalModel:
     """Fit by accelerated gradient steps.  ``rows`` hold the buckets of each text.
 
@@ -67,8 +85,8 @@ def fit_ordinal(rows: list[np.ndarray], grades: np.ndarray, n_grades: int) -> Or
         return OrdinalModel(weights, np.full(n_grades - 1, -30.0))
     column = np.concatenate(rows).astype(np.int64)
     row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    common = np.bincount(column, minlength=BUCKETS) >= LEAST_DOCUMENTS
-    row, column = row[common[column]], column[common[column]]
+    telling = telling_buckets(row, column, grades, n_grades)[column]
+    row, column = row[telling], column[telling]
     used, column = np.unique(column, return_inverse=True)
     shares = np.array([(np.sum(grades > k) + 0.5) / (len(grades) + 1) for k in range(n_grades - 1)])
     # thresholds = first, then positive steps, so that they stay in order
