@@ -224,6 +224,22 @@ def test_grades_on_held_out_texts(spark):
     assert all(r.kept for r in quality_classifier.score(docs, unrated, 2).collect())
 
 
+def test_unseen_endings_of_a_telling_stem_are_recognised():
+    """Made-up words: those that start with "grolf" mark the lower grade."""
+    rng = random.Random(5)
+
+    def text(low: bool) -> str:
+        words = ["".join(rng.choices("aeioul", k=6)) for _ in range(30)]
+        return " ".join(words + ["grolf" + "".join(rng.choices("mnprst", k=5))] * low)
+
+    grades = np.array([i % 2 for i in range(400)])
+    rows = [np.array(sorted({quality_classifier.bucket(t) for t in quality_classifier.traits(text(bool(g == 0)))}))
+            for g in grades]
+    model = quality_classifier.fit_ordinal(rows[:300], grades[:300], 2)
+    above = model.above(np.array([model.weights[x].sum() for x in rows[300:]]))[:, 0] >= 0.5
+    assert (above == grades[300:]).mean() >= 0.97
+
+
 def test_main_text():
     page = """<html><head><title>no</title><style>p{}</style></head><body><header>Site. Name.</header>
         <nav><ul><li><a href=x>Menu</a></ul></nav><div class="cookie-notice">We use cookies, always, everywhere.</div>
