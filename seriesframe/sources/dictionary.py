@@ -16,15 +16,6 @@ KINDS = ("metrics", "tagk", "tagv")
 # Column family holding the name-to-UID cells.
 ID_FAMILY = "id"
 
-# Dictionary entries over a view ``uid_cells`` in DuckDB, with the UID as hex text.
-DICTIONARY_ENTRIES_SQL = """
-SELECT DISTINCT CAST(qualifier AS VARCHAR) AS kind, decode(row_key) AS name, hex(value) AS uid
-FROM uid_cells
-WHERE family = 'id'
-  AND CAST(qualifier AS VARCHAR) IN ('metrics', 'tagk', 'tagv')
-  AND octet_length(value) = 3
-"""
-
 
 def scan_uid_table(uid_cells: DataFrame) -> DataFrame:
     """Dictionary entries ``kind STRING, name STRING, uid BINARY, name_key BINARY``,
