@@ -7,8 +7,9 @@ blocks are summed and related to the number of blocks, smoothed with the paths t
 the same parent, fused into one ratio and compared with the page's best path.
 
 Some parts are never content however long they are: what the page itself marks as
-navigation, header, footer, sidebar, form, advert, notice or reader comment.  Their paths
-are left out first.
+navigation, header, footer, sidebar, form, advert, notice or reader comment.  They are
+left out first.  Class names also say such things of the page around them ("has-sidebar",
+"comments-open"), so a part marked by name alone stays when it holds the article.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -42,6 +44,9 @@ CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td
 ENDS_PARAGRAPH = frozenset("""address article aside blockquote center details div dl fieldset figure footer form
     h1 h2 h3 h4 h5 h6 header hr main menu nav ol p pre section table ul""".split())
 LANDMARKS = frozenset(("article", "main"))
+#: A part marked by name stays when it holds more than this share of the text.  A name that is
+#: one of the words itself, not joined to others, is a surer sign and needs the larger share.
+MOST, NEARLY_ALL = 0.5, 0.9
 #: Paths under this share of the best path's ratio are dropped.
 THRESHOLD = 0.15
 
@@ -49,65 +54,117 @@ _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
 _NAME = re.compile(r"[a-z]+")
 
 
-class _Blocks(HTMLParser):
-    """Blocks of text in page order: path, text and characters inside links."""
+class _Open(NamedTuple):
+    """An element whose end tag is still to come."""
+
+    tag: str
+    step: str  # of the path
+    skipped: bool
+    start: int  # pieces of text before it
+    needs: float  # share of the text it must hold to stay; 0 if no name marks it
+
+
+class _Page(HTMLParser):
+    """Pieces of text in page order, and which of them each block and marked part holds."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, bool]] = []  # tag, step of the path, skipped
-        self.parts: list[str] = []
-        self.linked = 0
-        self.found: list[tuple[tuple[str, ...], str, int]] = []
+        self.open: list[_Open] = []
+        self.pieces: list[str] = []
+        self.linked: list[bool] = []
+        self.block_start = 0
+        self.blocks: list[tuple[tuple[str, ...], int, int]] = []
+        self.marked: list[tuple[int, int, float]] = []
+        self.landmarks: list[tuple[str, int, int]] = []
 
     def updatepos(self, i, j):  # line numbers aren't needed
         return j
 
     def end_block(self) -> None:
-        text = " ".join("".join(self.parts).split())
-        if text:
-            path = tuple(step for tag, step, _ in self.open if tag not in INLINE)
-            self.found.append((path, text, self.linked))
-        self.parts.clear()
-        self.linked = 0
+        if len(self.pieces) > self.block_start:
+            path = tuple(e.step for e in self.open if e.tag not in INLINE)
+            self.blocks.append((path, self.block_start, len(self.pieces)))
+            self.block_start = len(self.pieces)
 
     def close_from(self, at: int) -> None:
-        if any(tag not in INLINE for tag, _, _ in self.open[at:]):
+        if any(e.tag not in INLINE for e in self.open[at:]):
             self.end_block()
+        end = len(self.pieces)
+        for e in reversed(self.open[at:]):
+            if e.start == end:
+                continue
+            if e.tag not in LANDMARKS:
+                if e.needs:
+                    self.marked.append((e.start, end, e.needs))
+            elif e.tag == "main" or not e.needs:
+                self.landmarks.append((e.tag, e.start, end))
         del self.open[at:]
 
     def handle_starttag(self, tag, attrs):
         ending = {"p"} if tag in ENDS_PARAGRAPH else CLOSES.get(tag)
         if ending:
             for at in range(len(self.open) - 1, -1, -1):
-                if self.open[at][0] in ending:
+                if self.open[at].tag in ending:
                     self.close_from(at)
                     break
-                if self.open[at][0] not in INLINE:
+                if self.open[at].tag not in INLINE:
                     break
         if tag == "br":
-            self.parts.append(" ")
+            self.handle_data(" ")
         elif tag not in INLINE:
             self.end_block()
         if tag in VOID:
             return
         names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower() if attrs else ""
-        skipped = tag in SKIPPED or bool(self.open and self.open[-1][2])
-        if names and not skipped and tag not in ("html", "body") and tag not in LANDMARKS:
-            skipped = not SKIPPED_NAMES.isdisjoint(_NAME.findall(names))
-        self.open.append((tag, f"{tag}.{names}" if names else tag, skipped))
+        skipped = tag in SKIPPED or bool(self.open and self.open[-1].skipped)
+        needs = 0.0
+        if names and not skipped and tag not in ("html", "body") and not SKIPPED_NAMES.isdisjoint(_NAME.findall(names)):
+            needs = MOST if SKIPPED_NAMES.isdisjoint(names.split()) else NEARLY_ALL
+        self.open.append(_Open(tag, f"{tag}.{names}" if names else tag, skipped, len(self.pieces), needs))
 
     def handle_endtag(self, tag):
         for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
+            if self.open[at].tag == tag:
                 self.close_from(at)
                 break
 
     def handle_data(self, data):
-        if self.open and self.open[-1][2]:
+        if self.open and self.open[-1].skipped:
+            return
+        self.pieces.append(data)
+        self.linked.append(any(e.tag == "a" for e in self.open))
+
+    def drop_marked(self) -> None:
+        """Empty the pieces of parts that a name marks, but not of those around the article."""
+        if not self.marked:
             return
-        self.parts.append(data)
-        if any(tag == "a" for tag, _, _ in self.open):
-            self.linked += len(data.strip())
+        sizes = [len(p.strip()) for p in self.pieces]
+        left = sum(sizes)
+        unmarked = list(sizes)
+        for start, end, _ in self.marked:
+            unmarked[start:end] = [0] * (end - start)
+        mains = [(a, b) for tag, a, b in self.landmarks if tag == "main"]
+        # The page's own article is the longest; comments and teasers can be articles too.
+        articles = [(sum(sizes[a:b]), a, b) for tag, a, b in self.landmarks if tag == "article"]
+        length, first, last = max(articles, default=(0, -1, -1))
+        # Small parts go first, so that many comments don't outweigh the text they belong to.
+        for start, end, needs in sorted(self.marked, key=lambda m: m[1] - m[0]):
+            held = sum(sizes[start:end])
+            around = any(start <= a and b <= end for a, b in mains)
+            around |= start <= first and last <= end and (needs == MOST or length > sum(unmarked))
+            if not around and held <= needs * left:
+                left -= held
+                sizes[start:end] = [0] * (end - start)
+                self.pieces[start:end] = [""] * (end - start)
+
+    def found(self) -> list[tuple[tuple[str, ...], str, int]]:
+        """Blocks that have text: path, text and characters inside links."""
+        blocks = []
+        for path, start, end in self.blocks:
+            text = " ".join("".join(self.pieces[start:end]).split())
+            if text:
+                blocks.append((path, text, sum(len(self.pieces[k].strip()) for k in range(start, end) if self.linked[k])))
+        return blocks
 
 
 def _ratios(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, ...], float]:
@@ -133,11 +190,13 @@ def main_text(html: str | None) -> str:
     """
     if not html:
         return ""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    blocks = parser.found
+    page = _Page()
+    page.feed(html)
+    page.close()
+    page.end_block()
+    page.close_from(0)
+    page.drop_marked()
+    blocks = page.found()
     marked = [b for b in blocks if any(step.partition(".")[0] in LANDMARKS for step in b[0])]
     blocks = marked or blocks
     ratios = _ratios(blocks)

@@ -250,6 +250,21 @@ def test_main_text():
     assert html_text.main_text(None) == html_text.main_text("<") .strip("<") == html_text.main_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize("names", ["site has-sidebar", "no-sidebar", "post comments-open", "sidebar"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_names_of_a_wrapper_dont_drop_the_article(names, tag):
+    page = f"""<body><div class="{names}"><{tag}><p>The first part, quite long.</p><p>The second part, as long.</p></{tag}>
+        <div class="sidebar"><p>Other news, all day.</p></div><div id="comments" class="comments-area">
+        {'<article class="comment-body"><p>I agree, thank you.</p></article>' * 9}</div></div></body>"""
+    assert html_text.main_text(page) == "The first part, quite long.\n\nThe second part, as long."
+
+
+def test_comments_longer_than_the_story_dont_replace_it():
+    page = f"""<div id=story><p>A short story, told well, with an end.</p></div>
+        <div class="comments">{'<article><p>I agree, thank you, really.</p></article>' * 4}</div>"""
+    assert html_text.main_text(page) == "A short story, told well, with an end."
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "<article><p>Text.</article>", None)], "page_id int, html string, url string")
     assert [tuple(r) for r in html_text.extract_text(pages).orderBy("page_id").collect()] == [(1, "", "u"), (2, "Text.", None)]
