@@ -4,7 +4,9 @@ Every block of text has a path of tags from the root of the page down to it.  Bl
 article share few paths and hold long, punctuated text; menus and teasers sit on other
 paths with short text and many links.  Per path the text length and punctuation of all its
 blocks are summed and related to the number of blocks, smoothed with the paths that hang on
-the same parent, fused into one ratio and compared with the page's best path.
+the same parent, fused into one ratio and compared with the page's best path.  The best path
+tells which element holds the main text, and all blocks in it count: lists, tables and
+headings too, however short.
 
 Some parts are never content however long they are: what the page itself marks as
 navigation, header, footer, sidebar, form, advert, notice or reader comment.  They are
@@ -47,7 +49,7 @@ LANDMARKS = frozenset(("article", "main"))
 #: A part marked by name stays when it holds more than this share of the text.  A name that is
 #: one of the words itself, not joined to others, is a surer sign and needs the larger share.
 MOST, NEARLY_ALL = 0.5, 0.9
-#: Paths under this share of the best path's ratio are dropped.
+#: Outside the element with the main text, paths under this share of the best ratio are dropped.
 THRESHOLD = 0.15
 
 _PUNCTUATION = re.compile(r"[.,;:!?、。，]")
@@ -182,6 +184,24 @@ def _ratios(blocks: list[tuple[tuple[str, ...], str, int]]) -> dict[tuple[str, .
     return {p: (r + best[p[:-1]]) / 2 for p, r in own.items()}
 
 
+def _container(blocks: list[tuple[tuple[str, ...], str, int]], best: tuple[str, ...]) -> tuple[str, ...]:
+    """Path of the widest element around the blocks at ``best`` that isn't widened by links.
+
+    Starts at their parent and goes up as long as the text that a step adds is not mostly links.
+    """
+    added, linked = defaultdict(int), defaultdict(int)
+    for path, text, in_links in blocks:
+        shared = 0
+        while shared < min(len(path), len(best)) and path[shared] == best[shared]:
+            shared += 1
+        added[shared] += len(text)
+        linked[shared] += in_links
+    depth = max(len(best) - 1, 0)
+    while depth and 2 * linked[depth - 1] <= added[depth - 1]:
+        depth -= 1
+    return best[:depth]
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the main text joined by an empty line; empty if there are none.
 
@@ -200,8 +220,12 @@ def main_text(html: str | None) -> str:
     marked = [b for b in blocks if any(step.partition(".")[0] in LANDMARKS for step in b[0])]
     blocks = marked or blocks
     ratios = _ratios(blocks)
-    least = THRESHOLD * max(ratios.values(), default=0)
-    return "\n\n".join(text for path, text, _ in blocks if ratios[path] >= least)
+    if not marked and blocks:
+        best = max(ratios, key=ratios.get)
+        within = _container(blocks, best)
+        least = THRESHOLD * ratios[best]
+        blocks = [b for b in blocks if b[0][:len(within)] == within or ratios[b[0]] >= least]
+    return "\n\n".join(text for _, text, _ in blocks)
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:

@@ -265,6 +265,15 @@ def test_comments_longer_than_the_story_dont_replace_it():
     assert html_text.main_text(page) == "A short story, told well, with an end."
 
 
+@pytest.mark.parametrize("around", ["article", "div"])
+def test_short_parts_of_the_article_stay(around):
+    long = "A long sentence, with commas, and more to say, again and again; " * 7
+    page = f"""<ul><li><a href=x>Home</a><li><a href=y>All recipes</a></ul><{around}><h2>Soup</h2><p>{long}</p><p>{long}</p>
+        <div><ul><li>Salt<li>2 eggs</ul></div><table><tr><td>Fat<td>3 g</table><ul><li><a href=z>Bread</a></ul></{around}>"""
+    text = " ".join(long.split())
+    assert html_text.main_text(page).split("\n\n") == ["Soup", text, text, "Salt", "2 eggs", "Fat", "3 g", "Bread"]
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "<article><p>Text.</article>", None)], "page_id int, html string, url string")
     assert [tuple(r) for r in html_text.extract_text(pages).orderBy("page_id").collect()] == [(1, "", "u"), (2, "Text.", None)]
