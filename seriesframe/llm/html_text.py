@@ -202,11 +202,21 @@ def _container(blocks: list[tuple[tuple[str, ...], str, int]], best: tuple[str,
     return best[:depth]
 
 
+def _landmark(path: tuple[str, ...]) -> tuple[str, ...]:
+    """Path of the outermost article or main element on ``path``; empty if there is none."""
+    for k, step in enumerate(path):
+        if step.partition(".")[0] in LANDMARKS:
+            return path[:k + 1]
+    return ()
+
+
 def main_text(html: str | None) -> str:
     """Blocks of the main text joined by an empty line; empty if there are none.
 
-    In a block, runs of white space become one space.  When the page marks an article or a
-    main part, only that counts, whole.
+    In a block, runs of white space become one space.  An article or main element with text
+    like the page's best counts whole.  Text outside is left out when these elements hold the
+    best path and at least half of the text, so teasers in articles don't replace a story in
+    a plain element.
     """
     if not html:
         return ""
@@ -217,15 +227,26 @@ def main_text(html: str | None) -> str:
     page.close_from(0)
     page.drop_marked()
     blocks = page.found()
-    marked = [b for b in blocks if any(step.partition(".")[0] in LANDMARKS for step in b[0])]
-    blocks = marked or blocks
+    if not blocks:
+        return ""
     ratios = _ratios(blocks)
-    if not marked and blocks:
-        best = max(ratios, key=ratios.get)
-        within = _container(blocks, best)
-        least = THRESHOLD * ratios[best]
-        blocks = [b for b in blocks if b[0][:len(within)] == within or ratios[b[0]] >= least]
-    return "\n\n".join(text for _, text, _ in blocks)
+    landmarks = {path: _landmark(path) for path in ratios}
+    best = max(ratios, key=ratios.get)
+    least = THRESHOLD * ratios[best]
+    whole = {landmarks[path] for path, ratio in ratios.items() if ratio >= least} - {()}
+    inside = outside = 0
+    for path, text, linked in blocks:
+        unlinked = max(0, len(text) - linked)
+        if landmarks[path]:
+            inside += unlinked
+        else:
+            outside += unlinked
+    if landmarks[best] and inside >= outside:
+        return "\n\n".join(text for path, text, _ in blocks if landmarks[path] in whole)
+    plain = [b for b in blocks if not landmarks[b[0]]]
+    within = _container(plain, max((b[0] for b in plain), key=ratios.get))
+    return "\n\n".join(text for path, text, _ in blocks if landmarks[path] in whole or not landmarks[path] and (
+        path[:len(within)] == within or ratios[path] >= least))
 
 
 def extract_text(pages: DataFrame, html_col: str = "html", out_col: str = "text") -> DataFrame:

@@ -274,6 +274,14 @@ def test_short_parts_of_the_article_stay(around):
     assert html_text.main_text(page).split("\n\n") == ["Soup", text, text, "Salt", "2 eggs", "Fat", "3 g", "Bread"]
 
 
+@pytest.mark.parametrize("teaser", ["Rain.", "Rain is coming to the north, says the office, and it stays."])
+def test_teasers_in_articles_dont_replace_the_story(teaser):
+    story = ["The story began, as they do, in a small town by the sea.", "It rained, and then it stopped.", "Two eggs"]
+    page = f"""<div class=text>{''.join(f'<p>{part}</p>' for part in story[:2])}<ul><li>{story[2]}</ul></div>
+        <div class=more><article><a href=x>{teaser}</a></article><article><a href=y>Sun.</a></article></div>"""
+    assert html_text.main_text(page).split("\n\n") == story
+
+
 def test_pages_keep_their_other_columns(spark):
     pages = spark.createDataFrame([(1, None, "u"), (2, "<article><p>Text.</article>", None)], "page_id int, html string, url string")
     assert [tuple(r) for r in html_text.extract_text(pages).orderBy("page_id").collect()] == [(1, "", "u"), (2, "Text.", None)]
