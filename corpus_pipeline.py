@@ -33,10 +33,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash.near_duplicate_groups(docs)
-    first = groups.where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(*docs.columns)
+    """The document with the smallest id of each group of near duplicates.
+
+    Ids may be missing or repeat, so rows are told apart by a number.  A document without an
+    id is kept only if no other of its group has one.
+    """
+    numbered = materialize(docs.withColumn("row_id", F.monotonically_increasing_id()))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    groups = simhash.near_duplicate_groups(numbered.select(place.alias("place"), "text"), "place")
+    first = groups.where("place = component_id").select("place.row_id")
+    return numbered.join(first, "row_id", "left_semi").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

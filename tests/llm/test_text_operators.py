@@ -13,6 +13,7 @@ import sentencepiece
 import xxhash
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from seriesframe.llm import (html_text, line_dedup, packing, piece_encoding, quality_classifier, quality_rules,
                              sharding, simhash, url_rules)
 
@@ -141,6 +142,14 @@ def test_near_duplicates_equal_brute_force(spark):
     assert simhash.near_duplicate_groups(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_one_of_each_group_stays_whatever_the_ids(spark):
+    texts = {name: " ".join(f"{name}{k}" for k in range(40)) for name in "abcd"}
+    rows = [(2, "a"), (1, "a"), (1, "a"), (3, "b"), (3, "b"), (None, "c"), (None, "d"), (None, "d"), (None, "a"), (3, "d")]
+    docs = spark.createDataFrame([(i, texts[name]) for i, name in rows], "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "").collect()
+    assert Counter((r.doc_id, r.text[0]) for r in kept) == Counter([(1, "a"), (3, "b"), (None, "c"), (3, "d")])
+
+
 def test_cut_groups_keep_every_link(spark, monkeypatch):
     monkeypatch.setattr(simhash, "LARGE_GROUP", 10)
     rng = random.Random(2)
