@@ -439,9 +439,10 @@ def exported_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stored_points(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The points table of this source, exported only if these input files have none yet."""
+    """The points table of this source, exported only if these input files have none yet as
+    they are now."""
     data, names = data_cells(spark, tables_dir), uid_cells(spark, tables_dir)
-    files = "\n".join(sorted([*data.inputFiles(), *names.inputFiles()]))
+    files = "\n".join(sinks.file_versions(spark, [*data.inputFiles(), *names.inputFiles()]))
     folder = output_dir(spark, f"points_by_source/{hashlib.sha1(files.encode()).hexdigest()[:16]}")
     if sinks.latest_run(spark, folder) is None:
         points_table.export_to_points(data, uids(spark, tables_dir), folder)

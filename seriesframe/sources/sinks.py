@@ -98,6 +98,17 @@ def read_result(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.format(fmt).schema(schema).load(target)
 
 
+def file_versions(spark: SparkSession, files: list[str]) -> list[str]:
+    """Name, length and time of change of each file, sorted; ``files`` as ``inputFiles`` gives them."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    found = []
+    for file in sorted(files):
+        path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))  # names are URL-encoded
+        status = path.getFileSystem(conf).getFileStatus(path)
+        found.append(f"{file} {status.getLen()} {status.getModificationTime()}")
+    return found
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs(spark, path)
     return fs.exists(hpath)

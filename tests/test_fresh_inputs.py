@@ -4,6 +4,9 @@ result folders read by others."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
+import shutil
 
 import pytest
 
@@ -43,6 +46,20 @@ def test_new_files_are_seen_in_the_same_session(spark, out_dir):
     assert dictionary.drop_unknown_tags(jobs.uids(spark, out_dir), lookups).count() == 1
 
 
+def test_points_table_follows_files_replaced_under_their_name(spark, out_dir):
+    tables = f"{out_dir}/my tables"
+    os.mkdir(tables)
+    for number, host in ((2, "old"), (2, "new")):
+        add_series(spark, f"{out_dir}/{host}", number, host)
+        for name in ("data_cells.parquet", "uid_cells.parquet"):
+            part, = glob.glob(f"{out_dir}/{host}/{name}/part-*")
+            shutil.copyfile(part, f"{tables}/{name}")
+        assert [r.tags for r in jobs.stored_points(spark, tables).collect()] == [{"host": host}]
+    runs = sorted(os.listdir(jobs.output_dir(spark, "points_by_source")))
+    jobs.stored_points(spark, tables)
+    assert sorted(os.listdir(jobs.output_dir(spark, "points_by_source"))) == runs
+
+
 def test_every_invalid_request_is_named(spark, small_dir):
     rows = [(f"bad{i}", "no.such.metric", "*", "*", "*") for i in range(60)]
     table = spark.createDataFrame(rows, exports.SERIES_REQUESTS_SCHEMA)
