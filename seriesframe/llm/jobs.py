@@ -17,12 +17,13 @@ from pyspark.sql import functions as F
 
 from seriesframe.config import materialize
 from seriesframe.llm import (html_text, line_dedup, neighbours, packing, piece_encoding, quality_classifier,
-                             quality_rules, sharding, simhash, url_rules)
+                             quality_rules, sharding, simhash, token_counts, url_rules)
 from seriesframe.llm.tables import read_table, text_key
 
 SHARDS = 8
 END_OF_DOCUMENT = 1
 CLEAN_GRADE = 2
+TOKEN_LIMIT = 512
 
 SITE_RULES = (
     url_rules.site_rule("org", "/", allow=True),
@@ -127,3 +128,11 @@ def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near duplicates."""
     groups = simhash.near_duplicate_groups(read_table(spark, tables_dir, "documents"))
     return groups.select("doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
+
+
+def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens of every document, and whether they exceed the limit of a short context."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    counted = token_counts.count_tokens(docs, tokenizer_file("byte_bpe_50k.json"))
+    return counted.select("doc_id", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes"),
+                          "n_tokens", (F.col("n_tokens") > TOKEN_LIMIT).alias("over_limit"))
