@@ -79,6 +79,11 @@ def output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark)}/outputs/{name}"
 
 
+def new_output_dir(spark: SparkSession, name: str) -> str:
+    """A new folder for one run of a named job."""
+    return f"{output_dir(spark, name)}/{uuid.uuid4().hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table under the shared work folder and return it read back.
 

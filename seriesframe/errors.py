@@ -43,3 +43,11 @@ class MalformedCellsError(SeriesQueryError):
                          f"Row key/qualifier of the first: {shown}")
         self.cells = cells
         self.total = total
+
+
+class FolderInUseError(ValueError):
+    """The folder given for a result holds files already."""
+
+    def __init__(self, path: str):
+        super().__init__(f"{path!r} isn't empty; nothing is ever deleted, so name a new or an empty folder")
+        self.path = path

@@ -17,20 +17,34 @@ Binary UIDs, keys, qualifiers and values are shown as upper-case hex text.
 from __future__ import annotations
 
 import hashlib
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seriesframe.config import output_dir
+from seriesframe.config import new_output_dir, output_dir
 from seriesframe.functions.binary import hex_upper
 from seriesframe.functions.keys import key_is_well_formed, qualifier_is_millis, qualifier_is_seconds
 from seriesframe.functions.timetext import to_epoch_ms, utc_day
-from seriesframe.operators import align, catalog, compacted, decode, dictionary, filters, rollup
+from seriesframe.operators import (
+    align,
+    baselines,
+    catalog,
+    compacted,
+    decode,
+    dictionary,
+    filters,
+    incidents,
+    rollup,
+    shapes,
+)
+from seriesframe.operators.points import named_series, series_points, with_series
 from seriesframe.plans import points_table, requests, series
 from seriesframe.sources import cells as cellsrc
 from seriesframe.sources import dictionary as dictsrc
 from seriesframe.sources import exports, sinks
+from seriesframe.streaming import alerts
 from seriesframe.streaming import cells as streamcells
 from seriesframe.streaming import series as streamseries
 
@@ -45,6 +59,13 @@ WEB_LATENCY_MEDIAN = "app.http.latency_ms.p50"
 
 # Counters that only grow until they restart.
 BYTE_COUNTERS = ("net.if.bytes_in", "net.if.bytes_out", "sys.disk.read_bytes", "sys.disk.write_bytes")
+# Shares in percent, and the limit above which they are an incident.
+LOAD_METRICS = (ERROR_RATIO, "sys.cpu.user")
+LOAD_LIMIT = 50
+LATENCIES = (WEB_LATENCY, LATENCY)
+# The series and the time whose stretch of latencies is searched for elsewhere.
+SHAPE_TAGS = {"host": "lb-edge-01", "dc": "dc-a1", "env": "prod", "svc": "gateway"}
+SHAPE_START = "2026-03-10T00:00:00"
 # One data centre or one environment.
 ANY_OF_TAGS = (("dc", "dc-b2"), ("env", "staging"))
 
@@ -132,7 +153,7 @@ def _live_where(spark: SparkSession, tables_dir: str, keep) -> DataFrame:
 def dictionary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dictionary ``kind, name, uid`` written as a table and read back."""
     entries = _hex_uid(uids(spark, tables_dir).select(*dictsrc.ENTRY_COLUMNS), "uid")
-    return sinks.write_result(entries, output_dir(spark, "dictionary"), schema=DICTIONARY_SCHEMA)
+    return sinks.write_result(entries, new_output_dir(spark, "dictionary"), schema=DICTIONARY_SCHEMA)
 
 
 def live_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -144,24 +165,24 @@ def merged_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One live-cell table from the cell export and the row export, written and read back."""
     merged = cellsrc.cells_as_hex(
         cellsrc.merge_exports(data_cells(spark, tables_dir), row_cells(spark, tables_dir)))
-    return sinks.write_result(merged, output_dir(spark, "merged_cells"), schema=CELLS_SCHEMA)
+    return sinks.write_result(merged, new_output_dir(spark, "merged_cells"), schema=CELLS_SCHEMA)
 
 
 def key_sorted_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The cell export rewritten sorted by row key, so that key-range requests on the
     copy skip every row group outside their metric and hours; read back."""
-    copy = exports.key_sorted_export(data_cells(spark, tables_dir), output_dir(spark, "key_sorted_cells"))
+    copy = exports.key_sorted_export(data_cells(spark, tables_dir), new_output_dir(spark, "key_sorted_cells"))
     return copy.select(hex_upper("row_key").alias("row_key"), "family", hex_upper("qualifier").alias("qualifier"),
                        hex_upper("value").alias("value"), "cell_ts")
 
 
 def latency_result(spark: SparkSession, tables_dir: str, metric: str = LATENCY,
                    tags: dict | None = None, out_dir: str | None = None) -> DataFrame:
-    """All latency points of the edge host, delivered as the result folder ``out_dir`` and
-    read back."""
+    """All latency points of the edge host, delivered as the result folder ``out_dir``, which
+    must be new or empty, and read back."""
     points = series.query_series(data_cells(spark, tables_dir), uids(spark, tables_dir),
                                  metric, EDGE_TAGS if tags is None else tags)
-    return sinks.write_result(points, out_dir or output_dir(spark, "latency_result"), schema=SERIES_SCHEMA)
+    return sinks.write_result(points, out_dir or new_output_dir(spark, "latency_result"), schema=SERIES_SCHEMA)
 
 
 # ---------------------------------------------------------------------------
@@ -384,7 +405,7 @@ def edge_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     aligned = align.align_series(requests.answer_together(data_cells(spark, tables_dir), found))
     schema = T.StructType([T.StructField("ts_ms", T.LongType())] + [
         T.StructField(c, T.DoubleType()) for c in ("v1", "v2", "v3")])
-    return sinks.write_result(aligned, output_dir(spark, "edge_alignment"), schema=schema)
+    return sinks.write_result(aligned, new_output_dir(spark, "edge_alignment"), schema=schema)
 
 
 def latency_with_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -399,15 +420,15 @@ def latency_with_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edge_correlations(spark: SparkSession, tables_dir: str, tags: dict | None = None) -> DataFrame:
     """How strongly each two series of the edge host move together."""
     versions = _decodable_versions(spark, tables_dir)
-    names, small = decode.prepared_series_names(versions, uids(spark, tables_dir))
+    names = named_series(versions, uids(spark, tables_dir))
     for key, value in (EDGE_TAGS if tags is None else tags).items():
         names = names.where(F.col("tags").getItem(key) == value)
     # Versions of other hosts are dropped before the live-cell shuffle.
-    wanted = decode.attach_names(versions, names.select("series_key"), small, "left_semi")
-    points = decode.attach_names(decode.with_point(cellsrc.live_cells(wanted), "flags"), names, small)
-    found = align.correlate_series(points.select(F.col("series_key").alias("series"), "ts_ms", "value"))
+    wanted = with_series(versions, names, "left_semi")
+    points = with_series(decode.with_point(cellsrc.live_cells(wanted), "flags"), names)
+    found = align.correlate_series(points.select("series", "ts_ms", "value"))
     for side in ("a", "b"):
-        found = found.join(names.select(F.col("series_key").alias(side), F.col("metric").alias(f"metric_{side}"),
+        found = found.join(names.select(F.col("series").alias(side), F.col("metric").alias(f"metric_{side}"),
                                         F.col("tags").alias(f"tags_{side}")), side)
     return found.select("metric_a", "tags_a", "metric_b", "tags_b", "points", "correlation")
 
@@ -421,21 +442,17 @@ def answered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Answers to every valid request; invalid ones are written aside."""
     return requests.request_table_job(series_requests(spark, tables_dir),
                                       data_cells(spark, tables_dir), uids(spark, tables_dir),
-                                      output_dir(spark, "request_answers"))
+                                      new_output_dir(spark, "request_answers"))
 
 
 # ---------------------------------------------------------------------------
 # Points table and catalog
 # ---------------------------------------------------------------------------
 
-def points_table_dir(spark: SparkSession) -> str:
-    return output_dir(spark, "points_table")
-
-
 def exported_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Decode the whole export into the day-partitioned points table, quarantine aside."""
     return points_table.export_to_points(data_cells(spark, tables_dir), uids(spark, tables_dir),
-                                         points_table_dir(spark))
+                                         new_output_dir(spark, "points_table"))
 
 
 def stored_points(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -443,8 +460,11 @@ def stored_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     they are now."""
     data, names = data_cells(spark, tables_dir), uid_cells(spark, tables_dir)
     files = "\n".join(sinks.file_versions(spark, [*data.inputFiles(), *names.inputFiles()]))
-    folder = output_dir(spark, f"points_by_source/{hashlib.sha1(files.encode()).hexdigest()[:16]}")
-    if sinks.latest_run(spark, folder) is None:
+    source = output_dir(spark, f"points_by_source/{hashlib.sha1(files.encode()).hexdigest()[:16]}")
+    # An export that was stopped half-way stays where it is, and the next folder is tried.
+    folder = next(f for f in (f"{source}/{attempt}" for attempt in itertools.count())
+                  if sinks.is_complete(spark, f) or not sinks.path_exists(spark, f))
+    if not sinks.is_complete(spark, folder):
         points_table.export_to_points(data, uids(spark, tables_dir), folder)
     return points_table.read_points_table(spark, folder)
 
@@ -487,7 +507,7 @@ def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, minimum, maximum and sum of every series and hour, written by UTC day."""
     rolled = rollup.hourly_rollup(data_cells(spark, tables_dir), uids(spark, tables_dir))
     by_day = rolled.withColumn("day", utc_day("hour_ms")).hint("rebalance", "day")
-    return sinks.write_result(by_day, output_dir(spark, "hourly_series"), partition_by=["day"]).drop("day")
+    return sinks.write_result(by_day, new_output_dir(spark, "hourly_series"), partition_by=["day"]).drop("day")
 
 
 def stored_latency_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -497,7 +517,7 @@ def stored_latency_medians(spark: SparkSession, tables_dir: str) -> DataFrame:
     cells = rollup.hourly_medians(data_cells(spark, tables_dir), names,
                                   series.resolve_request(names, WEB_LATENCY).metric_uid,
                                   series.resolve_request(names, WEB_LATENCY_MEDIAN).metric_uid)
-    stored = sinks.write_result(cells, output_dir(spark, "latency_medians"), schema=exports.DATA_CELLS_SCHEMA)
+    stored = sinks.write_result(cells, new_output_dir(spark, "latency_medians"), schema=exports.DATA_CELLS_SCHEMA)
     return cellsrc.cells_as_hex(stored).drop("cell_ts")
 
 
@@ -506,6 +526,82 @@ def traffic_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rollup.counter_rates(data_cells(spark, tables_dir), uids(spark, tables_dir), BYTE_COUNTERS)
 
 
+def daily_series_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 95th and 99th percentile of every series and day, answered from hourly summaries
+    that are written first and that longer spans can merge too."""
+    stored = series_points(data_cells(spark, tables_dir), uids(spark, tables_dir))
+    hours = sinks.write_result(stored.named(rollup.quantile_summaries(stored.points)),
+                               new_output_dir(spark, "quantile_summaries"))
+    days = rollup.daily_quantiles(hours.withColumn("tags", F.array_sort(F.map_entries("tags"))), ["metric", "tags"],
+                                  {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+    return days.withColumn("tags", F.map_from_entries("tags"))
+
+
+def points_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points and hosts for every combination of data centre, environment and service, with all
+    subtotals."""
+    cube = rollup.tag_cube(series_points(data_cells(spark, tables_dir), uids(spark, tables_dir)), ["dc", "env", "svc"])
+    return cube.select("dc", "env", "svc", "dc_total", "env_total", "svc_total", "points", "hosts")
+
+
+# ---------------------------------------------------------------------------
+# Incidents and baselines
+# ---------------------------------------------------------------------------
+
+def host_activity_in_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every silence of a series over half an hour, with what its host's other series sent
+    meanwhile: none means that the whole host was down."""
+    stored = series_points(data_cells(spark, tables_dir), uids(spark, tables_dir))
+    hosts = stored.series.select("series", F.col("tags")["host"].alias("host"))
+    return stored.named(incidents.activity_in_silences(stored.points, hosts))
+
+
+def overload_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches in which an error ratio or a CPU load stayed above half."""
+    stored = series_points(data_cells(spark, tables_dir), uids(spark, tables_dir), LOAD_METRICS)
+    return stored.named(incidents.threshold_episodes(stored.points, LOAD_LIMIT))
+
+
+def latency_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When the latency of each series moved to another level for good."""
+    stored = series_points(data_cells(spark, tables_dir), uids(spark, tables_dir), LATENCIES)
+    return stored.named(baselines.change_points(stored.points))
+
+
+def unusual_latencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latencies far from what is usual for their series at that hour of the week."""
+    stored = series_points(data_cells(spark, tables_dir), uids(spark, tables_dir), LATENCIES)
+    return stored.named(baselines.seasonal_outliers(stored.points))
+
+
+def series_moving_alike(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 series that at some time moved most like a stretch of the edge host's latency."""
+    stored = series_points(data_cells(spark, tables_dir), uids(spark, tables_dir))
+    same_tags = F.size("tags") == len(SHAPE_TAGS)
+    for key, value in SHAPE_TAGS.items():
+        same_tags = same_tags & (F.col("tags")[key] == value)
+    pattern = stored.series.where((F.col("metric") == LATENCY) & same_tags).first()
+    return stored.named(shapes.similar_shapes(stored.points, pattern.series if pattern else -1, to_epoch_ms(SHAPE_START)))
+
+
+# ---------------------------------------------------------------------------
+# Upkeep of the store
+# ---------------------------------------------------------------------------
+
+def export_differences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells on which the cell export and the row export disagree."""
+    found = cellsrc.diff_exports(data_cells(spark, tables_dir), row_cells(spark, tables_dir))
+    return _hex_uid(found, *found.columns)
+
+
+def compacted_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One compacted cell for each stored hour, written with delete markers for the cells it
+    replaces as an export that can be loaded; the compacted cells are returned."""
+    changes = sinks.write_result(compacted.compact_hours(data_cells(spark, tables_dir)),
+                                 new_output_dir(spark, "compacted_hours"), schema=exports.DATA_CELLS_SCHEMA)
+    return cellsrc.cells_as_hex(changes.where("value is not null")).drop("cell_ts")
+
+
 def dropped_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag pairs of the request table that the dictionary doesn't know, each of which
     widens its request."""
@@ -533,9 +629,22 @@ def cell_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return streamcells.read_cell_stream(spark, table_path(tables_dir, "data_cells"))
 
 
+def _stream_dirs(spark: SparkSession, tables_dir: str, job: str, request: object = None) -> tuple[str, str]:
+    sources = [table_path(tables_dir, name) for name in ("data_cells", "uid_cells")]
+    return streamcells.stream_dirs(spark, job, sources, request)
+
+
+def silence_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """An alert when a series stops reporting for more than an hour and one when it returns,
+    from the cell stream, once caught up."""
+    sink, checkpoint = _stream_dirs(spark, tables_dir, "silence_alerts")
+    stream = streamcells.read_export_stream(spark, table_path(tables_dir, "data_cells"))
+    return alerts.silent_series_alerts(stream, uids(spark, tables_dir), sink, checkpoint)
+
+
 def streamed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The points table kept current from the cell stream, once caught up."""
-    sink, checkpoint = streamcells.stream_dirs(spark, "streamed_points", tables_dir)
+    sink, checkpoint = _stream_dirs(spark, tables_dir, "streamed_points")
     stream = cell_stream(spark, tables_dir).where(decode.identity_is_well_formed())
     return streamseries.stream_decode_cells(stream, uids(spark, tables_dir), sink, checkpoint)
 
@@ -543,13 +652,13 @@ def streamed_points(spark: SparkSession, tables_dir: str) -> DataFrame:
 def streamed_edge_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edge latency request kept current from the cell stream, once caught up."""
     req = series.resolve_request(uids(spark, tables_dir), LATENCY, EDGE_TAGS, *LATENCY_WINDOW)
-    sink, checkpoint = streamcells.stream_dirs(spark, "streamed_edge_latency", tables_dir, req)
+    sink, checkpoint = _stream_dirs(spark, tables_dir, "streamed_edge_latency", req)
     return streamseries.stream_series_query(cell_stream(spark, tables_dir), req, sink, checkpoint)
 
 
 def streamed_edge_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The edge alignment kept current from the cell stream, once caught up."""
     reqs = edge_requests(uids(spark, tables_dir))
-    sink, checkpoint = streamcells.stream_dirs(spark, "streamed_edge_alignment", tables_dir, reqs)
+    sink, checkpoint = _stream_dirs(spark, tables_dir, "streamed_edge_alignment", reqs)
     return streamseries.stream_align_series(cell_stream(spark, tables_dir), reqs, sink, checkpoint)
 

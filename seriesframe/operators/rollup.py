@@ -2,61 +2,41 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesframe.functions.binary import float32_bytes
 from seriesframe.functions.keys import MAX_UNSIGNED_32, key_in_range, key_series, metric_key_range, series_tag_pairs
-from seriesframe.operators.compacted import compacted_points
 from seriesframe.operators.decode import prepared_series_names, with_point
+from seriesframe.operators.points import (
+    HOUR_MS,
+    SeriesPoints,
+    bucket_start,
+    greatest_per_time,
+    is_finite,
+    series_points,
+    with_previous,
+)
 from seriesframe.sources.cells import live_cells
 from seriesframe.sources.exports import data_versions
 
-HOUR_MS = 3_600_000
-
-
-def _bucket(width_ms: int):
-    """Start of the bucket that holds ``ts_ms``, counted from the epoch."""
-    return F.col("ts_ms") - F.pmod("ts_ms", F.lit(width_ms))
-
 
 def downsample(points: DataFrame, width_ms: int) -> DataFrame:
     """``bucket_ms, points, min_value, max_value, mean_value`` per time bucket that holds a
     point.  NaN values don't count, so a bucket with nothing else has no row."""
-    return (points.where(~F.isnan("value")).groupBy(_bucket(width_ms).alias("bucket_ms"))
+    return (points.where(~F.isnan("value")).groupBy(bucket_start(width_ms).alias("bucket_ms"))
             .agg(F.count("*").alias("points"), F.min("value").alias("min_value"),
                  F.max("value").alias("max_value"), F.avg("value").alias("mean_value")))
 
 
-def _all_points(versions: DataFrame) -> DataFrame:
-    """``series_key, ts_ms, value`` of every live point, read by flags, in cells of its own
-    or in compacted ones."""
-    live = live_cells(versions)
-    single = with_point(live, "flags").select("row_key", "ts_ms", "value")
-    return single.unionByName(compacted_points(live)).select(key_series("row_key").alias("series_key"), "ts_ms", "value")
-
-
 def hourly_rollup(data_cells: DataFrame, uids: DataFrame) -> DataFrame:
     """``metric, tags, hour_ms, points, min_value, max_value, sum_value`` per series and UTC
-    hour of the points' own times.  NaN values don't count.
-
-    Points are summed up by series key before names are joined, so the join is small.
-    """
-    versions = data_versions(data_cells)
-    names, small = prepared_series_names(versions, uids)
-    hours = (_all_points(versions).where(~F.isnan("value"))
-             .groupBy("series_key", _bucket(HOUR_MS).alias("hour_ms"))
-             .agg(F.count("*").alias("n"), F.min("value").alias("low"), F.max("value").alias("high"),
-                  F.sum("value").alias("total")))
-    # Two UIDs may share a name, and then their series are one.
-    named = hours.join(F.broadcast(names) if small else names, "series_key").withColumn(
-        "tags", F.array_sort(F.map_entries("tags")))
-    return (named.groupBy("metric", "tags", "hour_ms")
-            .agg(F.sum("n").alias("points"), F.min("low").alias("min_value"), F.max("high").alias("max_value"),
-                 F.sum("total").alias("sum_value"))
-            .withColumn("tags", F.map_from_entries("tags")))
+    hour of the points' own times.  NaN values don't count."""
+    stored = series_points(data_cells, uids)
+    return stored.named(
+        stored.points.where(~F.isnan("value")).groupBy("series", bucket_start(HOUR_MS).alias("hour_ms"))
+        .agg(F.count("*").alias("points"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+             F.sum("value").alias("sum_value")))
 
 
 def counter_rates(data_cells: DataFrame, uids: DataFrame, metrics) -> DataFrame:
@@ -66,20 +46,45 @@ def counter_rates(data_cells: DataFrame, uids: DataFrame, metrics) -> DataFrame:
     don't.  A value below the one before means that the counter restarted: that point has
     no row and the next is measured from it.
     """
-    found = uids.where((F.col("kind") == "metrics") & F.col("name").isin(*metrics)).select("uid").distinct().collect()
-    wanted = reduce(lambda a, b: a | b, [key_in_range("row_key", *metric_key_range(bytes(r["uid"]))) for r in found],
-                    F.lit(False))
-    versions = data_versions(data_cells).where(wanted)
-    names, small = prepared_series_names(versions, uids)
-    finite = ~F.isnan("value") & (F.abs("value") != float("inf"))
-    points = (_all_points(versions).where(finite).join(F.broadcast(names) if small else names, "series_key")
-              .withColumn("tags", F.array_sort(F.map_entries("tags")))
-              .groupBy("metric", "tags", "ts_ms").agg(F.max("value").alias("value")))
-    before = Window.partitionBy("metric", "tags").orderBy("ts_ms")
-    risen = F.col("value") - F.lag("value").over(before)
-    seconds = (F.col("ts_ms") - F.lag("ts_ms").over(before)) / 1000
-    return (points.withColumn("risen", risen).withColumn("rate", F.col("risen") / seconds).where("risen >= 0")
-            .select("metric", F.map_from_entries("tags").alias("tags"), "ts_ms", "rate"))
+    stored = series_points(data_cells, uids, metrics)
+    rising = with_previous(greatest_per_time(stored.points.where(is_finite()))).where("value >= before.value")
+    seconds = (F.col("ts_ms") - F.col("before.ts_ms")) / 1000
+    return stored.named(rising.select("series", "ts_ms", ((F.col("value") - F.col("before.value")) / seconds).alias("rate")))
+
+
+# Compression of the hourly summaries: quantiles are off by about 0.1 % of the ranks.
+SUMMARY_SIZE = 4000
+
+
+def quantile_summaries(points: DataFrame) -> DataFrame:
+    """``series, hour_ms, points, summary`` per series and UTC hour: a sketch of the values that
+    longer spans can merge.  NaN values don't count."""
+    return (points.where(~F.isnan("value")).groupBy("series", bucket_start(HOUR_MS).alias("hour_ms"))
+            .agg(F.count("*").alias("points"), F.kll_sketch_agg_double("value", F.lit(SUMMARY_SIZE)).alias("summary")))
+
+
+def daily_quantiles(summaries: DataFrame, keys: list[str], quantiles: dict[str, float]) -> DataFrame:
+    """Quantiles of each UTC day from hourly ``summaries``: ``keys, day_ms, points`` and one
+    column per quantile, each one of the day's values."""
+    day = (F.col("hour_ms") - F.pmod("hour_ms", F.lit(24 * HOUR_MS))).alias("day_ms")
+    merged = summaries.groupBy(*keys, day).agg(
+        F.sum("points").alias("points"), F.kll_merge_agg_double("summary", F.lit(SUMMARY_SIZE)).alias("summary"))
+    return merged.select(*keys, "day_ms", "points", *(
+        F.kll_sketch_get_quantile_double("summary", F.lit(q)).alias(name) for name, q in quantiles.items()))
+
+
+def tag_cube(stored: SeriesPoints, tags: list[str], counted: str = "host") -> DataFrame:
+    """Points and different ``counted`` values for every combination of ``tags``, subtotals
+    included: the tags, ``<tag>_total`` for each, ``points`` and ``<counted>s``.
+
+    A totalled tag is null with ``<tag>_total`` true; a series without the tag has null there
+    too, but false.  Points are counted per series first, so the cube is built from few rows.
+    """
+    sizes = stored.named(stored.points.groupBy("series").agg(F.count("*").alias("n")))
+    values = sizes.select(*(F.col("tags")[t].alias(t) for t in tags), F.col("tags")[counted].alias("_counted"), "n")
+    return values.cube(*tags).agg(
+        *((F.grouping(t) == 1).alias(f"{t}_total") for t in tags),
+        F.sum("n").alias("points"), F.count_distinct("_counted").alias(f"{counted}s"))
 
 
 # Qualifier of a point at the start of its hour that holds a 4-byte float.
@@ -97,7 +102,7 @@ def hourly_medians(data_cells: DataFrame, uids: DataFrame, metric_uid: bytes, me
     names, small = prepared_series_names(versions, uids)
     pairs = F.array_join(F.transform(F.array_sort(series_tag_pairs("series_key")), lambda p: F.hex(p)), "")
     tags = names.select("series_key", pairs.alias("pairs"))
-    start = (_bucket(HOUR_MS) / 1000).cast("long")
+    start = (bucket_start(HOUR_MS) / 1000).cast("long")
     medians = (with_point(live_cells(versions)).where(~F.isnan("value"))
                .select(key_series("row_key").alias("series_key"), start.alias("start"), "value")
                .join(F.broadcast(tags) if small else tags, "series_key").where(F.col("start") <= MAX_UNSIGNED_32)

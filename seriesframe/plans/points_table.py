@@ -4,8 +4,8 @@
 aggregation, decoded, named through a broadcast series-name table, and written
 once as a single table with two parts::
 
-    <out>/<run id>/part=points/day=YYYY-MM-DD/...   metric, tags, ts_ms, value
-    <out>/<run id>/part=quarantine/...              row_key, qualifier, value (hex), reason
+    <out>/part=points/day=YYYY-MM-DD/...   metric, tags, ts_ms, value
+    <out>/part=quarantine/...              row_key, qualifier, value (hex), reason
 
 Before the write the rows are rebalanced on ``(part, day)``: one shuffle by day
 whose oversized partitions adaptive execution splits (a hot series on one day
@@ -13,10 +13,7 @@ lands in several files) and whose small ones it merges, so each task writes one
 or a few day folders and files come out near the advisory size, without the extra
 pass over the input that range partitioning's sampling would cost.  Inside each
 file rows are sorted by metric and time, so readers prune days by folder and
-metrics by row-group statistics.  Each run goes to its own folder and becomes
-visible only when it is logged as committed (see :mod:`seriesframe.sources.sinks`),
-so a rerun after a stop replaces the table for readers and never mixes rows of
-two runs.
+metrics by row-group statistics.
 """
 
 from __future__ import annotations
@@ -36,7 +33,7 @@ from seriesframe.operators.decode import (
 )
 from seriesframe.sources.cells import live_cells, row_export_versions
 from seriesframe.sources.exports import data_versions
-from seriesframe.sources.sinks import commit_run, new_run_id, read_result, run_path
+from seriesframe.sources.sinks import read_part, write_result
 
 POINTS_PART = "points"
 QUARANTINE_PART = "quarantine"
@@ -61,15 +58,14 @@ MALFORMED = "malformed"
 UNNAMED = "unnamed"
 
 
-def classified_cells(data_cells: DataFrame, uids: DataFrame, typing: str = "length",
-                     layout: str = "hash") -> DataFrame:
+def classified_cells(data_cells: DataFrame, uids: DataFrame, typing: str = "length") -> DataFrame:
     """Every live cell of the export with its point or the reason it cannot be one.
 
     Columns: ``reason`` (null for a good point), ``metric, tags, ts_ms, value`` of
     good points, and ``row_key, qualifier, cell_value`` as hex.
     """
     versions = data_versions(data_cells)
-    live = live_cells(versions, layout=layout)
+    live = live_cells(versions)
     names, small = prepared_series_names(versions, uids)
     ok = cell_is_well_formed(typing)
     cells = (
@@ -93,10 +89,10 @@ def classified_cells(data_cells: DataFrame, uids: DataFrame, typing: str = "leng
 def export_to_points(data_cells: DataFrame, uids: DataFrame, out_dir: str,
                      typing: str = "length") -> DataFrame:
     """Decode the whole export into ``part=points`` (by UTC day) and set
-    undecodable and unnamed live cells aside in ``part=quarantine``, both in a new run of ``out_dir``.
+    undecodable and unnamed live cells aside in ``part=quarantine``, both in the new or empty
+    folder ``out_dir``.
 
     Deleted cells appear nowhere; points from bad clocks keep their decoded times.
-    A rerun, also after a stop, replaces earlier output for readers without duplicates.
     Returns the points part read back: ``metric, tags, ts_ms, value``.
     """
     cells = classified_cells(data_cells, uids, typing)
@@ -111,20 +107,18 @@ def export_to_points(data_cells: DataFrame, uids: DataFrame, out_dir: str,
         .sortWithinPartitions("part", "day", "metric", "ts_ms")
     )
     spark = data_cells.sparkSession
-    run = new_run_id(spark, out_dir)
-    out.write.mode("errorifexists").partitionBy("part", "day").parquet(run_path(out_dir, run))
-    commit_run(spark, out_dir, run)
+    write_result(out, out_dir, partition_by=["part", "day"])
     return read_points_table(spark, out_dir).select("metric", "tags", "ts_ms", "value")
 
 
 def read_points_table(spark, out_dir: str) -> DataFrame:
-    """The points part of the newest committed run, with its ``day`` partition column."""
-    return read_result(spark, out_dir, POINTS_SCHEMA, subfolder=f"part={POINTS_PART}")
+    """The points part of an exported table, with its ``day`` partition column."""
+    return read_part(spark, f"{out_dir}/part={POINTS_PART}", POINTS_SCHEMA)
 
 
 def read_quarantine(spark, out_dir: str) -> DataFrame:
-    """The quarantined cells of the newest committed run."""
-    return read_result(spark, out_dir, QUARANTINE_SCHEMA, subfolder=f"part={QUARANTINE_PART}")
+    """The quarantined cells of an exported table."""
+    return read_part(spark, f"{out_dir}/part={QUARANTINE_PART}", QUARANTINE_SCHEMA)
 
 
 def decode_row_export(row_cells: DataFrame, uids: DataFrame, typing: str = "length") -> DataFrame:

@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesframe.config import broadcast_if_small, materialize
 from seriesframe.sources.exports import VERSION_COLUMNS, data_versions
 
 # Source priorities when exports are merged: at equal cell_ts the higher one wins.
@@ -26,22 +27,13 @@ CELL_EXPORT_PRIORITY = 0
 ROW_EXPORT_PRIORITY = 1
 
 
-def live_cells(versions: DataFrame, layout: str = "hash",
-               num_partitions: int | None = None) -> DataFrame:
+def live_cells(versions: DataFrame) -> DataFrame:
     """The live version of every cell: ``row_key, qualifier, value, cell_ts`` (binary).
 
     ``versions`` has the version columns and optionally a ``priority`` column.
-    ``layout='range'`` range-partitions the cells by key before aggregating, which
-    costs a sampling pass but leaves rows of one metric and hour together and
-    splits a hot row key across tasks; the default hashes on the cell.
     """
     if "priority" not in versions.columns:
         versions = versions.withColumn("priority", F.lit(CELL_EXPORT_PRIORITY))
-    if layout == "range":
-        n = num_partitions or int(versions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        versions = versions.repartitionByRange(n, "row_key", "qualifier")
-    elif layout != "hash":
-        raise ValueError(f"unknown layout {layout!r}")
     newest = F.max(F.struct(
         F.col("cell_ts"),
         F.col("priority"),
@@ -57,9 +49,9 @@ def live_cells(versions: DataFrame, layout: str = "hash",
     )
 
 
-def scan_cells(data_cells: DataFrame, layout: str = "hash") -> DataFrame:
+def scan_cells(data_cells: DataFrame) -> DataFrame:
     """Live cells of the cell export (family ``t``), versions and deletes applied."""
-    return live_cells(data_versions(data_cells), layout=layout)
+    return live_cells(data_versions(data_cells))
 
 
 def row_export_versions(row_cells: DataFrame, distinct: bool = True) -> DataFrame:
@@ -105,11 +97,33 @@ def merge_versions(data_cells: DataFrame, row_cells: DataFrame) -> DataFrame:
     return cells.unionByName(rows)
 
 
-def merge_exports(data_cells: DataFrame, row_cells: DataFrame, layout: str = "hash") -> DataFrame:
+def merge_exports(data_cells: DataFrame, row_cells: DataFrame) -> DataFrame:
     """One live-cell table from both exports: newest version wins, deletes apply across
     the pool, and at an equal ``cell_ts`` the row export's version wins.  A cell missing
     from one export keeps the other's versions."""
-    return live_cells(merge_versions(data_cells, row_cells), layout=layout)
+    return live_cells(merge_versions(data_cells, row_cells))
+
+
+def diff_exports(data_cells: DataFrame, row_cells: DataFrame) -> DataFrame:
+    """Cells on which the two exports disagree: ``row_key, qualifier, data_value, row_value``.
+
+    Live cells are found in each export by itself.  A value is null where the cell isn't live.
+    Only row keys that both exports hold are compared; the others are dropped before the cells
+    are shuffled, once for both exports.
+    """
+    versions = data_versions(data_cells)
+    shared = broadcast_if_small(materialize(
+        versions.select("row_key").distinct().join(row_cells.select("row_key").distinct(), "row_key", "left_semi")))
+    both = merge_versions(data_cells, row_cells).join(shared, "row_key", "left_semi")
+
+    def live_value(priority: int):
+        newest = F.max(F.when(F.col("priority") == priority, F.struct(
+            "cell_ts", F.col("value").isNull().alias("is_delete"), "value")))
+        return newest["value"]
+
+    return (both.groupBy("row_key", "qualifier").agg(live_value(CELL_EXPORT_PRIORITY).alias("data_value"),
+                                                     live_value(ROW_EXPORT_PRIORITY).alias("row_value"))
+            .where(~F.col("data_value").eqNullSafe(F.col("row_value"))))
 
 
 def cells_as_hex(cells: DataFrame) -> DataFrame:

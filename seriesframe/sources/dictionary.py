@@ -35,7 +35,7 @@ def scan_uid_table(uid_cells: DataFrame) -> DataFrame:
                & (F.length("value") == 3))
         .select(
             F.col("qualifier").cast("string").alias("kind"),
-            F.decode(F.col("row_key"), "UTF-8").alias("name"),
+            F.col("row_key").cast("string").alias("name"),
             F.col("value").alias("uid"),
             F.col("row_key").alias("name_key"),
         )

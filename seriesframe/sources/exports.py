@@ -98,8 +98,8 @@ def data_versions(data_cells: DataFrame) -> DataFrame:
 
 def key_sorted_export(data_cells: DataFrame, out_dir: str, partitions: int | None = None,
                       row_group_bytes: int | None = None) -> DataFrame:
-    """Write the cell export again, range-partitioned and sorted by ``row_key``, as a
-    new run of the result folder ``out_dir``, and return it read back.
+    """Write the cell export again, range-partitioned and sorted by ``row_key``, into the
+    new or empty folder ``out_dir``, and return it read back.
 
     Row keys start with the metric UID and then the base time, so in a key-sorted
     copy every metric and hour occupies a contiguous run of row groups, and the

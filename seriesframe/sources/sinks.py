@@ -1,38 +1,17 @@
-"""Delivering results as tables other jobs can read back.
+"""Delivering results as plain Parquet folders that any reader can read.
 
-A result folder holds one subfolder per run, ``<path>/<run_id>``, and a commit log, ``<path>/_commits``, with one empty marker file per finished run.  A write
-first puts the whole run under its own subfolder through Spark's file commit
-protocol, then creates the run's marker.  Readers take the newest marked run, so:
-
-* a rerun replaces the earlier result for every reader, without deleting anything;
-* a run that fails or is stopped before its commit record is never read;
-* a rerun with the same input reads back the same rows.
-
-Run ids count up from 1, so the newest run is the greatest id whatever the clocks
-of the machines say.  A run's own folder (:func:`latest_path`) is plain Parquet for any
-reader.  The library deletes nothing: old runs stay until an operator removes them.
+A result goes into a folder that is new or empty, and the library never deletes or replaces a
+folder: each run of a ready-made job has a folder of its own (see
+:func:`seriesframe.config.new_output_dir`).  Spark puts a ``_SUCCESS`` file into it once all of
+the result is there, which tells a finished folder from one that a stopped run left behind.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-COMMITS = "_commits"
-# Run ids: 20 digits of the run's number, a dash, 12 hex digits.
-RUN_ID = re.compile(r"[0-9]{20}-[0-9a-f]{12}")
-
-
-def new_run_id(spark: SparkSession, path: str) -> str:
-    last = latest_run(spark, path)
-    return f"{int(last[:20]) + 1 if last else 1:020d}-{uuid.uuid4().hex[:12]}"
-
-
-def run_path(path: str, run: str) -> str:
-    return f"{path.rstrip('/')}/{run}"
+from seriesframe.errors import FolderInUseError
 
 
 def _fs(spark: SparkSession, path: str):
@@ -41,61 +20,39 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def commit_run(spark: SparkSession, path: str, run: str) -> None:
-    """Mark ``run`` as finished in the folder's commit log, making it the one readers see."""
-    fs, marker = _fs(spark, f"{path.rstrip('/')}/{COMMITS}/{run}")
-    fs.create(marker, False).close()
-
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _fs(spark, path)
+    return fs.exists(hpath)
 
-def latest_run(spark: SparkSession, path: str) -> str | None:
-    """Id of the newest committed run of a result folder, or None if it has none.
 
-    The log holds one small marker per run, listed by the driver in one call.
-    """
-    fs, log = _fs(spark, f"{path.rstrip('/')}/{COMMITS}")
-    if not fs.exists(log):
-        return None
-    names = [status.getPath().getName() for status in fs.listStatus(log)]
-    runs = [n for n in names if RUN_ID.fullmatch(n)]
-    return max(runs) if runs else None
+def is_complete(spark: SparkSession, path: str) -> bool:
+    """Whether a write into the folder has finished."""
+    return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_result(df: DataFrame, path: str, fmt: str = "parquet",
-                 partition_by: list[str] | None = None,
+def write_result(df: DataFrame, path: str, partition_by: list[str] | None = None,
                  schema: T.StructType | None = None, options: dict[str, str] | None = None) -> DataFrame:
-    """Write ``df`` as a new run of the result folder ``path`` and return this run read
-    back.  Readers of the folder see only this run from now on.
+    """Write ``df`` as Parquet into the folder ``path`` and return it read back.
 
-    ``schema`` fixes the read-back types (partition columns included) instead of
-    inferring them from folder names.
+    A folder that holds anything is refused with :class:`FolderInUseError`.  ``schema`` fixes the
+    read-back types (partition columns included) instead of inferring them from folder names.
     """
     spark = df.sparkSession
-    run = new_run_id(spark, path)
-    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
+    fs, folder = _fs(spark, path)
+    if fs.exists(folder) and len(fs.listStatus(folder)):
+        raise FolderInUseError(path)
+    writer = df.write.mode("append").options(**(options or {}))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(run_path(path, run))
-    commit_run(spark, path, run)
-    return spark.read.format(fmt).schema(schema if schema is not None else df.schema).load(run_path(path, run))
-
+    writer.parquet(path)
+    return spark.read.schema(schema if schema is not None else df.schema).parquet(path)
 
-def latest_path(spark: SparkSession, path: str) -> str | None:
-    """Folder of the newest committed run, which any Parquet reader can read."""
-    run = latest_run(spark, path)
-    return None if run is None else run_path(path, run)
 
-
-def read_result(spark: SparkSession, path: str, schema: T.StructType,
-                fmt: str = "parquet", subfolder: str | None = None) -> DataFrame:
-    """The newest committed run of a result folder (optionally one subfolder of it);
-    an empty table with ``schema`` when nothing was committed yet."""
-    newest = latest_path(spark, path)
-    if newest is None:
-        return spark.createDataFrame([], schema)
-    target = newest if subfolder is None else f"{newest}/{subfolder}"
-    if not path_exists(spark, target):
+def read_part(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """One part of a result folder; an empty table when the result had no rows for it."""
+    if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).schema(schema).load(target)
+    return spark.read.schema(schema).parquet(path)
 
 
 def file_versions(spark: SparkSession, files: list[str]) -> list[str]:
@@ -109,6 +66,9 @@ def file_versions(spark: SparkSession, files: list[str]) -> list[str]:
     return found
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
+def source_version(spark: SparkSession, path: str) -> str:
+    """``path`` in full, and if it is a single file also its length and time of change."""
     fs, hpath = _fs(spark, path)
-    return fs.exists(hpath)
+    status = fs.getFileStatus(hpath)
+    place = str(status.getPath())
+    return f"{place} {status.getLen()} {status.getModificationTime()}" if status.isFile() else place

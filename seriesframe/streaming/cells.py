@@ -3,24 +3,18 @@
 The live version of a cell is the newest of all its versions (see
 :mod:`seriesframe.sources.cells`), and the newest of several newest versions is the
 newest of all.  So each micro-batch is reduced to its newest version per cell, decoded,
-and appended to a log, ``<sink>/log/batch=<id>``; readers take the newest row per cell.
+and appended to a log, ``<sink>/log``; readers take the newest row per cell.
 The stream itself keeps no state, however many cells the store holds.
 
 Late versions are never dropped: a late older version loses against the newer row.  A
 delete marker stays in the log as a row without a point, so that a version older than the
 marker stays hidden when it arrives after it.  A batch replayed after a failure logs the
-same rows again, which changes nothing.
-
-So that reading doesn't go through an ever longer log, the log is folded once enough
-batches have gathered: the newest row of every cell is written as a snapshot (a result
-folder, see :mod:`seriesframe.sources.sinks`), delete markers included, and readers combine
-the newest snapshot with the log folders of later batches only.
+same rows again, which changes nothing.  The log never holds more rows than the source.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,14 +25,11 @@ from seriesframe.config import output_dir
 from seriesframe.functions.keys import cell_ts_ms
 from seriesframe.operators.decode import attach_names, cell_is_well_formed, point_value, prepared_series_names
 from seriesframe.sources.exports import DATA_CELLS_SCHEMA, data_versions
-from seriesframe.sources.sinks import latest_path, path_exists, write_result
+from seriesframe.sources.sinks import read_part, source_version
 
 # Version of the log layout; a new layout starts new stream folders instead of reading
 # rows of another shape.
-LOG_LAYOUT = 5
-
-# Batches logged after the newest snapshot before the log is folded again.
-FOLD_AFTER_BATCHES = 8
+LOG_LAYOUT = 6
 
 # The newest version of a cell, and its point.  ``ts_ms`` is null where that version is a
 # delete marker or gives no point.
@@ -54,13 +45,12 @@ LOG_SCHEMA = T.StructType([
     T.StructField("tags", T.MapType(T.StringType(), T.StringType())),
     T.StructField("ts_ms", T.LongType()),
     T.StructField("value", T.DoubleType()),
-    T.StructField("batch", T.LongType()),
 ])
 
 
-def read_cell_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
-                     fmt: str = "parquet") -> DataFrame:
-    """The cell export as a stream of versions (family ``t``), files taken in order.
+def read_export_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                       fmt: str = "parquet") -> DataFrame:
+    """The cell export as a stream, files taken in order.
 
     ``path`` is a folder that new export files land in, or a single file, which is
     then streamed as the only matching file of its folder.
@@ -72,7 +62,13 @@ def read_cell_stream(spark: SparkSession, path: str, max_files_per_trigger: int
         folder, name = path.rstrip("/").rsplit("/", 1)
         reader = reader.option("pathGlobFilter", name)
         path = folder
-    return data_versions(reader.load(path))
+    return reader.load(path)
+
+
+def read_cell_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                     fmt: str = "parquet") -> DataFrame:
+    """The versions (family ``t``) of the cell export as a stream."""
+    return data_versions(read_export_stream(spark, path, max_files_per_trigger, fmt))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -111,76 +107,31 @@ def start_point_upserts(versions: DataFrame, sink_dir: str, checkpoint_dir: str,
     until stopped.
     """
     def log(batch: DataFrame, batch_id: int) -> None:
-        rows = newest_points(batch, uids).withColumn("batch", F.lit(batch_id).cast("long"))
-        rows.write.mode("append").partitionBy("batch").parquet(f"{sink_dir}/log")
+        newest_points(batch, uids).write.mode("append").parquet(f"{sink_dir}/log")
 
     writer = versions.writeStream.option("checkpointLocation", checkpoint_dir).foreachBatch(log)
     trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
     return writer.trigger(**trigger).start()
 
 
-def _batches(spark: SparkSession, folder: str) -> list[int]:
-    """Numbers ``n`` of the ``batch=<n>`` subfolders of ``folder`` (one listing call)."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return []
-    names = [status.getPath().getName() for status in fs.listStatus(hpath)]
-    return [int(n[len("batch="):]) for n in names if n.startswith("batch=")]
-
-
-def _snapshot(spark: SparkSession, sink_dir: str) -> tuple[str | None, int]:
-    """Folder and last folded batch of the newest snapshot, or ``(None, -1)``."""
-    folder = latest_path(spark, f"{sink_dir}/snapshots")
-    return (folder, max(_batches(spark, folder), default=-1)) if folder else (None, -1)
-
-
-def _newest_rows(spark: SparkSession, sink_dir: str, upto: int | None = None) -> DataFrame:
-    """The newest row of every cell, delete markers included, from the newest snapshot and
-    the later batches of the log, as far as batch ``upto``."""
-    folder, folded = _snapshot(spark, sink_dir)
-    rows = spark.createDataFrame([], LOG_SCHEMA)
-    if path_exists(spark, f"{sink_dir}/log"):
-        rows = spark.read.schema(LOG_SCHEMA).parquet(f"{sink_dir}/log").where(F.col("batch") > folded)
-        if upto is not None:
-            rows = rows.where(F.col("batch") <= upto)
-    if folder is not None:
-        rows = rows.unionByName(spark.read.schema(LOG_SCHEMA).parquet(folder))
-    point = F.struct("metric", "tags", "ts_ms", "value")
-    return (rows.groupBy("row_key", "qualifier")
-            .agg(F.max("version").alias("version"), F.max_by(point, "version").alias("point"))
-            .select("row_key", "qualifier", "version", "point.*"))
-
-
 def current_points(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The points the sink holds now, at most one per cell:
     ``row_key, qualifier, metric, tags, ts_ms, value``."""
-    return _newest_rows(spark, sink_dir).where("ts_ms is not null").drop("version")
+    point = F.struct("metric", "tags", "ts_ms", "value")
+    return (read_part(spark, f"{sink_dir}/log", LOG_SCHEMA).groupBy("row_key", "qualifier")
+            .agg(F.max_by(point, "version").alias("point"))
+            .select("row_key", "qualifier", "point.*").where("ts_ms is not null"))
 
 
-def fold_log(spark: SparkSession, sink_dir: str, min_batches: int = FOLD_AFTER_BATCHES) -> bool:
-    """Fold the log into a new snapshot when at least ``min_batches`` batches can be folded.
+def stream_dirs(spark: SparkSession, job: str, sources: list[str], request: object = None) -> tuple[str, str]:
+    """Sink and checkpoint folders of a streaming job, under the shared work folder.
 
-    The newest batch stays in the log, as it may still be written or replayed.  Returns
-    whether a snapshot was written.  Older snapshots and log folders stay until an operator
-    removes them.
+    They are keyed by the sources and the request, so neither two sources nor two requests share
+    state.  A folder that new files land in keeps its key.  A single file that is replaced under
+    its name is a new source, since a stream doesn't read a known name again.
     """
-    _, folded = _snapshot(spark, sink_dir)
-    later = sorted(b for b in _batches(spark, f"{sink_dir}/log") if b > folded)[:-1]
-    if len(later) < max(min_batches, 1):
-        return False
-    rows = _newest_rows(spark, sink_dir, later[-1]).withColumn("batch", F.lit(later[-1]).cast("long"))
-    write_result(rows, f"{sink_dir}/snapshots", partition_by=["batch"])
-    return True
-
-
-def stream_dirs(spark: SparkSession, job: str, source: str, request: object = None) -> tuple[str, str]:
-    """Sink and checkpoint folders of a streaming job over one source, under the shared
-    work folder.  Keyed by the source path and the request, so neither two sources nor two
-    requests share state.  A path with a scheme is taken as given."""
-    place = source if "://" in source else os.path.abspath(source)
-    digest = hashlib.sha1(f"{LOG_LAYOUT}:{place}:{request!r}".encode("utf-8")).hexdigest()[:12]
+    places = [source_version(spark, s) for s in sources]
+    digest = hashlib.sha1(f"{LOG_LAYOUT}:{places}:{request!r}".encode("utf-8")).hexdigest()[:12]
     base = output_dir(spark, f"{job}/{digest}")
     return f"{base}/sink", f"{base}/checkpoint"
 
@@ -189,5 +140,4 @@ def run_until_caught_up(versions: DataFrame, sink_dir: str, checkpoint_dir: str,
                         uids: DataFrame | None = None) -> DataFrame:
     """Process everything the source holds now, stop, and return the current points."""
     start_point_upserts(versions, sink_dir, checkpoint_dir, uids).awaitTermination()
-    fold_log(versions.sparkSession, sink_dir)
     return current_points(versions.sparkSession, sink_dir)

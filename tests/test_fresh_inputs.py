@@ -11,7 +11,7 @@ import shutil
 import pytest
 
 from seriesframe import jobs
-from seriesframe.errors import InvalidPatternError, InvalidRequestError
+from seriesframe.errors import FolderInUseError, InvalidPatternError, InvalidRequestError
 from seriesframe.operators import dictionary
 from seriesframe.plans import requests
 from seriesframe.sources import exports, sinks
@@ -79,9 +79,20 @@ def test_a_pattern_that_leaves_its_group_is_refused(spark, small_dir):
         dictionary.search_uid_names(jobs.uids(spark, small_dir), ["foo)|(?:.*"])
 
 
-def test_a_result_can_be_read_by_any_reader(spark, out_dir):
-    first = spark.createDataFrame([(1, 1.0)], "ts_ms long, value double")
-    sinks.write_result(first, out_dir)
-    returned = sinks.write_result(first.union(first), out_dir)
-    plain = spark.read.parquet(sinks.latest_path(spark, out_dir))
-    assert plain.columns == first.columns and plain.count() == returned.count() == 2
+def test_a_result_folder_is_plain_parquet_and_never_replaced(spark, out_dir):
+    rows = spark.createDataFrame([(1, 1.0), (1, 1.0)], "ts_ms long, value double")
+    returned = sinks.write_result(rows, out_dir)  # an empty folder
+    plain = spark.read.parquet(out_dir)
+    assert plain.columns == rows.columns and plain.count() == returned.count() == 2
+    with pytest.raises(FolderInUseError):
+        sinks.write_result(rows, out_dir)
+    assert spark.read.parquet(out_dir).count() == 2
+
+
+def test_a_stopped_export_is_not_read(spark, small_dir, out_dir):
+    whole = jobs.stored_points(spark, small_dir).count()
+    folder = jobs.output_dir(spark, "points_by_source")
+    for table in glob.glob(f"{folder}/*/0/_SUCCESS"):
+        os.rename(table, f"{table}-not")  # as if the write had been stopped before its end
+    assert jobs.stored_points(spark, small_dir).count() == whole > 0
+    assert glob.glob(f"{folder}/*/1/_SUCCESS")

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 
+from seriesframe import jobs
 from seriesframe.operators import compacted, dictionary, filters, rollup
+from seriesframe.sources import exports
 
 BASE = 1_772_319_600  # a whole hour
 KEY = bytes.fromhex("000001") + BASE.to_bytes(4, "big") + bytes.fromhex("000001000002")
@@ -66,3 +68,19 @@ def test_one_way_names_are_listed(spark):
     table = spark.createDataFrame(rows, "row_key binary, family string, qualifier binary, value binary")
     assert {tuple(r) for r in dictionary.one_way_mappings(table).collect()} == {
         ("tagv", "a", "0002", "id"), ("tagv", "a", "000002", "name")}
+
+
+def test_series_with_the_same_names_are_one(spark, out_dir):
+    """Made-up cells: the same two tags stored in both orders, and another metric."""
+    tags = [bytes.fromhex("000001000002"), bytes.fromhex("000003000004")]
+    keys = [bytes.fromhex(m) + BASE.to_bytes(4, "big") + b"".join(pairs)
+            for m, pairs in (("000001", tags), ("000001", tags[::-1]), ("000005", tags))]
+    rows = [(key, "t", bytes([0, 16 * (i + 1)]), bytes([i + k]), WRITTEN) for k, key in enumerate(keys) for i in range(3)]
+    spark.createDataFrame(rows, exports.DATA_CELLS_SCHEMA).write.parquet(f"{out_dir}/data_cells.parquet")
+    names = [("host", "tagk", 1), ("lb-edge-01", "tagv", 2), ("dc", "tagk", 3), ("x", "tagv", 4), ("m", "metrics", 1),
+             ("n", "metrics", 5)]
+    spark.createDataFrame([(n.encode(), "id", k.encode(), u.to_bytes(3, "big")) for n, k, u in names],
+                          exports.UID_CELLS_SCHEMA).write.parquet(f"{out_dir}/uid_cells.parquet")
+    pairs = jobs.edge_correlations(spark, out_dir).collect()
+    assert sorted((r.metric_a, r.metric_b, r.points) for r in pairs) == [("m", "n", 6), ("n", "m", 6)]
+    assert sorted((r.metric, r.points) for r in jobs.hourly_series(spark, out_dir).collect()) == [("m", 6), ("n", 3)]
