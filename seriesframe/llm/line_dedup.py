@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seriesframe.config import materialize
+from seriesframe.llm.tables import extended, free_name
 
 SPACES = " \t\n\v\f\r"
 ROWS_AT_ONCE = 2000
@@ -147,13 +148,16 @@ def drop_shared_lines(docs: DataFrame, bitmaps: DataFrame, id_col: str = "doc_id
 
     With ``counts`` two longs follow: ``n_lines``, before dropping, and ``n_dropped``.  A
     text that loses every line becomes empty; a null text stays null and has one line.
+    Columns of these two names are then replaced.
     """
-    named = bitmaps.select(F.col("doc").alias("_doc"), F.col("version").alias("_version"), F.col("keep").alias("_keep"))
-    joined = docs.join(named, (F.col(id_col) == F.col("_doc")) & (F.xxhash64(text_col) == F.col("_version")), "left")
-    joined = joined.select(*docs.columns, "_keep")
+    if counts:
+        docs = docs.drop("n_lines", "n_dropped")
+    doc, version, keep = (free_name(docs, name) for name in ("_doc", "_version", "_keep"))
+    named = bitmaps.select(F.col("doc").alias(doc), F.col("version").alias(version), F.col("keep").alias(keep))
+    joined = docs.join(named, (F.col(id_col) == F.col(doc)) & (F.xxhash64(text_col) == F.col(version)), "left")
+    joined = joined.drop(doc, version)
     at = docs.columns.index(text_col)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema),
-                        *(["n_lines bigint", "n_dropped bigint"] if counts else [])])
+    schema = extended(docs.schema, "n_lines bigint, n_dropped bigint") if counts else docs.schema
     names = [*docs.columns, *(["n_lines", "n_dropped"] if counts else [])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

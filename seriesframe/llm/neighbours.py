@@ -8,7 +8,12 @@ spreads it evenly.  A hypothesis test drops candidates whose estimate says that
 be among the nearest; most go after the first columns.  The survivors are scored exactly on
 their original components.
 
-A list longer than ``ROWS_PER_PART`` is cut into parts, and each query visits all of them.
+The number of lists grows with the square root of the table.  How many of them a query must
+visit depends on the vectors: few where they form clusters, most where they don't.  It is
+measured on the sample, whose neighbours lie further apart than those of the whole table.
+
+A list longer than ``ROWS_PER_PART`` is cut into parts, and so are the queries that visit it.
+Each part of the queries meets each part of the list in a task of its own.
 """
 
 from __future__ import annotations
@@ -25,11 +30,14 @@ from pyspark.sql import Window
 from seriesframe.config import materialize
 
 SAMPLE_ROWS = 20_000
-ROWS_PER_LIST = 400
-MAX_LISTS = 64
-#: Share of the lists that a query visits.  Vectors without clusters need a large one.
-PROBED = 0.7
+#: Sampled vectors per list, enough to place its centre.
+SAMPLED_PER_LIST = 8
+#: Queries on which the number of lists to visit is measured, and the share of the true
+#: neighbours that these lists must hold.
+MEASURED_QUERIES = 500
+WANTED_RECALL = 0.96
 ROWS_PER_PART = 20_000
+QUERIES_PER_PART = 5_000
 COLUMN_BLOCK = 16
 #: Standard errors by which an estimate must lie too far out.
 CONFIDENCE = 2.1
@@ -65,6 +73,19 @@ def fit_index(sample: np.ndarray, lists: int, seed: int = 7, rounds: int = 12) -
     return Index(rotation, centres)
 
 
+def lists_to_visit(index: Index, sample: np.ndarray, k: int) -> int:
+    """The fewest lists, nearest centre first, that hold ``WANTED_RECALL`` of the ``k`` nearest
+    neighbours within the sample."""
+    unit = sample / np.linalg.norm(sample, axis=1, keepdims=True)
+    asked = np.linspace(0, len(unit) - 1, min(len(unit), MEASURED_QUERIES)).astype(int)
+    cosine = unit[asked] @ unit.T
+    cosine[np.arange(len(asked)), asked] = -2
+    near = np.argsort(-cosine, axis=1, kind="stable")[:, :min(k, len(unit) - 1)]
+    place = np.argsort(index.nearest_lists(unit[asked], len(index.centres)), axis=1)  # of each list
+    visits = np.sort(np.take_along_axis(place, index.nearest_lists(unit, 1)[:, 0][near], axis=1), axis=None)
+    return int(visits[math.ceil(WANTED_RECALL * len(visits)) - 1]) + 1 if len(visits) else 1
+
+
 def adaptive_scan(query: np.ndarray, columns: list[np.ndarray], k: int) -> np.ndarray:
     """Rows of ``columns`` (blocks of rotated unit vectors) that may be among the ``k``
     nearest to the rotated ``query``."""
@@ -103,7 +124,7 @@ def _usable(vector: Column) -> Column:
     return vector.isNotNull() & ~F.coalesce(odd, F.lit(True)) & F.exists(vector, lambda x: x != 0)
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probed: float = PROBED, id_col: str = "vec_id",
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col: str = "vec_id",
                        vector_col: str = "embedding") -> DataFrame:
     """``query_id, rank, vec_id, score``: each query's ``k`` nearest rows by cosine, itself
     left out, nearest first and ties to the smaller id.
@@ -124,9 +145,11 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probed:
     dims = max(set(sizes), key=lambda n: (sizes.count(n), n))
     usable = usable.where(F.size("v") == dims)
     total = usable.count()
-    lists = int(min(MAX_LISTS, max(1, total // ROWS_PER_LIST)))
-    probes = math.ceil(probed * lists)
-    index = spark.sparkContext.broadcast(fit_index(np.array([r.v for r in sample if len(r.v) == dims]), lists))
+    sampled = np.array([r.v for r in sample if len(r.v) == dims])
+    lists = max(1, min(math.isqrt(total), len(sampled) // SAMPLED_PER_LIST))
+    fitted = fit_index(sampled, lists)
+    probes = lists_to_visit(fitted, sampled, k)
+    index = spark.sparkContext.broadcast(fitted)
 
     def filed(batches):
         for rows in batches:
@@ -144,12 +167,18 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probed:
                                         "as_query": True})
 
     rows = materialize(usable.mapInPandas(filed, "vec_id bigint, v array<double>, list int, as_query boolean"))
-    parts = F.broadcast(rows.where("not as_query").groupBy("list").agg(
-        F.ceil(F.count("*") / ROWS_PER_PART).cast("int").alias("parts")))  # one row per list, MAX_LISTS at most
-    rows = rows.join(parts, "list")
-    own = F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int")
-    placed = rows.withColumn("part", F.explode(F.when(
-        F.col("as_query"), F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array(own))))
+    cuts = F.broadcast(rows.groupBy("list").agg(  # one row per list
+        F.ceil(F.count_if(~F.col("as_query")) / ROWS_PER_PART).cast("int").alias("parts"),
+        F.ceil(F.count_if("as_query") / QUERIES_PER_PART).cast("int").alias("shifts")).where("parts > 0 and shifts > 0"))
+    rows = rows.join(cuts, "list")
+
+    def dealt(meets_all: Column, count: str) -> Column:
+        """All parts for rows that must meet each of them, one by hash for the others."""
+        own = F.array(F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int"))
+        return F.explode(F.when(meets_all, F.sequence(F.lit(0), F.col(count) - 1)).otherwise(own))
+
+    placed = (rows.withColumn("part", dealt(F.col("as_query"), "parts"))
+              .withColumn("shift", dealt(~F.col("as_query"), "shifts")).drop("parts", "shifts"))
 
     def scan(part: pd.DataFrame) -> pd.DataFrame:
         asked, stored = part[part["as_query"]], part[~part["as_query"]]
@@ -169,7 +198,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, probed:
             out.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[near][best], "score": scores[best]}))
         return pd.concat(out)
 
-    found = placed.groupBy("list", "part").applyInPandas(scan, "query_id bigint, vec_id bigint, score double")
+    found = placed.groupBy("list", "part", "shift").applyInPandas(scan, "query_id bigint, vec_id bigint, score double")
     by_score = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(by_score)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))

@@ -21,6 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesframe.llm.tables import extended
+
 BUCKETS = 1 << 18
 MAX_RATED = 12_000
 #: Traits in fewer rated documents than this keep weight 0.
@@ -142,12 +144,13 @@ def train(docs: DataFrame, ratings: DataFrame, n_grades: int, id_col: str = "doc
 def score(docs: DataFrame, model: OrdinalModel, wanted: int, text_col: str = "text",
           threshold: float = 0.5) -> DataFrame:
     """Add ``expected_grade``, ``p_wanted`` (the probability of grade ``wanted`` or more)
-    and ``kept``, true when that reaches ``threshold``.  A null text counts as empty."""
+    and ``kept``, true when that reaches ``threshold``.  A null text counts as empty.  Columns
+    of these names are replaced."""
+    docs = docs.drop("expected_grade", "p_wanted", "kept")
     at = docs.columns.index(text_col)
     sent = docs.sparkSession.sparkContext.broadcast((model.weights.astype(np.float32), model.thresholds))
     names = [*docs.columns, "expected_grade", "p_wanted", "kept"]
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema),
-                        "expected_grade double, p_wanted double, kept boolean"])
+    schema = extended(docs.schema, "expected_grade double, p_wanted double, kept boolean")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, thresholds = sent.value

@@ -73,7 +73,8 @@ def _covered_words(hashes: Column) -> Column:
 def add_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add counts of words, characters, lines and repeats of the whole text, all longs.
 
-    Words are runs of anything but ASCII white space.  A null text has none.
+    Words are runs of anything but ASCII white space.  A null text has none.  Columns named like
+    a count are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     counted = (
@@ -94,7 +95,8 @@ def add_measures(docs: DataFrame, text_col: str = "text") -> DataFrame:
         "n_lines": F.size("_lines"),
         "n_capitals": F.regexp_count("_joined", F.lit(r"\p{Lu}")),
     }
-    return counted.select(*docs.columns, *(c.cast("long").alias(n) for n, c in measures.items()))
+    others = [f"`{c}`" for c in docs.columns if c.lower() not in measures]
+    return counted.select(*others, *(c.cast("long").alias(n) for n, c in measures.items()))
 
 
 @dataclass
@@ -154,8 +156,10 @@ def judge_quality(measured: DataFrame, rules: list[VotingRule] | None = None, th
 
     ``measured`` comes from :func:`add_measures`; write it out first, as it is read twice.
     ``base_failed`` marks texts under 50 words or with over half their words in repeated
-    windows; these are never kept.  An empty table gives an empty table.
+    windows; these are never kept.  An empty table gives an empty table.  Columns named like an added one are
+    replaced.
     """
+    measured = measured.drop("base_failed", "p_good", "kept")
     rules = rules or default_rules()
     names = [f"_vote_{r.name}" for r in rules]
     voted = measured.select("*", *(r.vote().alias(n) for r, n in zip(rules, names)))

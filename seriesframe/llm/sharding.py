@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from seriesframe.config import materialize
+from seriesframe.llm.tables import free_name
 
 MAX_CHUNKS = 1000
 GROUPS_PER_CHUNK = 50_000
@@ -58,8 +59,11 @@ def shard_groups(items: DataFrame, shards: int) -> DataFrame:
     """Add ``shard`` to rows with columns ``key`` (the group) and ``size`` (a positive long).
 
     Rows with equal keys get one shard, so a group of a third of all bytes makes its
-    shard that large.  Null keys form one group.  An empty table gives an empty table.
+    shard that large.  Null keys form one group.  An empty table gives an empty table.  A column
+    named ``shard`` is replaced.
     """
+    items = items.drop("shard")
+    group = free_name(items, "group")
     groups = materialize(items.groupBy("key").agg(F.sum("size").alias("load")))
     n = groups.count()
     chunks = max(1, min(MAX_CHUNKS, math.ceil(n / GROUPS_PER_CHUNK)))
@@ -73,8 +77,8 @@ def shard_groups(items: DataFrame, shards: int) -> DataFrame:
     placed = assign_longest_first([r.load for r in loads], shards)
     places = items.sparkSession.createDataFrame(
         [(r.chunk, r.bin, s) for r, s in zip(loads, placed)], "chunk int, bin int, shard int")
-    where = binned.join(F.broadcast(places), ["chunk", "bin"]).select(F.col("key").alias("k"), "shard")
-    return items.join(where, F.col("key").eqNullSafe(F.col("k"))).drop("k")
+    where = binned.join(F.broadcast(places), ["chunk", "bin"]).select(F.col("key").alias(group), "shard")
+    return items.join(where, F.col("key").eqNullSafe(F.col(group))).drop(group)
 
 
 def number_slots(rows: DataFrame, order: str) -> DataFrame:

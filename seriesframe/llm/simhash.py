@@ -18,6 +18,7 @@ group far larger than the rest is cut into pairs of subtrees that separate tasks
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,8 @@ BITS = 64
 LARGE_GROUP = 20_000
 CUT_BITS = 6
 PAIRS_AT_ONCE = 200_000
+#: A task holds this many turned fingerprints on average, with about 250 bytes each.
+PRINTS_PER_TASK = 400_000
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -102,7 +105,7 @@ def join_tries(leaves: np.ndarray, pairs: np.ndarray, depth: int, max_bits: int)
     n = len(leaves)
     forest = _Forest(n)
     # ones[d][i]: leaves before i with bit d set, so a range splits without a search.
-    ones = {d: np.concatenate([[0], np.cumsum((leaves >> np.uint64(BITS - 1 - d)) & np.uint64(1), dtype=np.int64)])
+    ones = {d: np.concatenate([[0], np.cumsum((leaves >> np.uint64(BITS - 1 - d)) & np.uint64(1), dtype=np.int32)], dtype=np.int32)
             for d in range(depth, BITS)}
     stack = [(depth, pairs)]
     while stack:
@@ -190,7 +193,8 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     turned = turned.withColumn("turned", left.bitwiseOR(right)).withColumn(
         "shared", F.shiftrightunsigned("turned", BITS - width))
     sizes = turned.groupBy("block", "shared").count()
-    limit = max(LARGE_GROUP, 8 * prints.count() // (1 << width))
+    n = prints.count()
+    limit = max(LARGE_GROUP, 8 * n // (1 << width))
     # At most one group in LARGE_GROUP / blocks fingerprints, so this side stays small.
     large = F.broadcast(sizes.where(F.col("count") > limit).select("block", "shared", F.lit(True).alias("large")))
     near = [[min(s, t) * (1 << CUT_BITS) + max(s, t) for t in range(1 << CUT_BITS)
@@ -199,7 +203,8 @@ def near_links(prints: DataFrame, max_bits: int) -> DataFrame:
     part = F.shiftrightunsigned("turned", BITS - width - CUT_BITS).bitwiseAND(F.lit((1 << CUT_BITS) - 1))
     cuts = F.when(F.col("large"), F.get(table, part.cast("int"))).otherwise(F.array(F.lit(-1)))
     spread = (turned.join(large, ["block", "shared"], "left").withColumn("cut", F.explode(cuts))
-              .repartition("block", "shared", "cut").select("block", "cut", "fp"))
+              .repartition(max(1, math.ceil(blocks * n / PRINTS_PER_TASK)), "block", "shared", "cut")
+              .select("block", "cut", "fp"))
     return spread.mapInArrow(_join_partition(width, max_bits), "u bigint, v bigint")
 
 

@@ -38,3 +38,27 @@ def test_few_or_no_vectors(spark):
     got = neighbours.nearest_neighbours(few, F.col("vec_id") == 0).collect()
     assert [(r.rank, r.vec_id) for r in sorted(got, key=lambda r: r["rank"])] == [(1, 1), (2, 2)]
     assert neighbours.nearest_neighbours(few.limit(0), F.lit(True)).count() == 0
+
+
+def clustered(rng, n=4000, clusters=40):
+    centres = rng.standard_normal((clusters, 32))
+    return centres[rng.integers(clusters, size=n)] + 0.2 * rng.standard_normal((n, 32))
+
+
+def test_cut_lists_and_cut_queries_find_the_same(spark, monkeypatch):
+    v = clustered(np.random.default_rng(1))
+    table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], SCHEMA)
+    whole = {tuple(r) for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 10 == 0).collect()}
+    monkeypatch.setattr(neighbours, "ROWS_PER_PART", 50)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_PART", 7)
+    cut = {tuple(r) for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 10 == 0).collect()}
+    assert len(whole) == len(cut) == 2000
+    assert len(whole & cut) >= 0.98 * len(whole)  # a scan's bound depends on the rows it sees
+
+
+def test_clustered_vectors_need_few_lists():
+    v = clustered(np.random.default_rng(2))
+    index = neighbours.fit_index(v, 63)
+    assert neighbours.lists_to_visit(index, v, 5) < 63 / 5
+    scattered = np.random.default_rng(3).standard_normal((4000, 32))
+    assert neighbours.lists_to_visit(neighbours.fit_index(scattered, 63), scattered, 5) > 63 / 5
