@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, tables_dir)`` and returns a DataFrame.  All but the last
 return the columns of ``documents``, holding only what they keep.  ``run`` writes every
 stage's result to the shared work folder before the next one reads it.
+
+Documents may have any further columns.  They travel beside the text in one struct, so none
+clashes with a column that an operator adds, and they come out as they went in.
 """
 
 from __future__ import annotations
@@ -12,24 +15,24 @@ from pyspark.sql import functions as F
 
 from seriesframe.config import materialize
 from seriesframe.llm import jobs, line_dedup, quality_rules, simhash
-from seriesframe.llm.tables import read_table
+from seriesframe.llm.tables import read_table, restored, set_aside
 
 
 def keep_clean_grades(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier expects to be clean."""
-    return jobs.classified(spark, docs, tables_dir).where("kept").select(*docs.columns)
+    return restored(jobs.classified(spark, set_aside(docs), tables_dir).where("kept"), docs.columns)
 
 
 def keep_good_votes(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the voting rules find good."""
-    judged = quality_rules.judge_quality(materialize(quality_rules.add_measures(docs)))
-    return judged.where("kept").select(*docs.columns)
+    judged = quality_rules.judge_quality(materialize(quality_rules.add_measures(set_aside(docs))))
+    return restored(judged.where("kept"), docs.columns)
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without the lines that they share with later ones."""
-    left = line_dedup.drop_shared_lines(docs, line_dedup.shared_line_bitmaps(docs))
-    return left.withColumn("n_chars", F.char_length("text").cast("long"))
+    left = line_dedup.drop_shared_lines(set_aside(docs), line_dedup.shared_line_bitmaps(docs))
+    return restored(left, docs.columns).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,11 +41,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     Ids may be missing or repeat, so rows are told apart by a number.  A document without an
     id is kept only if no other of its group has one.
     """
-    numbered = materialize(docs.withColumn("row_id", F.monotonically_increasing_id()))
+    numbered = materialize(set_aside(docs).withColumn("row_id", F.monotonically_increasing_id()))
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
     groups = simhash.near_duplicate_groups(numbered.select(place.alias("place"), "text"), "place")
     first = groups.where("place = component_id").select("place.row_id")
-    return numbered.join(first, "row_id", "left_semi").select(*docs.columns)
+    return restored(numbered.join(first, "row_id", "left_semi"), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
