@@ -8,9 +8,10 @@ spreads it evenly.  A hypothesis test drops candidates whose estimate says that
 be among the nearest; most go after the first columns.  The survivors are scored exactly on
 their original components.
 
-The number of lists grows with the square root of the table.  How many of them a query must
-visit depends on the vectors: few where they form clusters, most where they don't.  It is
-measured on the sample, whose neighbours lie further apart than those of the whole table.
+How many lists a query must visit depends on the vectors: few where they form clusters, most
+where they don't.  It is measured on the sample, whose neighbours lie further apart than those
+of the whole table.  The number of lists can grow with the square root of the table; fewer,
+longer ones are taken where visiting many would cost more than it saves.
 
 A list longer than ``ROWS_PER_PART`` is cut into parts, and so are the queries that visit it.
 Each part of the queries meets each part of the list in a task of its own.
@@ -36,7 +37,9 @@ SAMPLED_PER_LIST = 8
 #: neighbours that these lists must hold.
 MEASURED_QUERIES = 500
 WANTED_RECALL = 0.96
-ROWS_PER_PART = 20_000
+ROWS_PER_PART = 10_000
+#: What it costs a query to visit a list, in vectors scanned.
+VISIT_COST = 5_000
 QUERIES_PER_PART = 5_000
 COLUMN_BLOCK = 16
 #: Standard errors by which an estimate must lie too far out.
@@ -86,6 +89,18 @@ def lists_to_visit(index: Index, sample: np.ndarray, k: int) -> int:
     return int(visits[math.ceil(WANTED_RECALL * len(visits)) - 1]) + 1 if len(visits) else 1
 
 
+def cheapest_index(sample: np.ndarray, total: int, k: int) -> tuple[Index, int]:
+    """The index of ``total`` vectors whose queries cost least, and the lists they visit."""
+    most = max(1, min(math.isqrt(total), len(sample) // SAMPLED_PER_LIST))
+    choices = []
+    for lists in sorted({max(1, most >> halvings) for halvings in (0, 2, 4, 20)}):
+        index = fit_index(sample, lists)
+        visits, rows = lists_to_visit(index, sample, k), total / lists
+        choices.append((visits * (rows + VISIT_COST * math.ceil(rows / ROWS_PER_PART)), lists, index, visits))
+    _, _, index, visits = min(choices, key=lambda c: c[:2])
+    return index, visits
+
+
 def adaptive_scan(query: np.ndarray, columns: list[np.ndarray], k: int) -> np.ndarray:
     """Rows of ``columns`` (blocks of rotated unit vectors) that may be among the ``k``
     nearest to the rotated ``query``."""
@@ -146,9 +161,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, id_col:
     usable = usable.where(F.size("v") == dims)
     total = usable.count()
     sampled = np.array([r.v for r in sample if len(r.v) == dims])
-    lists = max(1, min(math.isqrt(total), len(sampled) // SAMPLED_PER_LIST))
-    fitted = fit_index(sampled, lists)
-    probes = lists_to_visit(fitted, sampled, k)
+    fitted, probes = cheapest_index(sampled, total, k)
     index = spark.sparkContext.broadcast(fitted)
 
     def filed(batches):

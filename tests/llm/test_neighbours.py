@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from seriesframe.llm import neighbours
@@ -45,20 +46,25 @@ def clustered(rng, n=4000, clusters=40):
     return centres[rng.integers(clusters, size=n)] + 0.2 * rng.standard_normal((n, 32))
 
 
-def test_cut_lists_and_cut_queries_find_the_same(spark, monkeypatch):
+@pytest.mark.parametrize("rows, queries", [(10_000, 5_000), (50, 7)])
+def test_cut_lists_and_cut_queries(spark, monkeypatch, rows, queries):
+    monkeypatch.setattr(neighbours, "ROWS_PER_PART", rows)
+    monkeypatch.setattr(neighbours, "QUERIES_PER_PART", queries)
     v = clustered(np.random.default_rng(1))
     table = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(v)], SCHEMA)
-    whole = {tuple(r) for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 10 == 0).collect()}
-    monkeypatch.setattr(neighbours, "ROWS_PER_PART", 50)
-    monkeypatch.setattr(neighbours, "QUERIES_PER_PART", 7)
-    cut = {tuple(r) for r in neighbours.nearest_neighbours(table, F.col("vec_id") % 10 == 0).collect()}
-    assert len(whole) == len(cut) == 2000
-    assert len(whole & cut) >= 0.98 * len(whole)  # a scan's bound depends on the rows it sees
+    got = neighbours.nearest_neighbours(table, F.col("vec_id") % 10 == 0).collect()
+    assert len({(r.query_id, r.vec_id) for r in got}) == len({(r.query_id, r["rank"]) for r in got}) == 5 * 400
+    unit = v / np.linalg.norm(v, axis=1, keepdims=True)
+    cosine = unit[::10] @ unit.T
+    cosine[np.arange(400), np.arange(0, 4000, 10)] = -2
+    best = np.argsort(-cosine, axis=1)[:, :5]
+    assert sum(r.vec_id in best[r.query_id // 10] for r in got) >= 0.9 * len(got)
 
 
 def test_clustered_vectors_need_few_lists():
     v = clustered(np.random.default_rng(2))
-    index = neighbours.fit_index(v, 63)
-    assert neighbours.lists_to_visit(index, v, 5) < 63 / 5
+    index, visits = neighbours.cheapest_index(v, 10_000_000, 5)
+    assert len(index.centres) == 500 and visits < 500 / 5
     scattered = np.random.default_rng(3).standard_normal((4000, 32))
-    assert neighbours.lists_to_visit(neighbours.fit_index(scattered, 63), scattered, 5) > 63 / 5
+    index, visits = neighbours.cheapest_index(scattered, 100_000, 5)
+    assert visits > len(index.centres) / 5
