@@ -50,8 +50,11 @@ def signed_int(c: Column | str) -> Column:
     Other lengths give null.
     """
     c = col_of(c)
-    n = F.length(c)
-    raw = raw_long(c)
+    return signed_from_bits(raw_long(c), F.length(c))
+
+
+def signed_from_bits(raw: Column, n: Column) -> Column:
+    """Signed integer of the low ``n`` bytes held in a BIGINT, for 1, 2, 4 or 8 of them."""
     return (
         F.when(n == 1, F.when(raw >= 128, raw - 256).otherwise(raw))
         .when(n == 2, F.when(raw >= 32768, raw - 65536).otherwise(raw))

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from seriesframe.config import new_output_dir, output_dir
+from seriesframe.config import materialize, new_output_dir, output_dir
 from seriesframe.functions.binary import hex_upper
 from seriesframe.functions.keys import key_is_well_formed, qualifier_is_millis, qualifier_is_seconds
 from seriesframe.functions.timetext import to_epoch_ms, utc_day
@@ -38,6 +38,7 @@ from seriesframe.operators import (
     incidents,
     rollup,
     shapes,
+    upkeep,
 )
 from seriesframe.operators.points import named_series, series_points, with_series
 from seriesframe.plans import points_table, requests, series
@@ -63,6 +64,9 @@ BYTE_COUNTERS = ("net.if.bytes_in", "net.if.bytes_out", "sys.disk.read_bytes", "
 LOAD_METRICS = (ERROR_RATIO, "sys.cpu.user")
 LOAD_LIMIT = 50
 LATENCIES = (WEB_LATENCY, LATENCY)
+LOADS = ("app.queue.depth", "db.conn.active", CONNECTIONS)
+# A tag value that was mistyped for some time, and what it should have been.
+MISTYPED_TAG, RIGHT_TAG = ("env", "Prod"), ("env", "prod")
 # The series and the time whose stretch of latencies is searched for elsewhere.
 SHAPE_TAGS = {"host": "lb-edge-01", "dc": "dc-a1", "env": "prod", "svc": "gateway"}
 SHAPE_START = "2026-03-10T00:00:00"
@@ -544,6 +548,12 @@ def points_by_place(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cube.select("dc", "env", "svc", "dc_total", "env_total", "svc_total", "points", "hosts")
 
 
+def load_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Connections and queues added up per data centre and minute, each series interpolated
+    between its own points."""
+    return rollup.sums_per_minute(series_points(data_cells(spark, tables_dir), uids(spark, tables_dir), LOADS), "dc")
+
+
 # ---------------------------------------------------------------------------
 # Incidents and baselines
 # ---------------------------------------------------------------------------
@@ -602,6 +612,30 @@ def compacted_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cellsrc.cells_as_hex(changes.where("value is not null")).drop("cell_ts")
 
 
+def _written_changes(spark: SparkSession, changes: DataFrame, name: str) -> None:
+    """Write puts and delete markers as an export that can be loaded."""
+    sinks.write_result(changes.select("row_key", F.lit(exports.DATA_FAMILY).alias("family"), "qualifier", "value", "cell_ts"),
+                       new_output_dir(spark, name))
+
+
+def repeated_instants_cleared(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells that repeat an instant of their series, written as delete markers for them."""
+    found = materialize(upkeep.repeated_instants(data_cells(spark, tables_dir)))
+    _written_changes(spark, found.withColumn("value", F.lit(None).cast("binary")), "repeated_instants")
+    return _hex_uid(found, "row_key", "qualifier", "kept_qualifier")
+
+
+def tag_value_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Everything stored under a mistyped tag value moved to the right one, as written changes."""
+    names = uids(spark, tables_dir)
+    old, new = (series.resolve_pairs(names, [pair]) for pair in (MISTYPED_TAG, RIGHT_TAG))
+    data = data_cells(spark, tables_dir)
+    # A tag value without a UID has no cells, and nothing can move to one.
+    changes = materialize(upkeep.move_tag_pair(data if old and new else data.limit(0), *(old or [b""]), *(new or [b""])))
+    _written_changes(spark, changes, "merged_tag_values")
+    return cellsrc.cells_as_hex(changes)
+
+
 def dropped_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag pairs of the request table that the dictionary doesn't know, each of which
     widens its request."""

@@ -20,7 +20,17 @@ from pyspark.sql import functions as F
 
 from seriesframe.config import broadcast_row_limit, has_at_most, materialize
 from seriesframe.errors import MalformedCellsError
-from seriesframe.functions.binary import col_of, float32_value, float64_value, signed_int, unsigned_int
+from seriesframe.functions.binary import (
+    col_of,
+    float32_from_bits,
+    float32_value,
+    float64_from_bits,
+    float64_value,
+    raw_long,
+    signed_from_bits,
+    signed_int,
+    unsigned_int,
+)
 from seriesframe.functions.keys import (
     cell_ts_ms,
     key_base_ts,
@@ -154,13 +164,41 @@ def cell_is_well_formed(typing: str = "length") -> Column:
     return F.coalesce(identity_is_well_formed() & value_is_well_formed(typing), F.lit(False))
 
 
+def with_decoded(cells: DataFrame, typing: str = "length") -> DataFrame:
+    """Live ``cells`` with ``ok``, whether they are well-formed, and the time and value of their
+    point, ``ts_ms`` and ``number``; both are null where they aren't.
+
+    Turning bytes into integers is the costly part, so it is done once per cell in a step of
+    its own, and everything else is arithmetic on the result.
+    """
+    if typing not in TYPINGS:
+        raise ValueError(f"typing must be one of {TYPINGS}, not {typing!r}")
+    nq, n = F.length("qualifier"), F.length("value")
+    q, bits = F.col("_q"), F.col("_bits")
+    parts = cells.withColumns({
+        "_q": F.when(nq.isin(2, 4), unsigned_int("qualifier")),
+        "_bits": F.when(n.between(1, 8), raw_long("value"))})
+    if typing == "length":
+        readable = n.isin(1, 4)
+        number = F.when(n == 1, bits.cast("double")).otherwise(float32_from_bits(bits))
+    else:
+        is_float = q.bitwiseAND(8) == 8
+        readable = (q.bitwiseAND(7) + 1 == n) & F.when(is_float, n.isin(4, 8)).otherwise(n.isin(1, 2, 4, 8))
+        number = (F.when(is_float & (n == 4), float32_from_bits(bits)).when(is_float, float64_from_bits(bits))
+                  .otherwise(signed_from_bits(bits, n).cast("double")))
+    in_seconds = nq == 2
+    in_millis = (nq == 4) & (F.shiftright(q, 28) == 15)
+    offset = F.when(in_seconds, F.shiftright(q, 4) * 1000).otherwise(F.shiftright(q, 6).bitwiseAND(4194303))
+    ok = key_is_well_formed("row_key") & (in_seconds | in_millis) & readable
+    parts = parts.withColumn("ok", F.coalesce(ok, F.lit(False)))
+    return parts.withColumns({
+        "ts_ms": F.when(F.col("ok"), key_base_ts("row_key") * 1000 + offset),
+        "number": F.when(F.col("ok"), number)}).drop("_q", "_bits")
+
+
 def with_point(cells: DataFrame, typing: str = "length") -> DataFrame:
     """Well-formed cells with ``ts_ms`` and ``value`` added."""
-    return (
-        cells.where(cell_is_well_formed(typing))
-        .withColumn("ts_ms", cell_ts_ms("row_key", "qualifier"))
-        .withColumn("value", point_value(typing))
-    )
+    return with_decoded(cells, typing).where("ok").withColumn("value", F.col("number")).drop("ok", "number")
 
 
 def decode_series_values(cells: DataFrame, typing: str = "length") -> DataFrame:

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seriesframe.config import broadcast_if_small, materialize
-from seriesframe.functions.keys import cell_ts_ms, key_in_range, key_series, metric_key_range
+from seriesframe.functions.keys import key_in_range, key_series, metric_key_range
 from seriesframe.operators.compacted import with_joined_points
-from seriesframe.operators.decode import cell_is_well_formed, point_value, series_keys, series_names
+from seriesframe.operators.decode import series_keys, series_names, with_decoded
 from seriesframe.sources.cells import live_cells
 from seriesframe.sources.exports import data_versions
 
@@ -76,9 +76,9 @@ def series_points(data_cells: DataFrame, uids: DataFrame, metrics: Iterable[str]
     if metrics is not None:
         versions = versions.where(metric_rows(uids, metrics))
     series = named_series(versions, uids)
-    alone = F.when(cell_is_well_formed("flags"), F.array(F.struct(
-        cell_ts_ms("row_key", "qualifier").alias("ts_ms"), point_value("flags").alias("value"))))
-    points = with_joined_points(live_cells(versions)).select("row_key", F.explode(F.coalesce(alone, "points")).alias("p"))
+    alone = F.when(F.col("ok"), F.array(F.struct("ts_ms", F.col("number").alias("value"))))
+    cells = with_decoded(with_joined_points(live_cells(versions)), "flags")
+    points = cells.select("row_key", F.explode(F.coalesce(alone, "points")).alias("p"))
     points = with_series(points, series).select("series", "p.ts_ms", "p.value")
     return SeriesPoints(points, series.drop("keys"))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seriesframe.config import broadcast_if_small
 from seriesframe.functions.binary import float32_bytes
 from seriesframe.functions.keys import MAX_UNSIGNED_32, key_in_range, key_series, metric_key_range, series_tag_pairs
 from seriesframe.operators.decode import prepared_series_names, with_point
@@ -52,6 +53,36 @@ def counter_rates(data_cells: DataFrame, uids: DataFrame, metrics) -> DataFrame:
     return stored.named(rising.select("series", "ts_ms", ((F.col("value") - F.col("before.value")) / seconds).alias("rate")))
 
 
+MINUTE_MS = 60_000
+
+
+def values_per_minute(points: DataFrame, longest_gap_ms: int = HOUR_MS) -> DataFrame:
+    """``series, minute_ms, value``: each series at every whole minute for which it has a value.
+
+    That is its point at exactly that time, or else the value on the straight line between its
+    points before and after, if these are at most ``longest_gap_ms`` apart.  NaN and infinite
+    values don't count, and of several points at one time only the greatest does.
+    """
+    points = with_previous(greatest_per_time(points.where(is_finite())))
+    ts, before = F.col("ts_ms"), F.col("before.ts_ms")
+    near = F.coalesce(ts - before <= longest_gap_ms, F.lit(False))
+    first = F.when(near, F.floor(before / MINUTE_MS) + 1).otherwise(F.ceil(ts / MINUTE_MS)) * MINUTE_MS
+    minutes = points.withColumn("first", first).where("first <= ts_ms").withColumn(
+        "minute_ms", F.explode(F.sequence("first", "ts_ms", F.lit(MINUTE_MS).cast("long"))))
+    share = (F.col("minute_ms") - before) / (ts - before)
+    on_line = F.col("before.value") + (F.col("value") - F.col("before.value")) * share
+    return minutes.select("series", "minute_ms", F.when(F.col("minute_ms") == ts, F.col("value")).otherwise(on_line).alias("value"))
+
+
+def sums_per_minute(stored: SeriesPoints, tag: str) -> DataFrame:
+    """``metric, <tag>, minute_ms, series, total``: how many series of a metric with one tag value
+    have a value at a minute, and their sum.  Series without the tag are left out."""
+    places = stored.series.select("series", "metric", F.col("tags")[tag].alias(tag)).where(F.col(tag).isNotNull())
+    values = values_per_minute(stored.points.join(broadcast_if_small(places.select("series")), "series", "left_semi"))
+    return (values.join(broadcast_if_small(places), "series").groupBy("metric", tag, "minute_ms")
+            .agg(F.count("*").alias("series"), F.sum("value").alias("total")))
+
+
 # Compression of the hourly summaries: quantiles are off by about 0.1 % of the ranks.
 SUMMARY_SIZE = 4000
 

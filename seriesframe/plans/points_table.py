@@ -23,13 +23,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from seriesframe.functions.timetext import utc_day
-from seriesframe.functions.keys import cell_ts_ms
 from seriesframe.operators.decode import (
     attach_names,
-    cell_is_well_formed,
     decode_points,
-    point_value,
     prepared_series_names,
+    with_decoded,
 )
 from seriesframe.sources.cells import live_cells, row_export_versions
 from seriesframe.sources.exports import data_versions
@@ -67,19 +65,13 @@ def classified_cells(data_cells: DataFrame, uids: DataFrame, typing: str = "leng
     versions = data_versions(data_cells)
     live = live_cells(versions)
     names, small = prepared_series_names(versions, uids)
-    ok = cell_is_well_formed(typing)
-    cells = (
-        live.withColumn("_ok", ok)
-        .withColumn("_ts", F.when(F.col("_ok"), cell_ts_ms("row_key", "qualifier")))
-        .withColumn("_num", F.when(F.col("_ok"), point_value(typing)))
-    )
-    named = attach_names(cells, names, small, how="left")
-    reason = F.when(~F.col("_ok"), F.lit(MALFORMED)).when(F.col("metric").isNull(), F.lit(UNNAMED))
+    named = attach_names(with_decoded(live, typing), names, small, how="left")
+    reason = F.when(~F.col("ok"), F.lit(MALFORMED)).when(F.col("metric").isNull(), F.lit(UNNAMED))
     return named.select(
         reason.alias("reason"),
         "metric", "tags",
-        F.col("_ts").alias("ts_ms"),
-        F.col("_num").alias("value"),
+        "ts_ms",
+        F.col("number").alias("value"),
         F.hex("row_key").alias("row_key"),
         F.hex("qualifier").alias("qualifier"),
         F.hex("value").alias("cell_value"),

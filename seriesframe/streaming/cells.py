@@ -22,8 +22,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from seriesframe.config import output_dir
-from seriesframe.functions.keys import cell_ts_ms
-from seriesframe.operators.decode import attach_names, cell_is_well_formed, point_value, prepared_series_names
+from seriesframe.operators.decode import attach_names, prepared_series_names, with_decoded
 from seriesframe.sources.exports import DATA_CELLS_SCHEMA, data_versions
 from seriesframe.sources.sinks import read_part, source_version
 
@@ -85,18 +84,17 @@ def newest_points(versions: DataFrame, uids: DataFrame | None = None) -> DataFra
     """
     newest = versions.groupBy("row_key", "qualifier").agg(F.max(F.struct(
         "cell_ts", F.col("value").isNull().alias("is_delete"), "value")).alias("version"))
-    cells = newest.withColumn("value", F.col("version.value"))
-    has_point = cell_is_well_formed()
+    cells = with_decoded(newest.withColumn("value", F.col("version.value")))
+    has_point = F.col("ok")
     if uids is None:
         cells = cells.withColumns({"metric": F.lit(None).cast("string"),
                                    "tags": F.lit(None).cast("map<string,string>")})
     else:
         cells = attach_names(cells, *prepared_series_names(versions, uids), how="left")
         has_point = has_point & F.col("metric").isNotNull()
-    return cells.select(
-        "row_key", "qualifier", "version", "metric", "tags",
-        F.when(has_point, cell_ts_ms("row_key", "qualifier")).alias("ts_ms"),
-        F.when(has_point, point_value()).alias("value"))
+    return cells.select("row_key", "qualifier", "version", "metric", "tags",
+                        F.when(has_point, F.col("ts_ms")).alias("ts_ms"),
+                        F.when(has_point, F.col("number")).alias("value"))
 
 
 def start_point_upserts(versions: DataFrame, sink_dir: str, checkpoint_dir: str, uids: DataFrame | None = None,

@@ -181,6 +181,23 @@ def test_cube_of_places(spark, tables, points):
     assert got == {key: (n, len(hosts)) for key, (n, hosts) in want.items()}
 
 
+def test_loads_per_minute(spark, tables, points):
+    want = defaultdict(list)
+    for (metric, tags), rows in points.items():
+        if metric in jobs.LOADS and "dc" in dict(tags):
+            rows, values = greatest(finite(rows)), {}
+            for (start, a), (end, b) in zip(rows, rows[1:]):
+                if end - start <= HOUR:
+                    values |= {m: a + (b - a) * (m - start) / (end - start) for m in range(-(-start // 60_000) * 60_000, end, 60_000)}
+            values |= {ts: v for ts, v in rows if ts % 60_000 == 0}
+            for minute, value in values.items():
+                want[metric, dict(tags)["dc"], minute].append(value)
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in jobs.load_per_minute(spark, tables).collect()}
+    assert want and got.keys() == want.keys()
+    for key, values in want.items():
+        assert got[key] == (len(values), pytest.approx(math.fsum(values), abs=1e-9))
+
+
 def nearest_stretch(rows, shape):
     best = None
     for i in range(len(rows) - 31):
