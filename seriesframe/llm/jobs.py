@@ -113,8 +113,9 @@ def shared_lines_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Whether each page's URL is allowed, by site rules and by words that mark bad hosts."""
-    rules = [*SITE_RULES, *map(url_rules.word_rule, url_rules.BLOCKED_HOST_WORDS)]
+    """Whether each page's URL is allowed, by site rules, words that mark bad hosts, and patterns."""
+    rules = [*SITE_RULES, *map(url_rules.word_rule, url_rules.BLOCKED_HOST_WORDS),
+             *map(url_rules.pattern_rule, url_rules.BLOCKED_PATTERNS)]
     return url_rules.judge_urls(read_table(spark, tables_dir, "pages"), rules, "page_id")
 
 

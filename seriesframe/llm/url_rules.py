@@ -16,6 +16,9 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from seriesframe.config import has_at_most
+
+MAX_RULES = 500_000
 _UPPER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 _WORD = re.compile(r"[a-z0-9]+")
 _SPLIT = re.compile(r"://([^/?#]*)([^?#]*)", re.S)
@@ -55,6 +58,41 @@ def word_rule(word: str, within: str = "host") -> Rule:
     return Rule(word, rf"{scope}(?<![a-z0-9]){re.escape(word)}(?![a-z0-9])", (word,), False, (0, len(word), 0))
 
 
+def pattern_rule(pattern: str, allow: bool = False) -> Rule:
+    """A rule in the short form of filter lists, whatever the case of its letters.
+
+    ``*`` stands for any characters, ``^`` for a separator or the end, ``||`` at the start for
+    the start of the host or of one of its parents, ``|`` for the start or end of the address.
+    The longest of several patterns that match wins, and of equally long ones one that allows.
+    """
+    body = pattern.translate(_UPPER)
+    start = "||" if body.startswith("||") else "|" if body.startswith("|") else ""
+    end = "|" if body.endswith("|") and len(body) > len(start) else ""
+    body = body[len(start):len(body) - len(end)]
+    parts = {"*": ".*", "^": r"(?:[^a-z0-9_.%-]|\Z)"}
+    regex = {"||": r"^(?:[^/]*\.)?", "|": "^", "": ""}[start] + "".join(parts.get(c) or re.escape(c) for c in body)
+    # A word at an open end, or beside a star, may go on in the URL.
+    edged = (start and "|") + body + end
+    words = re.findall(r"(?<=[^a-z0-9*])[a-z0-9]+(?=[^a-z0-9*])", edged)
+    return Rule(pattern, f"(?ais:{regex}{end and r'\Z'})", tuple(words), allow, (0, len(pattern), allow))
+
+
+def table_rules(table: DataFrame) -> list[Rule]:
+    """Pattern rules from a table of ``pattern`` and ``allow``; a null ``allow`` blocks, and null
+    or empty patterns are left out.  Every worker holds all rules, so more than ``MAX_RULES``
+    are refused."""
+    usable = table.where("pattern <> ''").select("pattern", "allow").distinct()
+    if not has_at_most(usable, MAX_RULES):
+        raise ValueError(f"a rule table can have at most {MAX_RULES} rules")
+    return [pattern_rule(r.pattern, bool(r.allow)) for r in usable.collect()]
+
+
+#: Gambling, adult and pharmacy offers, downloads of programs, and pages for machines.
+BLOCKED_PATTERNS = ("/casino/", "/online-casino", "/poker/", "/sports-betting/", "/porn/", "/xxx/", "/escorts/",
+                    "/viagra", "/payday-loans", "/warez/", "/crack/*.zip|", "/download/*.exe|", "/torrents/*.torrent|",
+                    "/wp-login.php|", "/cgi-bin/", "||cheap-pills.", "||online-pharmacy.", "||doubleclick.net^",
+                    "||*.onion/")
+
 #: Words that mark gambling, adult and spam sites when they stand in a host name.
 BLOCKED_HOST_WORDS = ("adult", "bet", "bets", "betting", "casino", "escort", "gambling", "jackpot",
                       "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx")
@@ -73,17 +111,18 @@ class RuleIndex:
             else:
                 self.always.append(entry)
 
+    def candidates(self, address: str) -> Iterator[tuple[Rule, re.Pattern]]:
+        """The rules filed under a word of ``host + path``, and those without one."""
+        yield from self.always
+        for word in set(ascii_words(address)):
+            yield from self.by_word.get(word, ())
+
     def match(self, address: str) -> Rule | None:
         """The winning rule for ``host + path``, if any."""
         best = None
-        found = [self.always]
-        for word in set(ascii_words(address)):
-            if word in self.by_word:
-                found.append(self.by_word[word])
-        for entries in found:
-            for rule, pattern in entries:
-                if (best is None or rule.rank > best.rank) and pattern.search(address):
-                    best = rule
+        for rule, pattern in self.candidates(address):
+            if (best is None or rule.rank > best.rank) and pattern.search(address):
+                best = rule
         return best
 
 
