@@ -51,3 +51,11 @@ class FolderInUseError(ValueError):
     def __init__(self, path: str):
         super().__init__(f"{path!r} isn't empty; nothing is ever deleted, so name a new or an empty folder")
         self.path = path
+
+
+class DictionaryFullError(ValueError):
+    """A kind of the dictionary has fewer free UIDs than there are new names."""
+
+    def __init__(self, kind: str, new_names: int, free: int):
+        super().__init__(f"{new_names} new names of kind {kind!r}, but only {free} UIDs are free")
+        self.kind = kind

@@ -117,6 +117,21 @@ def float32_bytes(c: Column | str) -> Column:
     return F.unhex(F.lpad(F.hex(bits.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0"))
 
 
+def float64_bits(c: Column | str) -> Column:
+    """The bit pattern of a double that isn't null, as a BIGINT.  Select it before using it in an aggregate."""
+    return F.reflect(F.lit("java.lang.Double"), F.lit("doubleToLongBits"), col_of(c)).cast("long")
+
+
+def flip_negative(bits: Column | str) -> Column:
+    """Bit patterns of doubles as integers that sort as the doubles do, with -0.0 below 0.0.
+
+    Among negative doubles the greater pattern is the smaller number.  Flipping twice gives the
+    pattern again.
+    """
+    bits = col_of(bits)
+    return F.when(bits < 0, bits.bitwiseXOR(F.lit(2**63 - 1))).otherwise(bits)
+
+
 def java_trim(c: Column | str) -> Column:
     r"""Strip leading and trailing characters at or below U+0020 (spaces, tabs, controls).
 

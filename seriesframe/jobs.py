@@ -36,6 +36,7 @@ from seriesframe.operators import (
     dictionary,
     filters,
     incidents,
+    loading,
     rollup,
     shapes,
     upkeep,
@@ -636,6 +637,26 @@ def tag_value_merged(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cellsrc.cells_as_hex(changes)
 
 
+def imported_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ``events`` table as cells of the store.
+
+    One result folder holds three tables: ``set_aside`` with the events that can't be stored,
+    ``uid_cells`` with the new names, and ``data_cells`` with the cells, which are returned.
+    """
+    events = exports.read_events(spark, table_path(tables_dir, "events"))
+    dictionary_export = uid_cells(spark, tables_dir)
+    folder = new_output_dir(spark, "imported_events")
+    sinks.write_result(events.where(~loading.is_loadable()), f"{folder}/set_aside")
+    events = events.where(loading.is_loadable())
+    names = materialize(loading.event_names(events))
+    new = materialize(loading.assign_uids(names, dictionary_export))
+    sinks.write_result(loading.dictionary_cells(new), f"{folder}/uid_cells", schema=exports.UID_CELLS_SCHEMA)
+    entries = materialize(loading.known_entries(names, dictionary_export).union(new.select(*dictsrc.ENTRY_COLUMNS)))
+    cells = sinks.write_result(loading.event_cells(events, entries), f"{folder}/data_cells",
+                               schema=exports.DATA_CELLS_SCHEMA)
+    return cellsrc.cells_as_hex(cells).drop("cell_ts")
+
+
 def dropped_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tag pairs of the request table that the dictionary doesn't know, each of which
     widens its request."""

@@ -53,6 +53,15 @@ TAG_LOOKUPS_SCHEMA = T.StructType([
     T.StructField("tagv", T.StringType()),
 ])
 
+EVENTS_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("user_id", T.LongType()),
+    T.StructField("event_type", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+    T.StructField("props", T.StringType()),
+])
+
 # Rows of one file of a key-sorted copy, a few hundred MB.
 ROWS_PER_FILE = 10_000_000
 
@@ -88,6 +97,10 @@ def read_tag_lookups(spark: SparkSession, path: str, fmt: str = "parquet") -> Da
     return read_table(spark, path, TAG_LOOKUPS_SCHEMA, fmt)
 
 
+def read_events(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return read_table(spark, path, EVENTS_SCHEMA, fmt)
+
+
 def data_versions(data_cells: DataFrame) -> DataFrame:
     """Cell versions of the data family: row_key, qualifier, value, cell_ts (binary).
 
