@@ -15,6 +15,10 @@ from seriesframe.operators.points import HOUR_MS, greatest_per_time, is_finite
 POINTS_PER_BLOCK = 100_000
 # Distances that agree in so many digits count as equal.
 DISTANCE_DIGITS = 9
+# Points of a stretch that its lower bound sums up as one.
+SEGMENT = 8
+# Room for rounding when a bound is compared with a distance.
+SLACK = 1e-6
 
 
 def scaled(stretches: np.ndarray) -> np.ndarray:
@@ -23,6 +27,36 @@ def scaled(stretches: np.ndarray) -> np.ndarray:
     return centred / np.sqrt((centred * centred).mean(axis=1, keepdims=True))
 
 
+def _outlines(value: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every scaled stretch of ``length`` values in short: the widths of its segments, the mean of
+    each, and how far the values of each lie from that mean together."""
+    n = len(value) - length + 1
+    segments = [(at, min(SEGMENT, length - at)) for at in range(0, length, SEGMENT)]
+    sums = {}
+    for width in {width for _, width in segments}:
+        windows = np.lib.stride_tricks.sliding_window_view(value, width)
+        means = windows.mean(axis=1)
+        sums[width] = means, ((windows - means[:, None]) ** 2).sum(axis=1)
+    means, spread = (np.array([sums[width][part][at:at + n] for at, width in segments]) for part in (0, 1))
+    widths = np.array([[width] for _, width in segments])
+    means -= (widths * means).sum(axis=0) / length
+    deviation = np.sqrt(((widths * means ** 2).sum(axis=0) + spread.sum(axis=0)) / length)
+    return widths, means / deviation, np.sqrt(spread) / deviation
+
+
+def lower_bounds(value: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    """For every stretch of ``value`` as long as ``pattern``, a number that their distance after
+    scaling is never below.
+
+    The squared distance is that between the segments' means plus that within the segments, which
+    is at least the squared difference of their spreads.  NaN where a stretch hardly varies.
+    """
+    with np.errstate(all="ignore"):
+        widths, means, spread = _outlines(value, len(pattern))
+        _, own_means, own_spread = _outlines(pattern, len(pattern))
+        return np.sqrt((widths * (means - own_means) ** 2 + (spread - own_spread) ** 2).sum(axis=0))
+
+
 def _nearest_in_blocks(pattern: np.ndarray):
     """For points sorted by block: the distance of each batch's nearest stretch per series.
     Stretches that reach into the next batch are measured there."""
@@ -41,8 +75,15 @@ def _nearest_in_blocks(pattern: np.ndarray):
             if n <= 0:
                 continue
             stretches = np.lib.stride_tricks.sliding_window_view(value, length)
+            changes = np.concatenate([[0], np.cumsum(value[1:] != value[:-1])])
             first = np.flatnonzero((series[:n] == series[length - 1:]) & (block[:n] == block[length - 1:])
-                                   & (stretches.max(axis=1) > stretches.min(axis=1)))
+                                   & (changes[length - 1:] > changes[:n]))
+            # The most promising stretch of each series sets the bar for its others.
+            bound = np.nan_to_num(lower_bounds(value, pattern)[first], nan=0.0)
+            _, begin, of = np.unique(series[first], return_index=True, return_inverse=True)
+            promising = first[np.lexsort((bound, of))[begin]]
+            bar = np.sqrt(((scaled(stretches[promising]) - shape) ** 2).sum(axis=1))
+            first = first[~(bound > bar[of] + SLACK)]
             distance = np.sqrt(((scaled(stretches[first]) - shape) ** 2).sum(axis=1))
             order = np.lexsort((ts[first], distance.round(DISTANCE_DIGITS), series[first]))
             _, at = np.unique(series[first][order], return_index=True)
@@ -64,7 +105,8 @@ def similar_shapes(points: DataFrame, series: int, start_ms: int, length: int =
     one time only the greatest does.  Without a full, varying pattern there are no rows.
 
     Points are numbered along their series and dealt out in blocks that overlap by one stretch,
-    so a series of any length is searched by many tasks.
+    so a series of any length is searched by many tasks.  Each stretch gets a cheap lower bound of
+    its distance first, and is measured only if that doesn't rule it out.
     """
     hour = F.floor(F.col("ts_ms") / HOUR_MS)
     points = materialize(greatest_per_time(points.where(is_finite())).withColumn("hour", hour))

@@ -221,3 +221,18 @@ def test_series_that_move_alike(spark, tables, points, monkeypatch, points_per_b
     got = sorted((r.distance, r.end_ms, r.start_ms, series_of(r)) for r in jobs.series_moving_alike(spark, tables).collect())
     assert want and [r[1:] for r in got] == [r[1:] for r in want]
     assert [r[0] for r in got] == pytest.approx([r[0] for r in want])
+
+
+@pytest.mark.parametrize("length", [5, 13, 32])
+def test_lower_bounds_rule_out_only_what_is_farther(length):
+    rng = np.random.default_rng(length)
+    walk = np.cumsum(rng.normal(size=5000)) + 1e6
+    walk[1000:1100] = 7.0
+    pattern = rng.normal(size=length)
+    stretches = np.lib.stride_tricks.sliding_window_view(walk, length)
+    varying = stretches.max(axis=1) > stretches.min(axis=1)
+    distances = np.sqrt(((shapes.scaled(stretches[varying]) - shapes.scaled(pattern[None, :])) ** 2).sum(axis=1))
+    bounds = shapes.lower_bounds(walk, pattern)[varying]
+    assert (bounds <= distances + shapes.SLACK).all()
+    if length > shapes.SEGMENT:
+        assert (bounds > distances.min()).mean() > 0.5
