@@ -14,6 +14,9 @@ the same number without a common table.  Numbers could collide, so the spelling
 found is compared at the end.
 
 No more words can share a pair than there are letters, however many words there are.
+
+Tables of words are joined by shuffles only.  They grow with the texts, and every broadcast
+would pass through the driver's memory, several at a time.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seriesframe.config import broadcast_if_small, materialize
+from seriesframe.config import materialize
 
 # Letters of Western European languages.
 LETTERS = "[A-Za-zÀ-ÿ]+"
@@ -115,6 +118,11 @@ def _gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from pa.Table.from_batches(held).combine_chunks().to_batches()
 
 
+def _shuffled(df: DataFrame) -> DataFrame:
+    """``df``, never to be broadcast, however small its files are."""
+    return df.hint("merge")
+
+
 def near_words(words: DataFrame) -> DataFrame:
     """``a, b``: every ordered pair of ids whose words differ by exactly one inserted, deleted
     or replaced code point.  ``words`` has unique ``id`` and ``word``; each pair comes once."""
@@ -124,10 +132,10 @@ def near_words(words: DataFrame) -> DataFrame:
     skipping = cuts.where("skips").select("before", "after", F.col("id").alias("a"), "at", "new_letter")
     others = cuts.select("before", "after", F.col("id").alias("b"), "skips")
     # Of equal letters in a row only the first is left out, or a pair would come several times.
-    found = skipping.join(others, ["before", "after"]).where("a <> b and (skips or new_letter)")
-    spelling = broadcast_if_small(words.select("id", "word"))
+    found = skipping.join(_shuffled(others), ["before", "after"]).where("a <> b and (skips or new_letter)")
     for side in ("a", "b"):
-        found = found.join(spelling.select(F.col("id").alias(side), F.col("word").alias(f"word_{side}")), side)
+        spelling = words.select(F.col("id").alias(side), F.col("word").alias(f"word_{side}"))
+        found = found.join(_shuffled(spelling), side)
     shorter = F.expr("concat(left(word_a, at), substring(word_a, at + 2))")
     same_rest = F.when(F.col("skips"), shorter == F.expr("concat(left(word_b, at), substring(word_b, at + 2))")
                        ).otherwise(shorter == F.col("word_b"))
@@ -147,19 +155,18 @@ def group_variants(words: DataFrame, ratio: int = 2) -> DataFrame:
     """
     words = materialize(words.where("word is not null").groupBy("word").agg(F.sum("n").alias("n"))
                         .withColumn("id", F.monotonically_increasing_id()))
-    usual = broadcast_if_small(words.select(F.col("id").alias("b"), F.struct(
-        (-F.col("n")).alias("rank"), "word", F.col("id").alias("form_id")).alias("near")))
-    best = near_words(words).join(usual, "b").groupBy(F.col("a").alias("id")).agg(
+    usual = words.select(F.col("id").alias("b"), F.struct(
+        (-F.col("n")).alias("rank"), "word", F.col("id").alias("form_id")).alias("near"))
+    best = near_words(words).join(_shuffled(usual), "b").groupBy(F.col("a").alias("id")).agg(
         F.count("*").alias("n_near"), F.min("near").alias("near"))
     clear = -F.col("near.rank") >= ratio * F.col("n")
-    linked = materialize(words.join(best, "id", "left").select(
+    linked = materialize(words.join(_shuffled(best), "id", "left").select(
         "id", "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
         F.when(clear, F.col("near.word")).alias("form"), F.when(clear, -F.col("near.rank")).alias("form_n"),
         F.when(clear, F.col("near.form_id")).alias("form_id")))
-    named = linked.join(_last_links(linked.where("form_id is not null").select("id", F.col("form_id").alias("up"))),
-                        "id", "left")
-    roots = broadcast_if_small(words.select(F.col("id").alias("up"), F.col("word").alias("root")))
-    return named.join(roots, "up", "left").select(
+    last = _last_links(linked.where("form_id is not null").select("id", F.col("form_id").alias("up")))
+    roots = last.join(_shuffled(words.select(F.col("id").alias("up"), F.col("word").alias("root"))), "up")
+    return linked.join(_shuffled(roots.select("id", "root")), "id", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 
 
@@ -168,7 +175,7 @@ def _last_links(links: DataFrame) -> DataFrame:
     taken; counts double at every step, so few rounds are enough."""
     while True:
         further = links.select(F.col("id").alias("up"), F.col("up").alias("next"))
-        ahead = materialize(links.join(broadcast_if_small(further), "up", "left"))
+        ahead = materialize(links.join(_shuffled(further), "up", "left"))
         links = ahead.select("id", F.coalesce("next", "up").alias("up"))
         if ahead.where("next is not null").isEmpty():
             return links

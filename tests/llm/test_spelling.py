@@ -56,6 +56,14 @@ def test_odd_word_tables(spark):
     assert grouped(words.limit(0)) == {}
 
 
+def test_word_tables_never_pass_through_the_driver(spark, capsys):
+    words = spark.createDataFrame([("abcde", 1, 0), ("abcd", 2, 1)], "word string, n long, id long")
+    for result in (spelling.near_words(words), spelling.group_variants(words)):
+        result.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_words_of_whole_texts(spark):
     rows = [("Straße STRASSE straße", 1), (None, 1), ("", 1), ("xstraßex1Straße", None), ("É été Été " * 3, 2)]
     docs = spark.createDataFrame(rows, "text string, word int")
