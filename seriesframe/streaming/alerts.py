@@ -2,13 +2,15 @@
 
 Two streams follow each other.  The first names the series of each batch and notes the first
 and last report of every series and hour, so that a busy series comes to a few rows.  The
-second keeps one state per series, its last report, with a timer.  The timer runs in the time
-of the reports: it fires once any series has reported an hour later, while this one is still
-silent.
+second keeps the last report of every series.  Series are dealt into buckets, each with one state
+and one timer, since calling Python for every single series takes far longer than its work.  The
+timer runs in the time of the reports: it fires once any series has reported an hour after the
+last report of one in the bucket, while that one is still silent.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,6 +29,11 @@ ALERTS_SCHEMA = "series string, alert string, alert_ms long"
 SERIES_JSON = "struct<metric:string,tags:array<struct<key:string,value:string>>>"
 SILENT, BACK = "silent", "back"
 
+# Fixed, since a series must stay in its bucket as long as the stream goes on.
+BUCKETS = 2048
+# JSON: for each series its last report and whether it was found silent since.
+BUCKET_STATE = "seen string"
+
 
 def hourly_reports(cells: DataFrame, uids: DataFrame) -> DataFrame:
     """First and last report per series and hour, and one row with the latest time of all cells.
@@ -61,31 +68,31 @@ def _trigger(processing_time: str | None) -> dict:
     return {"processingTime": processing_time} if processing_time else {"availableNow": True}
 
 
-def _alerts_of_series(silence_ms: int):
+def _alerts_of_bucket(silence_ms: int):
     def run(key: tuple, hours: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         alerts: list[tuple] = []
-        last, silent = state.get if state.exists else (None, False)
-        if state.hasTimedOut:
-            alerts.append((key[0], SILENT, last + silence_ms))
-            state.update((last, True))
-        elif key[0] is not None:
-            for first, upto in sorted({h for part in hours for h in zip(part["first_ms"], part["last_ms"])}):
+        seen = json.loads(state.get[0]) if state.exists else {}
+        if pd.notna(key[0]):
+            rows = (h for part in hours for h in zip(part["series"], part["first_ms"], part["last_ms"]))
+            for series, first, upto in sorted(rows):
+                last, silent = seen.get(series, (None, False))
                 if last is not None and (silent or first - last > silence_ms):
                     if upto <= last:
                         continue  # noted before
                     if not silent:
-                        alerts.append((key[0], SILENT, last + silence_ms))
-                    alerts.append((key[0], BACK, first))
-                    silent = False
-                last = upto if last is None else max(last, upto)
+                        alerts.append((series, SILENT, last + silence_ms))
+                    alerts.append((series, BACK, first))
+                seen[series] = (int(upto if last is None else max(last, upto)), False)
             # A timer fires when the clock has passed it, and the clock runs 1 ms late.
-            due = last + silence_ms - 1
-            if not silent and due <= state.getCurrentWatermarkMs():
-                alerts.append((key[0], SILENT, last + silence_ms))
-                silent = True
-            elif not silent:
-                state.setTimeoutTimestamp(due)
-            state.update((int(last), silent))
+            clock = state.getCurrentWatermarkMs()
+            for series, (last, silent) in seen.items():
+                if not silent and last + silence_ms - 1 <= clock:
+                    alerts.append((series, SILENT, last + silence_ms))
+                    seen[series] = (last, True)
+            state.update((json.dumps(seen),))
+            reporting = [last for last, silent in seen.values() if not silent]
+            if reporting:
+                state.setTimeoutTimestamp(min(reporting) + silence_ms - 1)
         yield pd.DataFrame(alerts, columns=["series", "alert", "alert_ms"])
 
     return run
@@ -102,8 +109,9 @@ def start_alerts(spark: SparkSession, reports_dir: str, sink_dir: str, checkpoin
         raise ValueError("reports are noted by the hour, so a silence can't be shorter")
     # Times equal to the latest one of the batch before still count, hence the millisecond.
     reports = spark.readStream.schema(REPORTS_SCHEMA).parquet(reports_dir).withWatermark("clock", "1 millisecond")
-    alerts = reports.groupBy("series").applyInPandasWithState(
-        _alerts_of_series(silence_ms), ALERTS_SCHEMA, "last long, silent boolean", "append",
+    bucket = F.when(F.col("series").isNotNull(), F.pmod(F.xxhash64("series"), F.lit(BUCKETS)))
+    alerts = reports.withColumn("bucket", bucket).groupBy("bucket").applyInPandasWithState(
+        _alerts_of_bucket(silence_ms), ALERTS_SCHEMA, BUCKET_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     writer = alerts.writeStream.format("parquet").option("checkpointLocation", checkpoint_dir).outputMode("append")
     return writer.trigger(**_trigger(processing_time)).start(sink_dir)

@@ -26,9 +26,9 @@ from seriesframe.operators.decode import attach_names, prepared_series_names, wi
 from seriesframe.sources.exports import DATA_CELLS_SCHEMA, data_versions
 from seriesframe.sources.sinks import read_part, source_version
 
-# Version of the log layout; a new layout starts new stream folders instead of reading
-# rows of another shape.
-LOG_LAYOUT = 6
+# Version of the layout of logs and stream states; a new layout starts new stream folders instead
+# of reading rows of another shape.
+LOG_LAYOUT = 7
 
 # The newest version of a cell, and its point.  ``ts_ms`` is null where that version is a
 # delete marker or gives no point.

@@ -162,3 +162,18 @@ def test_streams_follow_files_replaced_under_their_name(spark, small_dir, odd_di
         assert not difference(streamed, spark_bag(jobs.named_points(spark, source)))
         counts.append(sum(streamed.values()))
     assert counts[0] != counts[1]
+
+
+def test_alerts_call_python_for_buckets_of_series(spark, out_dir):
+    """Many series that report once and, two hours later, all but every third again."""
+    names, hour = [f"series-{i}" for i in range(3 * alerts.BUCKETS)], alerts.HOUR_MS
+    for at, reporting in ((hour, names), (3 * hour, [n for i, n in enumerate(names) if i % 3])):
+        rows = [(n, at, at, dt.datetime.fromtimestamp(at / 1000)) for n in reporting]
+        spark.createDataFrame(rows, alerts.REPORTS_SCHEMA).coalesce(1).write.mode("append").parquet(f"{out_dir}/reports")
+        query = alerts.start_alerts(spark, f"{out_dir}/reports", f"{out_dir}/alerts", f"{out_dir}/checkpoint")
+        query.awaitTermination()
+        states = max(p["stateOperators"][0]["numRowsTotal"] for p in query.recentProgress if p["stateOperators"])
+        assert 0 < states <= alerts.BUCKETS + 1
+    got = sorted(tuple(r) for r in spark.read.schema(alerts.ALERTS_SCHEMA).parquet(f"{out_dir}/alerts").collect())
+    back = [(n, alerts.BACK, 3 * hour) for i, n in enumerate(names) if i % 3]
+    assert got == sorted([(n, alerts.SILENT, 2 * hour) for n in names] + back)
