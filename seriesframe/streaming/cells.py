@@ -15,6 +15,7 @@ same rows again, which changes nothing.  The log never holds more rows than the
 from __future__ import annotations
 
 import hashlib
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ from seriesframe.sources.sinks import read_part, source_version
 # of reading rows of another shape.
 LOG_LAYOUT = 7
 
+# Most rows that a task sorts to find the newest version of each cell, on average.
+ROWS_PER_TASK = 1_000_000
+
 # The newest version of a cell, and its point.  ``ts_ms`` is null where that version is a
 # delete marker or gives no point.
 LOG_SCHEMA = T.StructType([
@@ -77,12 +81,26 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
+def dealt_by_cell(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out so that those of a cell meet in one task, and that no task gets many more
+    than ``ROWS_PER_TASK``.
+
+    Aggregates over binary values sort their input.  Without this they would first sort whatever
+    a task reads, which for well compressed files is many times their size, to save hardly a row:
+    most cells have one version.
+    """
+    least = math.ceil(rows.count() / ROWS_PER_TASK)
+    if least > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return rows.repartition(least, "row_key", "qualifier")
+    return rows.repartition("row_key", "qualifier")
+
+
 def newest_points(versions: DataFrame, uids: DataFrame | None = None) -> DataFrame:
     """The newest of the given versions per cell and its point, in the columns of the log.
 
     With a dictionary, points are named, and those of series without full names left null.
     """
-    newest = versions.groupBy("row_key", "qualifier").agg(F.max(F.struct(
+    newest = dealt_by_cell(versions).groupBy("row_key", "qualifier").agg(F.max(F.struct(
         "cell_ts", F.col("value").isNull().alias("is_delete"), "value")).alias("version"))
     cells = with_decoded(newest.withColumn("value", F.col("version.value")))
     has_point = F.col("ok")
@@ -116,7 +134,7 @@ def current_points(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The points the sink holds now, at most one per cell:
     ``row_key, qualifier, metric, tags, ts_ms, value``."""
     point = F.struct("metric", "tags", "ts_ms", "value")
-    return (read_part(spark, f"{sink_dir}/log", LOG_SCHEMA).groupBy("row_key", "qualifier")
+    return (dealt_by_cell(read_part(spark, f"{sink_dir}/log", LOG_SCHEMA)).groupBy("row_key", "qualifier")
             .agg(F.max_by(point, "version").alias("point"))
             .select("row_key", "qualifier", "point.*").where("ts_ms is not null"))
 

@@ -98,6 +98,22 @@ def test_late_version_stays_hidden_by_a_delete(spark, out_dir):
     assert [r.value for r in streamcells.current_points(spark, sink).collect()] == [6.0]
 
 
+def test_versions_are_dealt_out_before_they_are_sorted(spark, small_dir, out_dir, monkeypatch, capsys):
+    cells = jobs.data_cells(spark, small_dir)
+    want = spark_bag(jobs.bare_points(spark, small_dir))
+    for rows_per_task in (streamcells.ROWS_PER_TASK, 200):
+        monkeypatch.setattr(streamcells, "ROWS_PER_TASK", rows_per_task)
+        sink = f"{out_dir}/{rows_per_task}"
+        logged = streamcells.newest_points(streamcells.data_versions(cells))
+        logged.write.parquet(f"{sink}/log")
+        points = streamcells.current_points(spark, sink)
+        for result in (logged, points):
+            result.explain()
+            above, _, below = capsys.readouterr().out.rpartition("Exchange hashpartitioning")
+            assert "SortAggregate" in above and "Sort" not in below
+        assert not difference(spark_bag(points.select("ts_ms", "value")), want)
+
+
 def alerts_of(reports, clock, silence=dt.timedelta(hours=1)):
     """Alerts that the ``(series, time)`` reports should have raised by the time ``clock``."""
     times = defaultdict(set)
